@@ -1,0 +1,33 @@
+"""Join helpers: lookups with a size-checked broadcast and row-count assertions."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has at most `max_rows` rows (reads at most max_rows + 1)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def lookup_join(left: DataFrame, right: DataFrame, on, how: str = "left",
+                max_rows: int | None = None) -> DataFrame:
+    """Join a lookup table to `left`.
+
+    With `max_rows`, the lookup is broadcast only after a bounded count proves
+    it holds at most that many rows; beyond the bound the join is left to the
+    planner (sort-merge with AQE skew splitting). Without `max_rows` the planner
+    decides from size statistics (autoBroadcastJoinThreshold) and AQE
+    re-plans at runtime from the real shuffle sizes.
+    """
+    if max_rows is not None and fits(right, max_rows):
+        right = F.broadcast(right)
+    return left.join(right, on, how)
+
+
+def assert_same_rows(before: DataFrame, after: DataFrame, what: str) -> None:
+    """Stop when a join changed the number of parent rows."""
+    n_before, n_after = before.count(), after.count()
+    if n_before != n_after:
+        raise AssertionError(f"{what}: {n_before} rows before the join, {n_after} after")
