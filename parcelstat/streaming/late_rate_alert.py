@@ -26,6 +26,8 @@ from parcelstat.sources.raw import RAW_SCHEMAS
 
 DEFAULT_THRESHOLD = 0.10
 VERSION_PREFIX = "version="
+# Order files of the source folder: the initial table and any later arrivals.
+ORDER_FILES = "shop_orders*.parquet"
 
 
 def monthly_late_counts(orders: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ def source_tag(data_dir: str) -> str:
 
 def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
                         out_dir: str | None = None, state_dir: str | None = None,
-                        max_files_per_trigger: int = 1) -> DataFrame:
+                        max_files_per_trigger: int = 1,
+                        file_glob: str = ORDER_FILES) -> DataFrame:
     """Process every order file available now, upserting months, and return the result.
 
     Progress is saved under the cluster's shared checkpoint folder
@@ -108,7 +111,7 @@ def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = D
     progress = (f"{shared.rstrip('/')}/parcelstat/late_rate_alert/{tag}" if shared
                 else f"{table_dir}/_progress")
     stream = (spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
-              .option("pathGlobFilter", "shop_orders.parquet")
+              .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(data_dir))
     query = (monthly_late_counts(stream).writeStream.outputMode("update")
