@@ -9,6 +9,8 @@ an unpivot and a two-level aggregate instead of many `countDistinct`s.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,39 +197,51 @@ def type_name(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
-def column_dictionary(df: DataFrame, table: str) -> DataFrame:
-    """Per column: data_type, missing, missing_pct, distinct (exact) and example.
+def column_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per (table, column): data_type, missing, missing_pct, distinct (exact), example.
 
-    Values are unpivoted to (column, text value) pairs and counted with a
-    two-level aggregate, so one shuffle serves every column. The example is
-    the smallest non-null value in the column's own order, rendered as text.
+    One plain aggregate per table gives rows, non-null counts and the typed
+    minimum (the example, rendered as text). Distinct counts come from an
+    unpivot into (table, column, value) rows: columns are grouped by data type
+    across all tables, so values keep their type (no text casts) and each type
+    needs one two-level aggregate, whatever the number of columns.
     """
-    cols = df.columns
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"),
-                                         F.col(f"`{c}`").cast("string").alias("value"))
-                                for c in cols])).alias("p")
-    distinct_values = df.select(pairs).select("p.*").groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("n"))
-    per_column = distinct_values.groupBy("column_name").agg(
-        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("bigint")
-        .alias("missing"),
-        F.sum("n").cast("bigint").alias("rows"),
-        F.count("value").alias("distinct"))
-    minimums = df.agg(*[F.min(F.col(f"`{c}`")).cast("string").alias(f"m{i}") for i, c in enumerate(cols)])
-    examples = minimums.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("example"))
-        for i, c in enumerate(cols)])).alias("e")).select("e.*")
-    types = df.sparkSession.createDataFrame(
-        [(i, c, type_name(df.schema[c].dataType)) for i, c in enumerate(cols)],
-        "position int, column_name string, data_type string")
-    out = types.join(per_column, "column_name", "left").join(examples, "column_name", "left")
+    stats, by_type = [], {}
+    for table, df in tables.items():
+        cols = df.columns
+        one = df.agg(F.count(F.lit(1)).alias("rows"),
+                     *[F.count(F.col(f"`{c}`")).alias(f"n{i}") for i, c in enumerate(cols)],
+                     *[F.min(F.col(f"`{c}`")).cast("string").alias(f"m{i}") for i, c in enumerate(cols)])
+        stats.append(one.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table_name"), F.lit(i).alias("position"),
+                     F.lit(c).alias("column_name"),
+                     F.lit(type_name(df.schema[c].dataType)).alias("data_type"),
+                     F.col("rows").alias("rows"), F.col(f"n{i}").alias("filled"),
+                     F.col(f"m{i}").alias("example"))
+            for i, c in enumerate(cols)])).alias("s")).select("s.*"))
+        for c in cols:
+            by_type.setdefault(type_name(df.schema[c].dataType), {}).setdefault(table, []).append(c)
+    distinct_parts = []
+    for per_table in by_type.values():
+        pairs = []
+        for table, cols in per_table.items():
+            pairs.append(tables[table].select(F.explode(F.array(*[
+                F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
+                         F.col(f"`{c}`").alias("value")) for c in cols])).alias("p"))
+                .select("p.*").filter(F.col("value").isNotNull()))
+        values = reduce(lambda a, b: a.unionByName(b), pairs)
+        distinct_parts.append(
+            values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct")))
+    distinct = reduce(lambda a, b: a.unionByName(b), distinct_parts)
+    out = reduce(lambda a, b: a.unionByName(b), stats).join(
+        distinct, ["table_name", "column_name"], "left")
+    missing = (F.col("rows") - F.col("filled")).cast("bigint")
     return out.select(
-        F.lit(table).alias("table_name"), "column_name", "data_type",
-        F.coalesce("missing", F.lit(0).cast("bigint")).alias("missing"),
-        F.coalesce(F.try_divide(F.col("missing").cast("double") * 100.0, F.col("rows").cast("double")),
+        "table_name", "column_name", "data_type", missing.alias("missing"),
+        F.coalesce(F.try_divide(missing.cast("double") * 100.0, F.col("rows").cast("double")),
                    F.lit(0.0)).alias("missing_pct"),
-        F.coalesce("distinct", F.lit(0).cast("bigint")).alias("distinct"),
-        "example", "position")
+        F.coalesce("distinct", F.lit(0).cast("bigint")).alias("distinct"), "example", "position")
 
 
 def text_profile(df: DataFrame, table: str, col: str) -> DataFrame:

@@ -427,7 +427,7 @@ def zip_points_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column dictionary of every raw table (not written)."""
     raw = RawTables(spark, data_dir)
-    return union_all([P.column_dictionary(raw[t], t) for t in RAW_TABLES])
+    return P.column_dictionary(raw.as_dict())
 
 
 def profile_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,

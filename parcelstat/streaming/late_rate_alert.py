@@ -102,13 +102,15 @@ def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = D
 
     Progress is saved under the cluster's shared checkpoint folder
     (`spark.checkpoint.dir`), else `state_dir`, else beside the result table,
-    always at a path keyed by the source so a later run resumes after the
-    last committed batch.
+    always at a path keyed by the source and the result table, so a later run
+    writing the same table resumes after the last committed batch.
     """
     tag = source_tag(data_dir)
     table_dir = f"{(out_dir or table_root(spark)).rstrip('/')}/late_rate_alert/{tag}"
+    # Progress belongs to one result table: key it by source and table location.
+    state_tag = source_tag(f"{data_dir}|{table_dir}")
     shared = state_dir or spark.conf.get("spark.checkpoint.dir", None)
-    progress = (f"{shared.rstrip('/')}/parcelstat/late_rate_alert/{tag}" if shared
+    progress = (f"{shared.rstrip('/')}/parcelstat/late_rate_alert/{state_tag}" if shared
                 else f"{table_dir}/_progress")
     stream = (spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
               .option("pathGlobFilter", file_glob)
