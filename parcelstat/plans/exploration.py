@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstat.functions.bands import LATENESS_BANDS, WEIGHT_BANDS, band_label
-from parcelstat.functions.columns import (approx_quantile, count_true, days_between, median, pct,
-                                          ratio)
+from parcelstat.functions.columns import approx_quantile, count_true, days_between, pct, ratio
 from parcelstat.operators.model import (BULK_DELIVERY_DAY, SUSPICIOUS_MIN_DAYS, delivered_orders,
                                         latest_review, line_summary, single_seller_orders)
+from parcelstat.operators.quantiles import aggregate_with_medians
 from parcelstat.plans.questions import (delivered_with_lines, late_group_label, reviewed_delivered,
                                         with_state)
 
@@ -125,10 +125,10 @@ def workbook_pivots(orders: DataFrame, customers: DataFrame) -> DataFrame:
     exploded = d.select(F.explode(pairs).alias("p"), "is_late", "total_delivery_time") \
         .select("p.dimension", "p.value", "is_late", "total_delivery_time") \
         .filter(F.col("value").isNotNull())
-    out = exploded.groupBy("dimension", "value").agg(
+    out = aggregate_with_medians(exploded, ["dimension", "value"], [
         F.count(F.lit(1)).alias("orders"), count_true("is_late").alias("late_orders"),
-        F.avg("total_delivery_time").alias("avg_delivery_days"),
-        median("total_delivery_time").alias("median_delivery_days"))
+        F.avg("total_delivery_time").alias("avg_delivery_days")],
+        {"median_delivery_days": "total_delivery_time"})
     return out.select("dimension", "value", "orders", "late_orders",
                       pct(F.col("late_orders"), F.col("orders")).alias("late_rate_pct"),
                       "avg_delivery_days", "median_delivery_days")
@@ -147,7 +147,6 @@ def _delivery_kpis():
         F.count(F.lit(1)).alias("delivered_orders"),
         count_true("is_late").alias("late_orders"),
         pct(count_true("is_late"), F.count(F.lit(1))).alias("late_rate_pct"),
-        median("total_delivery_time").alias("median_delivery_days"),
         F.avg("total_delivery_time").alias("avg_delivery_days"),
         F.count("review_score").alias("reviewed_orders"),
         F.avg("review_score").cast("double").alias("avg_score"),
@@ -164,14 +163,15 @@ def kpi_measures(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Dat
     one row without a cross join.
     """
     d = delivered_orders(orders).join(latest_review(reviews), "order_id", "left")
-    delivery = d.agg(
-        *_delivery_kpis(),
-        median("transit_time").alias("median_transit_days"),
-        median("delivery_variance").alias("median_variance_days"),
-        median(F.when(F.col("approval_date").isNotNull() & F.col("carrier_handoff_date").isNotNull(),
-                      F.col("fulfillment_time"))).alias("median_fulfillment_days"),
-        median("promised_days").alias("median_promised_days"),
-    ).withColumn("on_time_rate_pct", F.lit(100.0) - F.col("late_rate_pct"))
+    delivery = aggregate_with_medians(d, [], _delivery_kpis(), {
+        "median_delivery_days": "total_delivery_time",
+        "median_transit_days": "transit_time",
+        "median_variance_days": "delivery_variance",
+        "median_fulfillment_days": F.when(F.col("approval_date").isNotNull()
+                                          & F.col("carrier_handoff_date").isNotNull(),
+                                          F.col("fulfillment_time")),
+        "median_promised_days": "promised_days",
+    }).withColumn("on_time_rate_pct", F.lit(100.0) - F.col("late_rate_pct"))
     sellers = single_seller_orders(orders, lines, delivered_only=False).agg(
         F.count(F.lit(1)).alias("handoff_orders"), count_true("seller_late").alias("late_handoffs"))
     sellers = sellers.withColumn("seller_late_pct", pct(F.col("late_handoffs"), F.col("handoff_orders")))
@@ -184,7 +184,9 @@ def kpi_measures(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Dat
 def kpi_measures_by_state(orders: DataFrame, customers: DataFrame, reviews: DataFrame) -> DataFrame:
     """The main delivery and review measures per customer state."""
     d = with_state(delivered_orders(orders), customers).join(latest_review(reviews), "order_id", "left")
-    return d.groupBy("customer_state").agg(*_delivery_kpis()).select(
+    out = aggregate_with_medians(d, ["customer_state"], _delivery_kpis(),
+                                 {"median_delivery_days": "total_delivery_time"})
+    return out.select(
         "customer_state", "delivered_orders", "late_orders", "late_rate_pct", "median_delivery_days",
         "avg_delivery_days", "reviewed_orders", "avg_score", "one_star_pct")
 
@@ -327,6 +329,8 @@ def freight_share_weighted_vs_mean(orders: DataFrame, lines: DataFrame) -> DataF
     base = delivered_with_lines(orders, lines).withColumn(
         "share", F.try_divide(F.col("freight_cost").cast("double") * 100.0,
                               F.col("order_value").cast("double")))
-    return base.agg(F.count(F.lit(1)).alias("orders"),
-                    pct(F.sum("freight_cost"), F.sum("order_value")).alias("weighted_pct"),
-                    F.avg("share").alias("mean_pct"), median("share").alias("median_pct"))
+    out = aggregate_with_medians(base, [], [
+        F.count(F.lit(1)).alias("orders"),
+        pct(F.sum("freight_cost"), F.sum("order_value")).alias("weighted_pct"),
+        F.avg("share").alias("mean_pct")], {"median_pct": "share"})
+    return out.select("orders", "weighted_pct", "mean_pct", "median_pct")

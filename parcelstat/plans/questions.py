@@ -15,7 +15,8 @@ from parcelstat.functions.bands import (LATENESS_BANDS, WEIGHT_BANDS, quantile_g
                                         with_band)
 from parcelstat.functions.columns import count_true, median, nan_to_null, pct, ratio, short_id
 from parcelstat.operators.model import (delivered_orders, latest_review, line_summary,
-                                        order_timeline, single_seller_orders)
+                                        single_seller_orders)
+from parcelstat.operators.quantiles import aggregate_with_medians
 
 SPIKE_PERIOD = "Feb-Mar 2018"
 OTHER_PERIOD = "Other months"
@@ -30,15 +31,15 @@ def _late_measures(prefix_orders: str = "orders"):
 def delivery_baseline(orders: DataFrame) -> DataFrame:
     """Delivered orders, late count and rate, delivery and transit medians."""
     d = delivered_orders(orders)
-    return d.agg(
+    out = aggregate_with_medians(d, [], [
         F.count(F.lit(1)).alias("delivered_orders"),
         count_true("is_late").alias("late_orders"),
         pct(count_true("is_late"), F.count(F.lit(1))).alias("late_rate_pct"),
-        median("total_delivery_time").alias("median_delivery_days"),
         F.avg("total_delivery_time").alias("average_delivery_days"),
-        median("transit_time").alias("median_transit_days"),
-        median("delivery_variance").alias("median_days_vs_promise"),
-    )
+    ], {"median_delivery_days": "total_delivery_time", "median_transit_days": "transit_time",
+        "median_days_vs_promise": "delivery_variance"})
+    return out.select("delivered_orders", "late_orders", "late_rate_pct", "median_delivery_days",
+                      "average_delivery_days", "median_transit_days", "median_days_vs_promise")
 
 
 def reviewed_delivered(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -99,8 +100,8 @@ def with_state(df: DataFrame, customers: DataFrame) -> DataFrame:
 def late_rate_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Delivered orders, late count, late rate and median delivery days per state."""
     d = with_state(delivered_orders(orders), customers)
-    out = d.groupBy("customer_state").agg(*_late_measures(),
-                                          median("total_delivery_time").alias("median_delivery_days"))
+    out = aggregate_with_medians(d, ["customer_state"], _late_measures(),
+                                 {"median_delivery_days": "total_delivery_time"})
     out = out.withColumn("late_rate", ratio(F.col("late_orders"), F.col("orders")))
     return out.select("customer_state", "orders", "late_orders", "late_rate",
                       "median_delivery_days", (F.col("late_rate") * 100.0).alias("late_rate_pct"))
@@ -201,9 +202,9 @@ def delivered_with_lines(orders: DataFrame, lines: DataFrame, products=None,
 
 def _category_table(orders, lines, products, categories) -> DataFrame:
     base = delivered_with_lines(orders, lines, products, categories)
-    out = (base.filter(F.col("main_category").isNotNull())
-           .groupBy(F.col("main_category").alias("category"))
-           .agg(*_late_measures(), median("order_weight_kg").alias("median_weight_kg")))
+    base = base.filter(F.col("main_category").isNotNull()).withColumnRenamed("main_category", "category")
+    out = aggregate_with_medians(base, ["category"], _late_measures(),
+                                 {"median_weight_kg": "order_weight_kg"})
     out = out.withColumn("late_rate", ratio(F.col("late_orders"), F.col("orders")))
     return out.select("category", "orders", "late_orders", "late_rate", "median_weight_kg",
                       (F.col("late_rate") * 100.0).alias("late_rate_pct"))
@@ -229,9 +230,9 @@ def late_rate_by_weight(orders, lines, products, categories=None) -> DataFrame:
     base = delivered_with_lines(orders, lines, products, categories)
     banded = with_band(base.filter(F.col("order_weight_kg").isNotNull()), "order_weight_kg",
                        WEIGHT_BANDS, "weight_band")
-    out = (banded.filter(F.col("weight_band").isNotNull())
-           .groupBy("weight_band", "band_order")
-           .agg(*_late_measures(), median("total_delivery_time").alias("median_delivery_days")))
+    out = aggregate_with_medians(banded.filter(F.col("weight_band").isNotNull()),
+                                 ["weight_band", "band_order"], _late_measures(),
+                                 {"median_delivery_days": "total_delivery_time"})
     out = out.withColumn("late_rate", ratio(F.col("late_orders"), F.col("orders")))
     return out.select("weight_band", "band_order", "orders", "late_rate", "median_delivery_days",
                       (F.col("late_rate") * 100.0).alias("late_rate_pct"))
@@ -279,8 +280,8 @@ def freight_quintiles_within_state(orders, lines, customers, state: str = "SP")
 def freight_by_state_extremes(orders, lines, customers, k: int = 3) -> DataFrame:
     """The k states with the highest and the k with the lowest median freight cost."""
     base = with_state(order_money(orders, lines), customers)
-    per_state = base.groupBy("customer_state").agg(
-        median("freight_cost").alias("median_freight"), F.count(F.lit(1)).alias("orders"))
+    per_state = aggregate_with_medians(base, ["customer_state"], [F.count(F.lit(1)).alias("orders")],
+                                       {"median_freight": "freight_cost"})
     order = [F.col("median_freight").desc(), F.col("customer_state").asc()]
     # The window runs over one row per state (an aggregated, small frame).
     ranked = per_state.withColumns({"_rank": F.row_number().over(Window.orderBy(*order)),
@@ -290,28 +291,26 @@ def freight_by_state_extremes(orders, lines, customers, k: int = 3) -> DataFrame
     return high.unionByName(low).select("side", "customer_state", "median_freight", "orders")
 
 
-def _promise_measures():
-    return [
-        F.count(F.lit(1)).alias("orders"),
-        median("promised_days").alias("promised_days"),
-        median("total_delivery_time").alias("actual_days"),
-        median(-F.col("delivery_variance")).alias("days_early"),
-    ]
+def _promise_medians():
+    return {"promised_days": "promised_days", "actual_days": "total_delivery_time",
+            "days_early": -F.col("delivery_variance")}
 
 
 def promise_accuracy(orders: DataFrame) -> DataFrame:
     """Promised, actual and early days (medians) and share within three days."""
     d = delivered_orders(orders)
-    return d.agg(*_promise_measures(),
-                 (F.avg((F.abs("delivery_variance") <= 3).cast("double")) * 100.0)
-                 .alias("within_3_days_pct"))
+    out = aggregate_with_medians(d, [], [
+        F.count(F.lit(1)).alias("orders"),
+        (F.avg((F.abs("delivery_variance") <= 3).cast("double")) * 100.0).alias("within_3_days_pct"),
+    ], _promise_medians())
+    return out.select("orders", "promised_days", "actual_days", "days_early", "within_3_days_pct")
 
 
 def promise_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Promise padding and late rate per customer state."""
     d = with_state(delivered_orders(orders), customers)
-    out = d.groupBy("customer_state").agg(*_promise_measures(),
-                                          count_true("is_late").alias("_late"))
+    out = aggregate_with_medians(d, ["customer_state"], [
+        F.count(F.lit(1)).alias("orders"), count_true("is_late").alias("_late")], _promise_medians())
     out = out.withColumn("late_rate", ratio(F.col("_late"), F.col("orders")))
     return out.select("customer_state", "orders", "promised_days", "actual_days", "days_early",
                       "late_rate", (F.col("late_rate") * 100.0).alias("late_rate_pct"))

@@ -4,8 +4,6 @@ cleaning, estimates and the validation suite.
 Rows built here are made up for the tests.
 """
 
-import os
-
 import pytest
 from pyspark.sql import functions as F
 
