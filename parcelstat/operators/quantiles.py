@@ -148,14 +148,19 @@ def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
         med = [F.percentile((F.col(v) if isinstance(v, str) else v).cast("double"), F.lit(0.5)).alias(name)
                for name, v in medians.items()]
         return df.groupBy(*keys).agg(*aggs, *med) if keys else df.agg(*aggs, *med)
-    names = list(medians)
-    prepared = df.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_m_{i}")
-                                for i, v in enumerate(medians.values())])
-    main = prepared.groupBy(*keys).agg(*aggs) if keys else prepared.agg(*aggs)
-    for i, name in enumerate(names):
-        part = exact_quantiles(prepared, keys, f"_m_{i}", {name: 0.5})
-        if keys:
-            main = main.join(part, keys, "left")
-        else:
-            main = main.withColumn("_one", F.lit(0)).join(part.withColumn("_one", F.lit(0)), "_one", "left").drop("_one")
-    return main
+    # All medians of the call share one refinement: the measures are unpivoted
+    # into (measure, value) rows and the measure joins the group key.
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_measure"),
+                 (F.col(v) if isinstance(v, str) else v).cast("double").alias("_mv"))
+        for name, v in medians.items()])).alias("_s")).select(*keys, "_s._measure", "_s._mv")
+    found = exact_quantiles(stacked, keys + ["_measure"], "_mv", {"_median": 0.5})
+    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_median")))
+                                      .alias(name) for name in medians]) if keys else \
+        found.agg(*[F.max(F.when(F.col("_measure") == name, F.col("_median"))).alias(name)
+                    for name in medians])
+    main = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    if keys:
+        return main.join(wide, keys, "left")
+    return main.withColumn("_one", F.lit(0)).join(wide.withColumn("_one", F.lit(0)), "_one", "left") \
+        .drop("_one")
