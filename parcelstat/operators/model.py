@@ -73,9 +73,18 @@ def order_timeline(orders: DataFrame) -> DataFrame:
     })
 
 
+def delivered_filter():
+    """Plain predicate for delivered orders on the raw columns (pushed to the scan)."""
+    return (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
+
+
 def delivered_orders(orders: DataFrame) -> DataFrame:
-    """Orders with status 'delivered' and a delivery date, with their timeline fields."""
-    return order_timeline(orders).filter(F.col("is_delivered"))
+    """Orders with status 'delivered' and a delivery date, with their timeline fields.
+
+    The filter runs on the raw columns before the timeline is derived, so the
+    Parquet reader receives it as pushed filters and skips row groups.
+    """
+    return order_timeline(orders.filter(delivered_filter()))
 
 
 def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -94,17 +103,23 @@ def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def line_summary(lines: DataFrame, products: DataFrame | None = None,
-                 categories: DataFrame | None = None) -> DataFrame:
+                 categories: DataFrame | None = None, count_sellers: bool = True) -> DataFrame:
     """One row per order with lines: counts, sums, latest deadline, single seller,
     and (when products are given) single category and all-known weight.
 
     A single distinct aggregate (sellers) keeps the plan free of Expand; the
     category is tested with min = max instead of a second distinct count.
+    With `count_sellers=False` the seller test also uses min = max: one
+    aggregate and one shuffle of the lines instead of two, for callers that
+    only need to know whether an order has exactly one seller (seller_count
+    is then 1 for those orders and 2 standing for "several").
     """
     l = lines
+    seller_count = (F.countDistinct("seller_id") if count_sellers else
+                    F.when(F.min("seller_id") == F.max("seller_id"), F.lit(1)).otherwise(F.lit(2)))
     aggs = [
         F.count(F.lit(1)).alias("order_item_count"),
-        F.countDistinct("seller_id").alias("seller_count"),
+        seller_count.cast("bigint").alias("seller_count"),
         F.sum("price").cast("decimal(18,2)").alias("order_value"),
         F.sum("freight_value").cast("decimal(18,2)").alias("freight_cost"),
         F.max("shipping_limit_date").alias("shipping_deadline"),
@@ -157,11 +172,11 @@ def review_group(score_col="review_score"):
 def single_seller_orders(orders: DataFrame, lines: DataFrame, delivered_only: bool) -> DataFrame:
     """Orders whose lines have exactly one seller and whose handoff is set,
     with seller_late = handoff after the latest shipping deadline."""
-    timeline = order_timeline(orders)
+    source = orders.filter(F.col("order_delivered_carrier_date").isNotNull())
     if delivered_only:
-        timeline = timeline.filter(F.col("is_delivered"))
-    timeline = timeline.filter(F.col("carrier_handoff_date").isNotNull())
-    summary = line_summary(lines).filter(F.col("seller_count") == 1)
+        source = source.filter(delivered_filter())
+    timeline = order_timeline(source)
+    summary = line_summary(lines, count_sellers=False).filter(F.col("seller_count") == 1)
     joined = timeline.join(summary.select("order_id", "seller_id", "shipping_deadline"),
                            "order_id", "inner")
     return joined.withColumn("seller_late",

@@ -202,7 +202,7 @@ def drillthrough_orders(orders: DataFrame, lines: DataFrame, reviews: DataFrame,
     """Late delivered orders whose lines all have one seller (default: the busiest)."""
     chosen = (busiest_seller(lines) if seller_id is None
               else lines.sparkSession.createDataFrame([(seller_id,)], "seller_id string"))
-    summary = line_summary(lines).filter(F.col("seller_count") == 1) \
+    summary = line_summary(lines, count_sellers=False).filter(F.col("seller_count") == 1) \
         .join(chosen, "seller_id", "left_semi").select("order_id", "shipping_deadline")
     d = delivered_orders(orders).filter(F.col("is_late")).join(summary, "order_id", "inner")
     d = d.join(latest_review(reviews), "order_id", "left")
