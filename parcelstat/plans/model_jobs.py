@@ -7,6 +7,8 @@ earlier output, and returns a DataFrame read back from what was written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,30 @@ def write_observed(df: DataFrame, root: str, name: str, expected_rows: int | Non
     return written, rows
 
 
+# Independent tables written at once: each write is its own Spark job, and
+# concurrent jobs let small tables use executors a large write leaves idle.
+WRITE_THREADS = 8
+
+
+def write_many(tables: list[tuple[str, DataFrame, int | DataFrame | None, str | None]],
+               root: str) -> dict[str, tuple[DataFrame, int]]:
+    """Write (name, frame, expected rows, label) entries as concurrent jobs.
+
+    The expected rows may be a number or a frame whose row count is taken in
+    the same thread. Returns name -> (written table, rows written). A failed
+    write or a wrong row count raises after the other writes finish.
+    """
+    def one(df, name, expected, what):
+        if isinstance(expected, DataFrame):
+            expected = expected.count()
+        return write_observed(df, root, name, expected, what)
+
+    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(tables)))) as pool:
+        futures = {name: pool.submit(one, df, name, expected, what)
+                   for name, df, expected, what in tables}
+    return {name: future.result() for name, future in futures.items()}
+
+
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Read each raw source with its declared schema and keep a typed copy.
@@ -43,10 +69,8 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     root = _root(spark, out_dir) + "/raw"
     raw = RawTables(spark, data_dir, fmt)
-    rows = []
-    for name in RAW_TABLES:
-        _, n = write_observed(raw[name], root, name)
-        rows.append((name, n, len(RAW_SCHEMAS[name].fields)))
+    done = write_many([(name, raw[name], None, None) for name in RAW_TABLES], root)
+    rows = [(name, done[name][1], len(RAW_SCHEMAS[name].fields)) for name in RAW_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
@@ -73,9 +97,8 @@ def clean_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
               .unionByName(C.lookup_fix_counts(raw["products"], raw["category_names"],
                                                cleaned["category_names"])))
     appended = C.missing_categories(raw["products"], raw["category_names"]).count()
-    for name, df in cleaned.items():
-        expected = raw[name].count() + (appended if name == "category_names" else 0)
-        write_observed(df, root, name, expected, f"reconcile {name}")
+    write_many([(name, df, raw[name].count() + (appended if name == "category_names" else 0),
+                 f"reconcile {name}") for name, df in cleaned.items()], root)
     return write_table(report, root, "fix_report")
 
 
@@ -164,12 +187,11 @@ def write_star_schema(spark: SparkSession, data_dir: str,
     """Write the eight tables and return them (read back) with their row counts."""
     root = _root(spark, out_dir) + "/star"
     raw = RawTables(spark, data_dir)
-    written, sizes = {}, []
-    for name, df in model_tables(raw).items():
-        source = MODEL_SOURCES.get(name)
-        expected = raw[source].count() if source else None
-        written[name], n = write_observed(df, root, name, expected, f"{name} row count")
-        sizes.append((name, n))
+    tables = model_tables(raw)
+    done = write_many([(name, df, raw[MODEL_SOURCES[name]] if name in MODEL_SOURCES else None,
+                        f"{name} row count") for name, df in tables.items()], root)
+    written = {name: done[name][0] for name in tables}
+    sizes = [(name, done[name][1]) for name in tables]
     return written, sizes
 
 

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects: timestamps without zone are compared as written,
 # ANSI errors surface bad data, and AQE re-plans joins and skewed partitions.
+# Python call-site capture is off: it inspects the stack on every column
+# function call, which dominates planning time of wide check suites.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -14,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 TABLE_ROOT_CONF = "parcelstat.tables.dir"
