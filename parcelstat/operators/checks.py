@@ -7,11 +7,11 @@ receives the check rows.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelstat.operators.frames import union_all
+
 PASS, FAIL = "PASS", "FAIL"
 
 
@@ -19,10 +19,6 @@ def result_col(passed: Column) -> Column:
     return F.when(F.coalesce(passed, F.lit(False)), F.lit(PASS)).otherwise(F.lit(FAIL))
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def _tagged(df: DataFrame, name: str, side: str, value: Column) -> DataFrame:
     return df.agg(value.alias("v")).select(F.lit(name).alias("check_name"),
                                            F.lit(side).alias("side"), "v")

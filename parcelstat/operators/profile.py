@@ -9,15 +9,13 @@ an unpivot and a two-level aggregate instead of many `countDistinct`s.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parcelstat.functions.columns import quantile
 from parcelstat.functions.text import has_extra_spaces, has_unicode_digit, simplify, trimmed_lower
-from parcelstat.operators.frames import collapse_rows
+from parcelstat.operators.frames import collapse_rows, union_all
 
 
 
@@ -229,12 +227,12 @@ def column_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
                 F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                          F.col(f"`{c}`").alias("value")) for c in cols])).alias("p"))
                 .select("p.*").filter(F.col("value").isNotNull()))
-        values = reduce(lambda a, b: a.unionByName(b), pairs)
+        values = union_all(pairs)
         distinct_parts.append(
             values.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
             .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("distinct")))
-    distinct = reduce(lambda a, b: a.unionByName(b), distinct_parts)
-    out = reduce(lambda a, b: a.unionByName(b), stats).join(
+    distinct = union_all(distinct_parts)
+    out = union_all(stats).join(
         distinct, ["table_name", "column_name"], "left")
     missing = (F.col("rows") - F.col("filled")).cast("bigint")
     return out.select(

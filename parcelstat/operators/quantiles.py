@@ -25,11 +25,10 @@ other.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parcelstat.operators.frames import union_all
 from parcelstat.operators.joins import lookup_join
 
 STRATEGY_CONF = "parcelstat.quantiles.strategy"
@@ -111,7 +110,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value, probs: dict[str, floa
         settled.append(_pick_in_bucket(base, open_ranks.withColumnRenamed("_below", "_before")
                                        .withColumnRenamed("_lower", "_bmin")
                                        .withColumnRenamed("_upper", "_bmax"), keys))
-    values = reduce(lambda a, b: a.unionByName(b), settled)
+    values = union_all(settled)
     lo = values.select(*keys, F.col("_rank").alias("_rank_lo"), F.col("_value").alias("_v_lo"))
     hi = values.select(*keys, F.col("_rank").alias("_rank_hi"), F.col("_value").alias("_v_hi"))
     joined = wanted.join(lo, keys + ["_rank_lo"]).join(hi, keys + ["_rank_hi"])

@@ -7,59 +7,20 @@ earlier output, and returns a DataFrame read back from what was written.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstat.operators import clean as C
 from parcelstat.operators import model as M
 from parcelstat.session import table_root
 from parcelstat.sources import RAW_SCHEMAS, RAW_TABLES, RawTables, write_table
+from parcelstat.sources.sinks import write_many, write_observed
 
 
 def _root(spark: SparkSession, out_dir: str | None) -> str:
     return (out_dir or table_root(spark)).rstrip("/")
 
 
-def write_observed(df: DataFrame, root: str, name: str, expected_rows: int | None = None,
-                   what: str | None = None) -> tuple[DataFrame, int]:
-    """Write a table while counting its rows in the same pass.
-
-    When `expected_rows` is given, a different count stops the job.
-    """
-    obs = Observation(f"rows_{name}")
-    written = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
-    rows = obs.get["rows"]
-    if expected_rows is not None and rows != expected_rows:
-        raise AssertionError(f"{what or name}: expected {expected_rows} rows, wrote {rows}")
-    return written, rows
-
-
-# Independent tables written at once: each write is its own Spark job, and
-# concurrent jobs let small tables use executors a large write leaves idle.
-WRITE_THREADS = 8
-
-
-def write_many(tables: list[tuple[str, DataFrame, int | DataFrame | None, str | None]],
-               root: str) -> dict[str, tuple[DataFrame, int]]:
-    """Write (name, frame, expected rows, label) entries as concurrent jobs.
-
-    The expected rows may be a number or a frame whose row count is taken in
-    the same thread. Returns name -> (written table, rows written). A failed
-    write or a wrong row count raises after the other writes finish.
-    """
-    def one(df, name, expected, what):
-        if isinstance(expected, DataFrame):
-            expected = expected.count()
-        return write_observed(df, root, name, expected, what)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(tables)))) as pool:
-        futures = {name: pool.submit(one, df, name, expected, what)
-                   for name, df, expected, what in tables}
-    return {name: future.result() for name, future in futures.items()}
-
-
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Read each raw source with its declared schema and keep a typed copy.

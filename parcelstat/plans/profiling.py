@@ -16,7 +16,7 @@ from parcelstat.operators import profile as P
 from parcelstat.operators.frames import collapse_rows, union_all
 from parcelstat.operators.model import BULK_DELIVERY_DAY
 from parcelstat.session import table_root
-from parcelstat.sources import RAW_GRAIN, RAW_KEYS, RAW_TABLES, RawTables, write_table
+from parcelstat.sources import RAW_GRAIN, RAW_KEYS, RAW_TABLES, RawTables, write_many, write_table
 
 # References between raw tables: (child table, child column, parent table, parent column).
 REFERENCES = [
@@ -442,8 +442,9 @@ def profile_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     if descriptions is not None:
         columns = columns.join(descriptions.select("table_name", "column_name", "description"),
                                ["table_name", "column_name"], "left")
-    written = write_table(columns, root, "column_dictionary")
-    write_table(table_dictionary(spark, data_dir), root, "table_dictionary")
-    write_table(profile_relationships(spark, data_dir), root, "relationships")
+    done = write_many([("column_dictionary", columns, None, None),
+                       ("table_dictionary", table_dictionary(spark, data_dir), None, None),
+                       ("relationships", profile_relationships(spark, data_dir), None, None)], root)
+    written = done["column_dictionary"][0]
     return written.orderBy("table_name", "position").select(
         "table_name", "column_name", "data_type", "missing", "missing_pct", "distinct", "example")

@@ -2,7 +2,7 @@
 
 from parcelstat.sources.raw import (RAW_GRAIN, RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables,
                                     read_raw, read_raw_tables)
-from parcelstat.sources.sinks import write_csv, write_table
+from parcelstat.sources.sinks import write_csv, write_many, write_observed, write_table
 
 __all__ = ["RAW_GRAIN", "RAW_KEYS", "RAW_SCHEMAS", "RAW_TABLES", "RawTables", "read_raw",
-           "read_raw_tables", "write_csv", "write_table"]
+           "read_raw_tables", "write_csv", "write_many", "write_observed", "write_table"]
