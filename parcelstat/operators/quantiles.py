@@ -29,10 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstat.operators.frames import union_all
-from parcelstat.operators.joins import lookup_join
+from parcelstat.operators.joins import fits, lookup_join
 
 STRATEGY_CONF = "parcelstat.quantiles.strategy"
-AGGREGATE, DISTRIBUTED = "aggregate", "distributed"
+AGGREGATE, DISTRIBUTED, AUTO = "aggregate", "distributed", "auto"
+# With 'auto', groups up to this many rows use the one-pass percentile
+# aggregate (its buffer then holds at most this many values); any larger
+# group sends the call to the distributed refinement.
+MAX_GROUP_ROWS_CONF = "parcelstat.quantiles.percentileMaxGroupRows"
+PERCENTILE_MAX_GROUP_ROWS = 1_000_000
 BUCKETS = 4096
 SETTLE_ROWS = 50_000
 MAX_ROUNDS = 16
@@ -41,8 +46,27 @@ RANK_TABLE_MAX_ROWS = 500_000
 
 
 def quantile_strategy(spark: SparkSession) -> str:
-    """'aggregate' (Spark's percentile, one pass) or 'distributed' (histogram refinement)."""
-    return spark.conf.get(STRATEGY_CONF, AGGREGATE)
+    """'aggregate' (Spark's percentile, one pass), 'distributed' (histogram
+    refinement) or 'auto' (the default: chosen per call by group size)."""
+    return spark.conf.get(STRATEGY_CONF, AUTO)
+
+
+def choose_strategy(df: DataFrame, keys: list[str], strategy: str | None = None) -> str:
+    """Resolve 'auto' for quantiles of `df` grouped by `keys`.
+
+    A bounded count first: when the whole input holds at most the bound, no
+    group can exceed it. Otherwise one aggregate finds the largest group.
+    """
+    strategy = strategy or quantile_strategy(df.sparkSession)
+    if strategy != AUTO:
+        return strategy
+    bound = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(PERCENTILE_MAX_GROUP_ROWS)))
+    if fits(df, bound):
+        return AGGREGATE
+    if not keys:
+        return DISTRIBUTED
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return AGGREGATE if largest <= bound else DISTRIBUTED
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -141,9 +165,11 @@ def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
     the same pass. With 'distributed' they come from `exact_quantiles` and are
     joined to the other aggregates on the group keys (small frames).
     """
-    strategy = strategy or quantile_strategy(df.sparkSession)
     keys = list(keys)
-    if strategy == AGGREGATE or not medians:
+    if not medians:
+        return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+    strategy = choose_strategy(df, keys, strategy)
+    if strategy == AGGREGATE:
         med = [F.percentile((F.col(v) if isinstance(v, str) else v).cast("double"), F.lit(0.5)).alias(name)
                for name, v in medians.items()]
         return df.groupBy(*keys).agg(*aggs, *med) if keys else df.agg(*aggs, *med)

@@ -42,3 +42,23 @@ def test_global_and_helper(spark):
     assert sorted(a.collect()) == sorted(b.select(*a.columns).collect())
     c = aggregate_with_medians(df, [], [F.count("v").alias("n")], {"m": "v"}, "distributed").collect()[0]
     assert c["m"] == whole and c["n"] == df.filter(F.col("v").isNotNull()).count()
+
+
+def test_auto_strategy_follows_largest_group(spark):
+    from parcelstat.operators.quantiles import (AGGREGATE, DISTRIBUTED, MAX_GROUP_ROWS_CONF,
+                                                choose_strategy)
+    df = spark.createDataFrame(_rows(), "g string, v double")
+    assert choose_strategy(df, ["g"], "auto") == AGGREGATE
+    spark.conf.set(MAX_GROUP_ROWS_CONF, "100")
+    try:
+        # the hot group exceeds the bound, the whole input too
+        assert choose_strategy(df, ["g"], "auto") == DISTRIBUTED
+        assert choose_strategy(df, [], "auto") == DISTRIBUTED
+        assert choose_strategy(df.filter(F.col("g") != "hot"), ["g"], "auto") == AGGREGATE
+        got = {r["g"]: r["median"] for r in aggregate_with_medians(
+            df, ["g"], [F.count(F.lit(1)).alias("n")], {"median": "v"}, "auto").collect()}
+    finally:
+        spark.conf.unset(MAX_GROUP_ROWS_CONF)
+    want = {r["g"]: r["median"] for r in df.groupBy("g").agg(
+        F.percentile("v", F.lit(0.5)).alias("median")).collect()}
+    assert got == want
