@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parcelstat.functions.columns import quantile
 from parcelstat.functions.text import has_extra_spaces, has_unicode_digit, simplify, trimmed_lower
 from parcelstat.operators.frames import collapse_rows, union_all
+from parcelstat.operators.quantiles import aggregate_with_quantiles
 
 
 
@@ -155,12 +155,14 @@ def date_sequence(df: DataFrame, rules: list[tuple[str, str, str, str]]) -> Data
                                                          F.col("both_present").cast("double")))
 
 
-def describe(value: Column) -> list[Column]:
-    """count, mean, sample std, min, quartiles and max of a numeric expression."""
+def describe(df: DataFrame, value: Column) -> DataFrame:
+    """One row: count, mean, sample std, min, exact quartiles and max of a numeric expression."""
     v = value.cast("double")
-    return [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-            F.min(v).alias("min"), quantile(v, 0.25).alias("p25"), quantile(v, 0.5).alias("median"),
-            quantile(v, 0.75).alias("p75"), F.max(v).alias("max")]
+    return aggregate_with_quantiles(
+        df, [], [F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+                 F.min(v).alias("min"), F.max(v).alias("max")],
+        {"v": (v, {"p25": 0.25, "median": 0.5, "p75": 0.75})}).select(
+        "count", "mean", "std", "min", "p25", "median", "p75", "max")
 
 
 def value_counts_text(df: DataFrame, col: str) -> DataFrame:
@@ -173,15 +175,19 @@ def value_counts_text(df: DataFrame, col: str) -> DataFrame:
 
 
 def numeric_profile(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    """blank, zeros, negatives, min, median, p99, max per numeric column (one pass)."""
-    aggs = []
+    """blank, zeros, negatives, min, median, p99, max per numeric column.
+
+    Counts and extremes take one pass; the exact quantiles of all columns
+    share one size-checked quantile step.
+    """
+    aggs, measures = [], {}
     for i, c in enumerate(columns):
         v = F.col(c).cast("double")
         aggs += [F.count_if(F.col(c).isNull()).alias(f"blank{i}"), F.count_if(v == 0).alias(f"zeros{i}"),
                  F.count_if(v < 0).alias(f"neg{i}"), F.min(v).alias(f"min{i}"),
-                 quantile(v, 0.5).alias(f"med{i}"), quantile(v, 0.99).alias(f"p99{i}"),
                  F.max(v).alias(f"max{i}")]
-    one = df.agg(*aggs)
+        measures[f"c{i}"] = (v, {f"med{i}": 0.5, f"p99{i}": 0.99})
+    one = aggregate_with_quantiles(df, [], aggs, measures)
     return one.select(F.explode(F.array(*[
         F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
                  F.col(f"blank{i}").alias("blank"), F.col(f"zeros{i}").alias("zeros"),

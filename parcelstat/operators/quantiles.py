@@ -157,35 +157,49 @@ def _pick_in_bucket(base: DataFrame, chosen: DataFrame, keys: list[str]) -> Data
             .select(*keys, "_rank", F.col("_v").alias("_value")))
 
 
-def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
-                           medians: dict[str, Column | str], strategy: str | None = None) -> DataFrame:
-    """groupBy(keys).agg(aggs) plus exact medians of the given expressions.
+def _expr(v: Column | str) -> Column:
+    return (F.col(v) if isinstance(v, str) else v).cast("double")
+
+
+def aggregate_with_quantiles(df: DataFrame, keys: list[str], aggs: list[Column],
+                             measures: dict[str, tuple[Column | str, dict[str, float]]],
+                             strategy: str | None = None) -> DataFrame:
+    """groupBy(keys).agg(aggs) plus exact quantiles of the given measures.
 
-    With the 'aggregate' strategy the medians are `percentile` aggregates in
-    the same pass. With 'distributed' they come from `exact_quantiles` and are
-    joined to the other aggregates on the group keys (small frames).
+    `measures` maps a measure label to (expression, {output column: probability}).
+    With the 'aggregate' strategy the quantiles are `percentile` aggregates in
+    the same pass. With 'distributed' all measures share one `exact_quantiles`
+    refinement: they are unpivoted into (measure, value) rows, the measure
+    joins the group key, and the result is joined to the other aggregates on
+    the group keys (small frames). 'auto' chooses by group size.
     """
     keys = list(keys)
-    if not medians:
+    if not measures:
         return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
     strategy = choose_strategy(df, keys, strategy)
     if strategy == AGGREGATE:
-        med = [F.percentile((F.col(v) if isinstance(v, str) else v).cast("double"), F.lit(0.5)).alias(name)
-               for name, v in medians.items()]
-        return df.groupBy(*keys).agg(*aggs, *med) if keys else df.agg(*aggs, *med)
-    # All medians of the call share one refinement: the measures are unpivoted
-    # into (measure, value) rows and the measure joins the group key.
+        qs = [F.percentile(_expr(v), F.lit(p)).alias(name)
+              for v, outs in measures.values() for name, p in outs.items()]
+        return df.groupBy(*keys).agg(*aggs, *qs) if keys else df.agg(*aggs, *qs)
+    probs = sorted({p for _, outs in measures.values() for p in outs.values()})
+    prob_col = {p: f"_q{i}" for i, p in enumerate(probs)}
     stacked = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_measure"),
-                 (F.col(v) if isinstance(v, str) else v).cast("double").alias("_mv"))
-        for name, v in medians.items()])).alias("_s")).select(*keys, "_s._measure", "_s._mv")
-    found = exact_quantiles(stacked, keys + ["_measure"], "_mv", {"_median": 0.5})
-    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("_measure") == name, F.col("_median")))
-                                      .alias(name) for name in medians]) if keys else \
-        found.agg(*[F.max(F.when(F.col("_measure") == name, F.col("_median"))).alias(name)
-                    for name in medians])
+        F.struct(F.lit(label).alias("_measure"), _expr(v).alias("_mv"))
+        for label, (v, _) in measures.items()])).alias("_s")).select(*keys, "_s._measure", "_s._mv")
+    found = exact_quantiles(stacked, keys + ["_measure"], "_mv", {c: p for p, c in prob_col.items()})
+    picks = [F.max(F.when(F.col("_measure") == label, F.col(prob_col[p]))).alias(name)
+             for label, (_, outs) in measures.items() for name, p in outs.items()]
+    wide = found.groupBy(*keys).agg(*picks) if keys else found.agg(*picks)
     main = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
     if keys:
         return main.join(wide, keys, "left")
     return main.withColumn("_one", F.lit(0)).join(wide.withColumn("_one", F.lit(0)), "_one", "left") \
         .drop("_one")
+
+
+def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
+                           medians: dict[str, Column | str], strategy: str | None = None) -> DataFrame:
+    """groupBy(keys).agg(aggs) plus exact medians of the given expressions
+    (see `aggregate_with_quantiles`)."""
+    return aggregate_with_quantiles(df, keys, aggs, {name: (v, {name: 0.5}) for name, v in medians.items()},
+                                    strategy)

@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from parcelstat.functions.columns import days_between, hours_between, median
+from parcelstat.functions.columns import days_between, hours_between
 from parcelstat.functions.text import simplify_text
 from parcelstat.operators import profile as P
 from parcelstat.operators.frames import collapse_rows, union_all
 from parcelstat.operators.model import BULK_DELIVERY_DAY
+from parcelstat.operators.quantiles import aggregate_with_medians
 from parcelstat.session import table_root
 from parcelstat.sources import RAW_GRAIN, RAW_KEYS, RAW_TABLES, RawTables, write_many, write_table
 
@@ -154,7 +155,7 @@ def date_gap_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = RawTables(spark, data_dir)["shop_orders"]
     bad = orders.filter(F.col("order_approved_at") > F.col("order_delivered_carrier_date")) \
         .withColumn("gap", hours_between("order_delivered_carrier_date", "order_approved_at"))
-    stats = bad.agg(*P.describe(F.col("gap")))
+    stats = P.describe(bad, F.col("gap"))
     statuses = P.value_counts_text(bad, "order_status")
     cols = ["count", "mean", "std", "min", "p25", "median", "p75", "max", "statuses"]
     return collapse_rows([stats, statuses], cols).withColumn(
@@ -376,14 +377,15 @@ DURATIONS = [
 
 
 def duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows, negatives, min, median and max of each order duration (one pass)."""
+    """Rows, negatives, min, exact median and max of each order duration."""
     o = RawTables(spark, data_dir)["shop_orders"]
-    aggs = []
+    aggs, medians = [], {}
     for i, (_, a, b) in enumerate(DURATIONS):
         v = days_between(a, b)
         aggs += [F.count(v).alias(f"n{i}"), F.count_if(v < 0).alias(f"neg{i}"), F.min(v).alias(f"lo{i}"),
-                 median(v).alias(f"med{i}"), F.max(v).alias(f"hi{i}")]
-    one = o.agg(*aggs)
+                 F.max(v).alias(f"hi{i}")]
+        medians[f"med{i}"] = v
+    one = aggregate_with_medians(o, [], aggs, medians)
     return one.select(F.explode(F.array(*[
         F.struct(F.lit(label).alias("duration"), F.col(f"n{i}").alias("rows"),
                  F.col(f"neg{i}").alias("negatives"), F.col(f"lo{i}").alias("min"),
