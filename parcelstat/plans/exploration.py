@@ -7,12 +7,13 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstat.functions.bands import LATENESS_BANDS, WEIGHT_BANDS, band_label
 from parcelstat.functions.columns import approx_quantile, count_true, days_between, pct, ratio
 from parcelstat.operators.frames import collapse_rows
+from parcelstat.operators.joins import lookup_join
 from parcelstat.operators.model import (BULK_DELIVERY_DAY, SUSPICIOUS_MIN_DAYS, delivered_orders,
                                         latest_review, line_summary, single_seller_orders)
 from parcelstat.operators.quantiles import aggregate_with_medians
@@ -320,3 +321,58 @@ def freight_share_weighted_vs_mean(orders: DataFrame, lines: DataFrame) -> DataF
         pct(F.sum("freight_cost"), F.sum("order_value")).alias("weighted_pct"),
         F.avg("share").alias("mean_pct")], {"median_pct": "share"})
     return out.select("orders", "weighted_pct", "mean_pct", "median_pct")
+
+
+# Which day of a delivered order the weekday is read from.
+WEEKDAY_SOURCES = [("purchase", "purchase_date"), ("promised", "estimated_date")]
+
+
+def iso_weekday(c: str) -> Column:
+    """ISO weekday number: 1 = Monday ... 7 = Sunday."""
+    return ((F.dayofweek(c) + 5) % 7) + 1
+
+
+def late_rate_by_weekday(orders: DataFrame) -> DataFrame:
+    """Late rate of delivered orders by weekday of the purchase and of the promised day.
+
+    Each delivered order contributes one row per weekday source (an explode,
+    no second scan); the fourteen groups are pre-counted on every executor, so
+    a weekday holding most orders costs one small partial row per task.
+    """
+    d = delivered_orders(orders)
+    rows = d.select("is_late", F.explode(F.array(*[
+        F.struct(F.lit(source).alias("weekday_of"), iso_weekday(c).alias("weekday"),
+                 F.date_format(c, "EEEE").alias("weekday_name"))
+        for source, c in WEEKDAY_SOURCES])).alias("w")).select("w.*", "is_late")
+    out = rows.filter(F.col("weekday").isNotNull()).groupBy("weekday_of", "weekday", "weekday_name").agg(
+        F.count(F.lit(1)).alias("orders"), count_true("is_late").alias("late_orders"))
+    return out.withColumn("late_rate_pct", pct(F.col("late_orders"), F.col("orders")))
+
+
+# Seller lookups up to this many rows are broadcast to the order join.
+SELLER_LOOKUP_MAX_ROWS = 500_000
+
+
+def late_rate_by_lane(orders: DataFrame, lines: DataFrame, sellers: DataFrame,
+                      customers: DataFrame) -> DataFrame:
+    """Delivered single-seller orders per (seller state, customer state) lane:
+    volume, late count and rate, exact median delivery days.
+
+    Lanes separate distance from seller behaviour: a seller's own state is
+    the short lane. Only orders with exactly one seller have a seller state;
+    the line summary is one aggregate per order before any join, and the
+    seller lookup is broadcast only behind a bounded row count.
+    """
+    one_seller = line_summary(lines, count_sellers=False).filter(F.col("seller_count") == 1) \
+        .select("order_id", "seller_id")
+    states = sellers.select("seller_id", "seller_state").filter(F.col("seller_state").isNotNull())
+    base = with_state(delivered_orders(orders), customers).join(one_seller, "order_id", "inner")
+    base = lookup_join(base, states, "seller_id", "inner", max_rows=SELLER_LOOKUP_MAX_ROWS)
+    out = aggregate_with_medians(base, ["seller_state", "customer_state"], [
+        F.count(F.lit(1)).alias("orders"), count_true("is_late").alias("late_orders")],
+        {"median_delivery_days": "total_delivery_time"})
+    return out.select("seller_state", "customer_state",
+                      (F.col("seller_state") == F.col("customer_state")).alias("same_state"),
+                      "orders", "late_orders",
+                      pct(F.col("late_orders"), F.col("orders")).alias("late_rate_pct"),
+                      "median_delivery_days")

@@ -88,3 +88,15 @@ def freight_share_weighted_vs_mean(spark: SparkSession, data_dir: str) -> DataFr
     """Weighted versus mean freight share."""
     raw = RawTables(spark, data_dir)
     return X.freight_share_weighted_vs_mean(raw["shop_orders"], raw["order_lines"])
+
+
+def weekday_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate by weekday of purchase and of the promised delivery day."""
+    return X.late_rate_by_weekday(RawTables(spark, data_dir)["shop_orders"])
+
+
+def seller_state_lane_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate per seller-state to customer-state lane of single-seller orders."""
+    raw = RawTables(spark, data_dir)
+    return X.late_rate_by_lane(raw["shop_orders"], raw["order_lines"], raw["sellers"],
+                               raw["shop_customers"])
