@@ -16,7 +16,7 @@ from parcelstat.operators.frames import collapse_rows
 from parcelstat.operators.joins import lookup_join
 from parcelstat.operators.model import (BULK_DELIVERY_DAY, SUSPICIOUS_MIN_DAYS, delivered_orders,
                                         latest_review, line_summary, single_seller_orders)
-from parcelstat.operators.quantiles import aggregate_with_medians
+from parcelstat.operators.quantiles import aggregate_with_medians, aggregate_with_quantiles
 from parcelstat.plans.questions import (delivered_with_lines, late_group_label, reviewed_delivered,
                                         with_state)
 
@@ -376,3 +376,16 @@ def late_rate_by_lane(orders: DataFrame, lines: DataFrame, sellers: DataFrame,
                       "orders", "late_orders",
                       pct(F.col("late_orders"), F.col("orders")).alias("late_rate_pct"),
                       "median_delivery_days")
+
+
+def delivery_quantiles_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile of delivery days per customer state.
+
+    The exact counterpart of `approx_delivery_quantiles_by_state`: the three
+    quantiles share one size-checked quantile step, so a state holding a large
+    share of the orders is refined across executors rather than held in one
+    aggregation buffer.
+    """
+    d = with_state(delivered_orders(orders), customers)
+    return aggregate_with_quantiles(d, ["customer_state"], [F.count(F.lit(1)).alias("orders")], {
+        "days": ("total_delivery_time", {"p10_days": 0.1, "median_days": 0.5, "p90_days": 0.9})})

@@ -100,3 +100,9 @@ def seller_state_lane_late_rate(spark: SparkSession, data_dir: str) -> DataFrame
     raw = RawTables(spark, data_dir)
     return X.late_rate_by_lane(raw["shop_orders"], raw["order_lines"], raw["sellers"],
                                raw["shop_customers"])
+
+
+def delivery_days_percentiles_by_state_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact 10th, 50th and 90th percentile of delivery days per customer state."""
+    raw = RawTables(spark, data_dir)
+    return X.delivery_quantiles_by_state(raw["shop_orders"], raw["shop_customers"])

@@ -32,7 +32,8 @@ def test_job_matches_sql(spark, sf001, odd, name):
 @pytest.mark.parametrize("name", ["workbook_pivots", "kpi_measures", "kpi_measures_by_state",
                                   "freight_share_weighted_vs_mean", "duration_summary",
                                   "date_gap_stats", "profile_numeric_columns",
-                                  "seller_state_lane_late_rate"])
+                                  "seller_state_lane_late_rate",
+                                  "delivery_days_percentiles_by_state_exact"])
 def test_distributed_medians_match_sql(spark, sf001, name):
     from parcelstat.operators.quantiles import STRATEGY_CONF
     spark.conf.set(STRATEGY_CONF, "distributed")
