@@ -57,6 +57,24 @@ def repeated_keys(df: DataFrame, table: str, key: str) -> DataFrame:
     return out.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_columns"), "*")
 
 
+def rows_of_one_repeated_key(df: DataFrame, key: str) -> DataFrame:
+    """All rows of the smallest key that occurs more than once (a reproducible spot check).
+
+    The pick is a one-row aggregate over the per-key counts (combined
+    map-side), so it is broadcast to the semi join with a proven size of one.
+    """
+    pick = df.groupBy(key).count().filter(F.col("count") > 1).agg(F.min(key).alias(key))
+    return df.join(F.broadcast(pick.filter(F.col(key).isNotNull())), key, "left_semi")
+
+
+def filter_report(df: DataFrame, keep: Column, label: str) -> DataFrame:
+    """Rows before and after a base-set filter and rows it removes (one pass)."""
+    return df.agg(F.count(F.lit(1)).alias("rows_before"),
+                  F.count_if(F.coalesce(keep, F.lit(False))).alias("rows_after")).select(
+        F.lit(label).alias("filter"), "rows_before", "rows_after",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_removed"))
+
+
 def same_except_one(df: DataFrame, key: str, except_col: str) -> DataFrame:
     """Among rows whose `key` repeats: rows identical in every column but `except_col`."""
     rep = df.groupBy(key).count().filter(F.col("count") > 1).select(key)

@@ -14,7 +14,7 @@ from parcelstat.functions.columns import days_between, hours_between
 from parcelstat.functions.text import simplify_text
 from parcelstat.operators import profile as P
 from parcelstat.operators.frames import collapse_rows, union_all
-from parcelstat.operators.model import BULK_DELIVERY_DAY
+from parcelstat.operators.model import BULK_DELIVERY_DAY, delivered_filter
 from parcelstat.operators.quantiles import aggregate_with_medians
 from parcelstat.session import table_root
 from parcelstat.sources import RAW_GRAIN, RAW_KEYS, RAW_TABLES, RawTables, write_many, write_table
@@ -102,6 +102,17 @@ def profile_repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
                       P.repeated_keys(raw["zip_points"], "zip_points", "geolocation_zip_code_prefix")])
 
 
+def sample_repeated_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of the smallest review id that occurs on several rows."""
+    return P.rows_of_one_repeated_key(RawTables(spark, data_dir)["order_reviews"], "review_id")
+
+
+def filter_delivered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders before and after the delivered base-set filter, and orders removed."""
+    orders = RawTables(spark, data_dir)["shop_orders"]
+    return P.filter_report(orders, delivered_filter(), "status delivered with a delivery date")
+
+
 def profile_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact duplicate rows of every raw table."""
     raw = RawTables(spark, data_dir)
