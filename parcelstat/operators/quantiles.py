@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstat.operators.frames import union_all
-from parcelstat.operators.joins import fits, lookup_join
+from parcelstat.operators.joins import lookup_join
 
 STRATEGY_CONF = "parcelstat.quantiles.strategy"
 AGGREGATE, DISTRIBUTED, AUTO = "aggregate", "distributed", "auto"
@@ -51,22 +51,22 @@ def quantile_strategy(spark: SparkSession) -> str:
     return spark.conf.get(STRATEGY_CONF, AUTO)
 
 
+def _group_row_bound(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(PERCENTILE_MAX_GROUP_ROWS)))
+
+
 def choose_strategy(df: DataFrame, keys: list[str], strategy: str | None = None) -> str:
     """Resolve 'auto' for quantiles of `df` grouped by `keys`.
 
-    A bounded count first: when the whole input holds at most the bound, no
-    group can exceed it. Otherwise one aggregate finds the largest group.
+    One aggregate finds the largest group; the per-group counts combine
+    map-side, so a hot group costs one partial row per task.
     """
     strategy = strategy or quantile_strategy(df.sparkSession)
     if strategy != AUTO:
         return strategy
-    bound = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(PERCENTILE_MAX_GROUP_ROWS)))
-    if fits(df, bound):
-        return AGGREGATE
-    if not keys:
-        return DISTRIBUTED
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    return AGGREGATE if largest <= bound else DISTRIBUTED
+    sizes = df.groupBy(*keys).count() if keys else df.agg(F.count(F.lit(1)).alias("count"))
+    largest = sizes.agg(F.max("count")).first()[0] or 0
+    return AGGREGATE if largest <= _group_row_bound(df.sparkSession) else DISTRIBUTED
 
 
 def _materialise(df: DataFrame) -> DataFrame:
@@ -161,40 +161,65 @@ def _expr(v: Column | str) -> Column:
     return (F.col(v) if isinstance(v, str) else v).cast("double")
 
 
+def _grouped(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
+    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
+
+
+def _attach(main: DataFrame, extra: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join per-group columns to the per-group aggregates (null keys match null keys)."""
+    if not keys:
+        return main.withColumn("_one", F.lit(0)).join(extra.withColumn("_one", F.lit(0)), "_one",
+                                                      "left").drop("_one")
+    right = extra.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                         *[c for c in extra.columns if c not in keys])
+    on = [main[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
+    return main.join(right, on, "left").drop(*[f"_r_{k}" for k in keys])
+
+
+def _quantile_frame(df: DataFrame, keys: list[str],
+                    measures: dict[str, tuple[Column | str, dict[str, float]]], method: str) -> DataFrame:
+    """keys plus one column per requested quantile, by the given method."""
+    if method == AGGREGATE:
+        return _grouped(df, keys, [F.percentile(_expr(v), F.lit(p)).alias(name)
+                                   for v, outs in measures.values() for name, p in outs.items()])
+    probs = sorted({p for _, outs in measures.values() for p in outs.values()})
+    prob_col = {p: f"_q{i}" for i, p in enumerate(probs)}
+    stacked = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(label).alias("_measure"), _expr(v).alias("_mv"))
+        for label, (v, _) in measures.items()])).alias("_s")).select(*keys, "_s._measure", "_s._mv")
+    found = exact_quantiles(stacked, keys + ["_measure"], "_mv", {c: p for p, c in prob_col.items()})
+    picks = [F.max(F.when(F.col("_measure") == label, F.col(prob_col[p]))).alias(name)
+             for label, (_, outs) in measures.items() for name, p in outs.items()]
+    return _grouped(found, keys, picks)
+
+
 def aggregate_with_quantiles(df: DataFrame, keys: list[str], aggs: list[Column],
                              measures: dict[str, tuple[Column | str, dict[str, float]]],
                              strategy: str | None = None) -> DataFrame:
     """groupBy(keys).agg(aggs) plus exact quantiles of the given measures.
 
     `measures` maps a measure label to (expression, {output column: probability}).
-    With the 'aggregate' strategy the quantiles are `percentile` aggregates in
-    the same pass. With 'distributed' all measures share one `exact_quantiles`
-    refinement: they are unpivoted into (measure, value) rows, the measure
-    joins the group key, and the result is joined to the other aggregates on
-    the group keys (small frames). 'auto' chooses by group size.
+    'aggregate': `percentile` aggregates in the same pass. 'distributed': all
+    measures share one `exact_quantiles` refinement (unpivoted into
+    (measure, value) rows, the measure joining the group key), joined to the
+    other aggregates. 'auto': the other aggregates are computed first, with
+    each group's row count, and kept (they are one row per group); the
+    largest count then picks `percentile` (every group within the bound) or
+    the refinement, so the decision costs no pass of its own.
     """
     keys = list(keys)
     if not measures:
-        return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    strategy = choose_strategy(df, keys, strategy)
+        return _grouped(df, keys, aggs)
+    strategy = strategy or quantile_strategy(df.sparkSession)
     if strategy == AGGREGATE:
-        qs = [F.percentile(_expr(v), F.lit(p)).alias(name)
-              for v, outs in measures.values() for name, p in outs.items()]
-        return df.groupBy(*keys).agg(*aggs, *qs) if keys else df.agg(*aggs, *qs)
-    probs = sorted({p for _, outs in measures.values() for p in outs.values()})
-    prob_col = {p: f"_q{i}" for i, p in enumerate(probs)}
-    stacked = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(label).alias("_measure"), _expr(v).alias("_mv"))
-        for label, (v, _) in measures.items()])).alias("_s")).select(*keys, "_s._measure", "_s._mv")
-    found = exact_quantiles(stacked, keys + ["_measure"], "_mv", {c: p for p, c in prob_col.items()})
-    picks = [F.max(F.when(F.col("_measure") == label, F.col(prob_col[p]))).alias(name)
-             for label, (_, outs) in measures.items() for name, p in outs.items()]
-    wide = found.groupBy(*keys).agg(*picks) if keys else found.agg(*picks)
-    main = df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-    if keys:
-        return main.join(wide, keys, "left")
-    return main.withColumn("_one", F.lit(0)).join(wide.withColumn("_one", F.lit(0)), "_one", "left") \
-        .drop("_one")
+        return _grouped(df, keys, [*aggs, *[F.percentile(_expr(v), F.lit(p)).alias(name)
+                                            for v, outs in measures.values() for name, p in outs.items()]])
+    if strategy == AUTO:
+        main = _materialise(_grouped(df, keys, [*aggs, F.count(F.lit(1)).alias("_group_rows")]))
+        largest = main.agg(F.max("_group_rows")).first()[0] or 0
+        method = AGGREGATE if largest <= _group_row_bound(df.sparkSession) else DISTRIBUTED
+        return _attach(main, _quantile_frame(df, keys, measures, method), keys).drop("_group_rows")
+    return _attach(_grouped(df, keys, aggs), _quantile_frame(df, keys, measures, DISTRIBUTED), keys)
 
 
 def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
