@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelstat.functions.bands import (LATENESS_BANDS, WEIGHT_BANDS, quantile_groups,
                                         with_band)
-from parcelstat.functions.columns import count_true, median, nan_to_null, pct, ratio, short_id
+from parcelstat.functions.columns import count_true, nan_to_null, pct, ratio, short_id
 from parcelstat.operators.model import (delivered_orders, latest_review, line_summary,
                                         single_seller_orders)
 from parcelstat.operators.quantiles import aggregate_with_medians
@@ -165,16 +165,16 @@ def late_handoff_concentration(orders: DataFrame, lines: DataFrame,
     ranked = ranked.withColumn(
         "_n", F.greatest(F.lit(1), F.bround(F.col("_sellers") * TOP_SHARE, 0).cast("bigint")))
     top = F.col("_rank") <= F.col("_n")
-    out = ranked.groupBy("min_orders").agg(
+    out = aggregate_with_medians(ranked, ["min_orders"], [
         F.count(F.lit(1)).alias("sellers"),
         F.first("_n").alias("top_10pct_sellers"),
         F.sum(F.when(top, F.col("orders")).otherwise(0)).alias("_top_orders"),
         F.sum("orders").alias("_orders"),
         F.sum(F.when(top, F.col("late_handoffs")).otherwise(0)).alias("_top_late"),
         F.sum("late_handoffs").alias("_late"),
-        (median("late_rate") * 100.0).alias("median_seller_late_rate_pct"),
         F.count_if(F.col("late_rate") > 0.20).alias("sellers_over_20pct_late"),
-    )
+    ], {"_median_rate": "late_rate"})
+    out = out.withColumn("median_seller_late_rate_pct", F.col("_median_rate") * 100.0)
     return out.select(
         F.col("min_orders").cast("int"), "sellers", "top_10pct_sellers",
         pct(F.col("_top_orders"), F.col("_orders")).alias("share_of_orders_pct"),
