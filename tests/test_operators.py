@@ -161,3 +161,25 @@ def test_reconcile_two_paths_agree(spark, sf001):
     rows = X.reconcile_two_paths(raw["shop_orders"], raw["order_lines"], raw["order_reviews"]).collect()
     assert len(rows) == len(X.RECONCILED_METRICS)
     assert all(r["result"] == "PASS" for r in rows), rows
+
+
+def test_concurrent_writes_count_rows_and_stop_on_a_wrong_count(spark, tmp_path):
+    from parcelstat.sources import write_many
+    a = spark.range(0, 1000).withColumnRenamed("id", "a")
+    b = spark.range(0, 37).withColumnRenamed("id", "b")
+    done = write_many([("a", a, 1000, "a rows"), ("b", b, spark.range(0, 37), "b rows"),
+                       ("c", b.filter("b % 2 = 0"), None, None)], str(tmp_path / "ok"))
+    assert {name: n for name, (_, n) in done.items()} == {"a": 1000, "b": 37, "c": 19}
+    assert done["b"][0].count() == 37
+    with pytest.raises(AssertionError, match="b rows"):
+        write_many([("a", a, 1000, "a rows"), ("b", b, 36, "b rows")], str(tmp_path / "bad"))
+
+
+def test_repeated_key_sample_and_filter_report(spark):
+    # made-up review rows: key r1 repeats, r0 does not, one null key repeats too
+    rows = spark.createDataFrame([("r0", 1), ("r1", 2), ("r1", 3), ("r2", 4), ("r2", 5),
+                                  (None, 6), (None, 7)], "review_id string, v int")
+    got = sorted(r["v"] for r in P.rows_of_one_repeated_key(rows, "review_id").collect())
+    assert got == [2, 3]
+    rep = P.filter_report(rows, F.col("v") > 3, "v above 3").collect()[0]
+    assert (rep["rows_before"], rep["rows_after"], rep["rows_removed"]) == (7, 4, 3)
