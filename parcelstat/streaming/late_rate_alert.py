@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from parcelstat.functions.columns import count_true, ratio
 from parcelstat.operators.model import order_timeline
-from parcelstat.session import table_root
+from parcelstat.session import checkpoint_dir, table_root
 from parcelstat.sources.raw import RAW_SCHEMAS
 
 DEFAULT_THRESHOLD = 0.10
@@ -100,8 +100,9 @@ def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = D
                         file_glob: str = ORDER_FILES) -> DataFrame:
     """Process every order file available now, upserting months, and return the result.
 
-    Progress is saved under the cluster's shared checkpoint folder
-    (`spark.checkpoint.dir`), else `state_dir`, else beside the result table,
+    Progress is saved under `state_dir` when given, else under the cluster's
+    shared checkpoint folder (the session's checkpoint directory or
+    `spark.checkpoint.dir`), else beside the result table,
     always at a path keyed by the source and the result table, so a later run
     writing the same table resumes after the last committed batch.
     """
@@ -109,7 +110,7 @@ def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = D
     table_dir = f"{(out_dir or table_root(spark)).rstrip('/')}/late_rate_alert/{tag}"
     # Progress belongs to one result table: key it by source and table location.
     state_tag = source_tag(f"{data_dir}|{table_dir}")
-    shared = state_dir or spark.conf.get("spark.checkpoint.dir", None)
+    shared = state_dir or checkpoint_dir(spark)
     progress = (f"{shared.rstrip('/')}/parcelstat/late_rate_alert/{state_tag}" if shared
                 else f"{table_dir}/_progress")
     stream = (spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
