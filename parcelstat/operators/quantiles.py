@@ -215,7 +215,9 @@ def aggregate_with_quantiles(df: DataFrame, keys: list[str], aggs: list[Column],
         return _grouped(df, keys, [*aggs, *[F.percentile(_expr(v), F.lit(p)).alias(name)
                                             for v, outs in measures.values() for name, p in outs.items()]])
     if strategy == AUTO:
-        main = _materialise(_grouped(df, keys, [*aggs, F.count(F.lit(1)).alias("_group_rows")]))
+        # One row per group, reused by the decision and the result: kept in
+        # executor memory (a lost block is recomputed from its lineage).
+        main = _grouped(df, keys, [*aggs, F.count(F.lit(1)).alias("_group_rows")]).cache()
         largest = main.agg(F.max("_group_rows")).first()[0] or 0
         method = AGGREGATE if largest <= _group_row_bound(df.sparkSession) else DISTRIBUTED
         return _attach(main, _quantile_frame(df, keys, measures, method), keys).drop("_group_rows")
