@@ -152,34 +152,45 @@ def late_handoff_concentration(orders: DataFrame, lines: DataFrame,
 
     The per-seller table is aggregated first (one row per seller); the
     thresholds are exploded over it so all of them are answered in one pass.
-    The ranking window is over the aggregated seller rows of one threshold.
+    Sellers are ranked by late handoffs, then orders, then id; sellers with
+    the same late handoffs and orders are interchangeable for the shares, so
+    they are counted as one tier. The top tenth takes whole tiers in rank
+    order and part of one boundary tier, which needs only a running count
+    over the tiers of a threshold (distinct value pairs, not sellers).
     """
     sellers = seller_handoff_stats(orders, lines)
     t = F.explode(F.array(*[F.lit(int(x)) for x in thresholds])).alias("min_orders")
     big = sellers.select(t, "*").filter(F.col("orders") >= F.col("min_orders"))
+    tiers = big.groupBy("min_orders", "late_handoffs", "orders").agg(
+        F.count(F.lit(1)).alias("_tier_sellers"))
     w = Window.partitionBy("min_orders")
-    ranked = big.withColumns({
-        "_sellers": F.count(F.lit(1)).over(w),
-        "_rank": F.row_number().over(w.orderBy(*_seller_rank_order())),
+    above = w.orderBy(F.col("late_handoffs").desc(), F.col("orders").desc()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    tiers = tiers.withColumns({
+        "_sellers": F.sum("_tier_sellers").over(w),
+        "_before": F.coalesce(F.sum("_tier_sellers").over(above), F.lit(0)),
     })
-    ranked = ranked.withColumn(
+    tiers = tiers.withColumn(
         "_n", F.greatest(F.lit(1), F.bround(F.col("_sellers") * TOP_SHARE, 0).cast("bigint")))
-    top = F.col("_rank") <= F.col("_n")
-    out = aggregate_with_medians(ranked, ["min_orders"], [
-        F.count(F.lit(1)).alias("sellers"),
-        F.first("_n").alias("top_10pct_sellers"),
-        F.sum(F.when(top, F.col("orders")).otherwise(0)).alias("_top_orders"),
-        F.sum("orders").alias("_orders"),
-        F.sum(F.when(top, F.col("late_handoffs")).otherwise(0)).alias("_top_late"),
-        F.sum("late_handoffs").alias("_late"),
+    taken = F.greatest(F.lit(0), F.least(F.col("_tier_sellers"), F.col("_n") - F.col("_before")))
+    shares = tiers.groupBy("min_orders").agg(
+        F.max("_sellers").alias("sellers"),
+        F.max("_n").alias("top_10pct_sellers"),
+        F.sum(taken * F.col("orders")).alias("_top_orders"),
+        F.sum(F.col("_tier_sellers") * F.col("orders")).alias("_orders"),
+        F.sum(taken * F.col("late_handoffs")).alias("_top_late"),
+        F.sum(F.col("_tier_sellers") * F.col("late_handoffs")).alias("_late"),
+    )
+    rates = aggregate_with_medians(big, ["min_orders"], [
         F.count_if(F.col("late_rate") > 0.20).alias("sellers_over_20pct_late"),
     ], {"_median_rate": "late_rate"})
-    out = out.withColumn("median_seller_late_rate_pct", F.col("_median_rate") * 100.0)
+    out = shares.join(rates, "min_orders", "inner")
     return out.select(
         F.col("min_orders").cast("int"), "sellers", "top_10pct_sellers",
         pct(F.col("_top_orders"), F.col("_orders")).alias("share_of_orders_pct"),
         pct(F.col("_top_late"), F.col("_late")).alias("share_of_late_handoffs_pct"),
-        "median_seller_late_rate_pct", "sellers_over_20pct_late")
+        (F.col("_median_rate") * 100.0).alias("median_seller_late_rate_pct"),
+        "sellers_over_20pct_late")
 
 
 def top_late_sellers(orders: DataFrame, lines: DataFrame, min_orders: int = 50,
