@@ -7,7 +7,8 @@
    probability that its similarity reaches the threshold is below the miss probability.
    Survivors are confirmed on their full shingle sets.
 4. Members of a bucket that are still in different components are compared with each other,
-   in blocks of bounded size, by the same pruning and confirmation.
+   in blocks of bounded size, by the same pruning and confirmation. Only links that join two
+   components leave a block.
 
 Only the choice of bands and the pruning can miss a link. With the defaults a pair at the
 threshold 0.8 shares no bucket with probability 5e-8.
@@ -86,7 +87,7 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _buckets(nodes: DataFrame) -> DataFrame:
-    """(node, bucket): one row for each band of a node's signature."""
+    """(node, band, bucket): one row for each band of a node's signature."""
 
     def make(batches):
         for batch in batches:
@@ -96,10 +97,10 @@ def _buckets(nodes: DataFrame) -> DataFrame:
                 keys = words.mix(keys + values[:, :, r].astype(np.uint64), salt=r + 1)
             keys += np.arange(BANDS, dtype=np.uint64)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(keys.ravel().view(np.int64))],
-                names=["node", "bucket"])
+                [pa.array(np.repeat(batch.column(0).to_numpy(), BANDS)), pa.array(np.tile(np.arange(BANDS, dtype=np.int32), len(keys))),
+                 pa.array(keys.ravel().view(np.int64))], names=["node", "band", "bucket"])
 
-    return nodes.select("node", "signature").mapInArrow(make, "node long, bucket long")
+    return nodes.select("node", "signature").mapInArrow(make, "node long, band int, bucket long")
 
 
 def _alike(left: np.ndarray, right: np.ndarray, bounds: dict[int, int]) -> np.ndarray:
@@ -129,15 +130,13 @@ def _pruned_pairs(pairs: DataFrame, nodes: DataFrame, bounds: dict[int, int]) ->
             .mapInArrow(keep, "a long, b long"))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity, as a stored table.
+def _full_sets(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
+    """(id, items): the sorted shingle sets of the documents in `ids`, as a stored table.
 
-    Sets are made anew for the documents in `pairs` alone. A bitmap of fixed size says which
-    texts to skip; the joins are exact.
+    A bitmap of fixed size says which texts to skip. It may let others through, never too few.
     """
     slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1  # Spark numbers a bitmap's values from 1
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot.alias("slot"))
-    maps = (ids.groupBy(F.expr("bitmap_bucket_number(slot)").alias("part"))
+    maps = (ids.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part"))
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
     wanted = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
     for part, bits in maps:
@@ -152,8 +151,13 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                 sets = [own.view(np.int64) for own in _sets(batch, shingle)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "items"])
 
-    sets = stored(docs.where("id is not null").select("id", "text", slot.alias("slot"))
+    return stored(docs.where("id is not null").select("id", "text", slot.alias("slot"))
                   .mapInArrow(make, "id long, items array<long>"), "sets")
+
+
+def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets reach the similarity, as a stored table."""
+    sets = _full_sets(pairs.select("a").union(pairs.select("b")).toDF("id"), docs, shingle)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("items").alias(f"items_{name}"))
     common = F.size(F.array_intersect("items_a", "items_b"))
     return stored(pairs.join(side("b"), "b").join(side("a"), "a")
@@ -162,30 +166,8 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                   .select("a", "b"), "links")
 
 
-def _within_buckets(members: DataFrame, bounds: dict[int, int]) -> DataFrame:
-    """Surviving pairs between different components of each bucket.
-
-    `members`: (bucket, n, node, root, signature). A bucket of n members is cut into blocks;
-    each pair of blocks is one group of at most two blocks, so that no task holds a bucket.
-    """
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), blocks).cast("int")
-    spread = (members.withColumn("blocks", blocks).withColumn("own", own)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "node", "root", "signature")
-              .repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j"))
-
-    def compare(group: pa.Table):
-        node, root, side = (group.column(k).to_numpy() for k in ("node", "root", "own"))
-        table = _table(group.column("signature").combine_chunks())
-        within = group.column("i")[0] == group.column("j")[0]
-        for at in range(len(node)):
-            others = np.arange(at + 1, len(node))
-            others = others[(root[others] != root[at]) & (within | (side[others] != side[at]))]
-            if len(others):
-                hit = others[_alike(np.broadcast_to(table[at], (len(others), table.shape[1])), table[others], bounds)]
-                if len(hit):
-                    yield pa.table({"a": np.maximum(node[hit], node[at]), "b": np.minimum(node[hit], node[at])})
+def _by_group(rows: DataFrame, compare, schema: str) -> DataFrame:
+    """Apply `compare` to the rows of each (bucket, i, j), streamed from sorted partitions."""
 
     def run(batches):
         held, key = [], None
@@ -195,14 +177,79 @@ def _within_buckets(members: DataFrame, bounds: dict[int, int]) -> DataFrame:
             for start, end in zip([0, *edges], [*edges, len(keys)]):
                 if end > start:
                     if key is not None and tuple(keys[start]) != key:
-                        yield from (x for t in compare(pa.Table.from_batches(held)) for x in t.to_batches())
+                        yield from compare(pa.Table.from_batches(held).combine_chunks())
                         held = []
                     key = tuple(keys[start])
                     held.append(batch.slice(start, end - start))
         if held:
-            yield from (x for t in compare(pa.Table.from_batches(held)) for x in t.to_batches())
+            yield from compare(pa.Table.from_batches(held).combine_chunks())
 
-    return spread.mapInArrow(run, "a long, b long").distinct()
+    return rows.repartition("bucket", "i", "j").sortWithinPartitions("bucket", "i", "j").mapInArrow(run, schema)
+
+
+def _candidates(group: pa.Table, roots: np.ndarray, bounds: dict[int, int]):
+    """For each member of a group, the later ones that may be linked to it and aren't yet.
+
+    `roots` may change between two steps. A pair that meets in several buckets belongs to its
+    first common band.
+    """
+    table = _table(group.column("signature").chunk(0))
+    side, band = group.column("own").to_numpy(), group.column("band")[0].as_py()
+    within = group.column("i")[0] == group.column("j")[0]
+    for at in range(len(roots)):
+        others = np.arange(at + 1, len(roots))
+        others = others[(roots[others] != roots[at]) & (within | (side[others] != side[at]))]
+        others = others[_alike(np.broadcast_to(table[at], (len(others), table.shape[1])), table[others], bounds)]
+        if len(others):
+            same = (table[others] == table[at]).reshape(-1, BANDS, ROWS).all(axis=2)
+            others = others[same.argmax(axis=1) == band]
+        if len(others):
+            yield at, others
+
+
+def _across_components(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int,
+                       bounds: dict[int, int]) -> DataFrame:
+    """Links between different components within the buckets of `members` (bucket, band, n, node, root).
+
+    A bucket of n members is cut into blocks, and each pair of blocks is a group of its own, so
+    that no task holds a bucket. A first pass finds the members with a possible link. A second
+    one has their full sets and returns only links that join two components: fewer than members.
+    """
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    spread = (members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+              .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
+                      "own", "band", "node", "root"))
+
+    def find(group: pa.Table):
+        hit = np.zeros(group.num_rows, dtype=bool)
+        for at, others in _candidates(group, group.column("root").to_numpy(), bounds):
+            hit[at] = True
+            hit[others] = True
+        if hit.any():
+            yield from group.drop_columns("signature").filter(pa.array(hit)).to_batches()
+
+    def link(group: pa.Table):
+        roots, node = group.column("root").to_numpy().copy(), group.column("node").to_numpy()
+        items = group.column("items").chunk(0)
+        values, begins = items.flatten().to_numpy(), np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])
+        sizes, found = np.diff(begins), []
+        for at, others in _candidates(group, roots, bounds):
+            own = values[begins[at]:begins[at + 1]]
+            for other in others:
+                if roots[other] != roots[at]:
+                    common = len(np.intersect1d(own, values[begins[other]:begins[other + 1]], assume_unique=True))
+                    if 100 * common >= percent * (sizes[at] + sizes[other] - common):
+                        found.append((max(node[at], node[other]), min(node[at], node[other])))
+                        roots[roots == roots[other]] = roots[at]
+        if found:
+            yield pa.RecordBatch.from_pylist([{"a": int(a), "b": int(b)} for a, b in found])
+
+    possible = stored(_by_group(spread.join(nodes, "node").select("bucket", "i", "j", "own", "band", "node", "root", "signature"), find,
+                                "bucket long, i int, j int, own int, band int, node long, root long"), "members")
+    sets = _full_sets(possible.select(F.col("node").alias("id")), docs, shingle)
+    full = possible.join(nodes, "node").join(sets.withColumnRenamed("id", "node"), "node")
+    return stored(_by_group(full.select("bucket", "i", "j", "own", "band", "node", "root", "signature", "items"), link, "a long, b long"), "links")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle: int = 5,
@@ -234,9 +281,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     rooted = members.join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
-    open_members = rooted.join(mixed.select("bucket"), "bucket").join(nodes, "node").select("bucket", "n", "node", "root", "signature")
-    rest = _within_buckets(open_members, bounds).join(near, ["a", "b"], "left_anti")
-    more = _confirmed(stored(rest, "pairs"), docs, shingle, percent)
+    more = _across_components(rooted.join(mixed.select("bucket"), "bucket"), nodes, docs, shingle, percent, bounds)
     same_id = sets.join(first, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
     grouped = components(links.union(more).union(same_id))
     return (made.join(grouped, made.id == grouped.node, "left")
