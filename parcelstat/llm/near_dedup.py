@@ -287,3 +287,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     return (made.join(grouped, made.id == grouped.node, "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(True))))
+
+
+def distinct_documents(docs: DataFrame, id_col: str = "doc_id", **settings) -> DataFrame:
+    """`docs` with one document of each near-duplicate group: the one with the smallest id.
+
+    Settings as for `near_duplicates`. Of rows that share an id one stays, whichever comes
+    first; rows without an id all stay.
+    """
+    groups = stored(near_duplicates(docs, id_col=id_col, **settings).select(id_col, "kept"), "groups")
+    left = docs.join(groups.where("not kept").select(id_col).distinct(), id_col, "left_anti").select(docs.columns)
+    if groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").isEmpty():
+        return left
+    return left.where(F.col(id_col).isNotNull()).dropDuplicates([id_col]).unionByName(left.where(F.col(id_col).isNull()))
