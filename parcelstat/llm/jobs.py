@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstat.llm.html_text import page_texts
 from parcelstat.llm.language_id import fit_languages, predicted_languages
 from parcelstat.llm.mixing import mixed_sources
 from parcelstat.llm.near_dedup import near_duplicates
@@ -18,6 +19,10 @@ from parcelstat.llm.packing import packed, token_pieces
 from parcelstat.llm.quality_classifier import NeighbourModel, fit_neighbours, quality_scores
 from parcelstat.llm.quality_rules import quality_verdicts
 from parcelstat.llm.sampling import in_held_out_quarter
+from parcelstat.llm.search import top_documents
+from parcelstat.llm.storage import new_folder, stored
+from parcelstat.llm.url_filter import judged_addresses
+from parcelstat.llm.warc import capture_index, captures, read_records, write_captures
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +72,29 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of every tokenised document lies in sequences of 2048 tokens."""
     return packed(token_pieces(_table(spark, data_dir, "documents"), tokenizer_file(), window=2048, end_id=1, with_ids=False), window=2048)
+
+
+LISTED_ADDRESSES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
+
+
+def address_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the listed or the mined rules block each page's address."""
+    return judged_addresses(_table(spark, data_dir, "pages"), LISTED_ADDRESSES)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as WARC archives in the shared folder, read them back and list the captures."""
+    path = new_folder(spark, "warc")
+    write_captures(_table(spark, data_dir, "pages"), path, least_bytes=1000)
+    return capture_index(stored(captures(read_records(spark, path, with_payload=False)), "captures"))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return page_texts(_table(spark, data_dir, "pages"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 20."""
+    docs = _table(spark, data_dir, "documents")
+    return top_documents(docs, docs.where("doc_id % 20 = 0"), k=10)

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstat.llm import words
+from parcelstat.llm.bitmaps import members, membership_bitmap
 from parcelstat.llm.components import components
 from parcelstat.llm.storage import stored
 
@@ -135,23 +136,17 @@ def _full_sets(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
 
     A bitmap of fixed size says which texts to skip. It may let others through, never too few.
     """
-    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)) + 1  # Spark numbers a bitmap's values from 1
-    maps = (ids.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part"))
-            .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).collect())
-    wanted = np.zeros((FILTER_BITS >> 15, 1 << 12), dtype=np.uint8)
-    for part, bits in maps:
-        wanted[part - 1] = np.frombuffer(bytes(bits), np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(wanted.ravel())
+    slot = F.pmod(F.xxhash64("id"), F.lit(FILTER_BITS)).alias("slot")
+    shared = docs.sparkSession.sparkContext.broadcast(membership_bitmap(ids.select(slot), FILTER_BITS))
 
     def make(batches):
-        bits = np.unpackbits(shared.value, bitorder="little").astype(bool)
         for batch in batches:
-            batch = batch.filter(pa.array(bits[batch.column(2).to_numpy() - 1]))
+            batch = batch.filter(pa.array(members(shared.value, batch.column(2).to_numpy())))
             if batch.num_rows:
                 sets = [own.view(np.int64) for own in _sets(batch, shingle)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "items"])
 
-    return stored(docs.where("id is not null").select("id", "text", slot.alias("slot"))
+    return stored(docs.where("id is not null").select("id", "text", slot)
                   .mapInArrow(make, "id long, items array<long>"), "sets")
 
 
@@ -207,16 +202,16 @@ def _candidates(group: pa.Table, roots: np.ndarray, bounds: dict[int, int]):
             yield at, others
 
 
-def _across_components(members: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int,
+def _across_components(crowded: DataFrame, nodes: DataFrame, docs: DataFrame, shingle: int, percent: int,
                        bounds: dict[int, int]) -> DataFrame:
-    """Links between different components within the buckets of `members` (bucket, band, n, node, root).
+    """Links between different components within the buckets of `crowded` (bucket, band, n, node, root).
 
     A bucket of n members is cut into blocks, and each pair of blocks is a group of its own, so
     that no task holds a bucket. A first pass finds the members with a possible link. A second
     one has their full sets and returns only links that join two components: fewer than members.
     """
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    spread = (members.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
+    spread = (crowded.withColumn("own", F.pmod(F.xxhash64("node"), blocks).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
               .select("bucket", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
                       "own", "band", "node", "root"))
@@ -273,13 +268,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     buckets = _buckets(nodes)
     shared = buckets.groupBy("bucket").agg(F.min("node").alias("least"), F.count("*").alias("n")).where("n > 1")
-    members = stored(buckets.join(shared, "bucket"), "buckets")
-    near = stored(_pruned_pairs(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(),
+    crowded = stored(buckets.join(shared, "bucket"), "buckets")
+    near = stored(_pruned_pairs(crowded.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(),
                                 nodes, bounds), "pairs")
     links = _confirmed(near, docs, shingle, percent)
     grouped = components(links)
 
-    rooted = members.join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = crowded.join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
     mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high")
     more = _across_components(rooted.join(mixed.select("bucket"), "bucket"), nodes, docs, shingle, percent, bounds)
     same_id = sets.join(first, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
