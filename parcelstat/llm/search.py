@@ -5,7 +5,9 @@ documents and, for each range of documents, the term's highest score there. The
 the same for all terms, so the sum of a query's highest scores bounds every document of a
 range. Ranges below the k-th best score found so far are skipped, as in block-max WAND.
 Document frequencies and the mean length are those of all documents, so the shards' results
-merge exactly. A query goes only to shards that have one of its terms.
+merge exactly. The terms' highest scores in each shard bound a query's scores there from both
+sides: k shards that each have a document of at least some score make it the least score that
+can count, and the query goes only to shards that can reach it.
 """
 
 from __future__ import annotations
@@ -48,10 +50,11 @@ def term_statistics(docs: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
 
 
-def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int, most: int) -> DataFrame:
+def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int, most: int, common: float = 0.01) -> DataFrame:
     """(query, term, idf): the `most` terms of each query text (query, text) with the highest tf-idf.
 
-    Terms that only one document has are left out, since they find nothing else.
+    Terms that only one document has are left out, since they find nothing else. Terms in more
+    than a share `common` of all documents count only among the first three.
     """
 
     def make(batches):
@@ -65,9 +68,9 @@ def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int, most: in
 
     used = queries.select("query", "text").mapInArrow(make, "query long, term long, uses long").dropDuplicates(["query", "term"])
     idf = F.log(1 + (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    weighed = used.join(statistics.where("docs > 1").select("term", idf.alias("idf")), "term")
+    weighed = used.join(statistics.where("docs > 1").select("term", idf.alias("idf"), (F.col("docs") > common * n_docs).alias("common")), "term")
     order = Window.partitionBy("query").orderBy(F.desc(F.col("idf") * F.log1p("uses")), "term")
-    return weighed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= most).select("query", "term", "idf")
+    return weighed.withColumn("place", F.row_number().over(order)).where((F.col("place") <= most) & (~F.col("common") | (F.col("place") <= 3))).select("query", "term", "idf")
 
 
 def postings(docs: DataFrame, wanted: np.ndarray, shards: int, mean_words: float) -> DataFrame:
@@ -109,8 +112,8 @@ class ShardIndex:
         self.range, self.highest = ranges[starts], np.maximum.reduceat(self.weight, starts)
         self.range_begins = np.searchsorted(starts, self.begins)
 
-    def top(self, terms: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents and their scores; the smaller id wins a tie."""
+    def top(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """The k best documents of at least `least` and their scores; the smaller id wins a tie."""
         at = np.searchsorted(self.terms, terms)
         bounds = np.zeros(len(self.doc) // RANGE + 1)
         for t, w in zip(at, idf):
@@ -119,9 +122,9 @@ class ShardIndex:
         scores = np.zeros(len(self.doc))
         first = np.zeros(len(bounds), dtype=bool)
         first[np.argsort(-bounds)[:max(2, 2 * k // RANGE)]] = True
-        least = 0.0
+        least -= 1e-9  # sums in another order may differ in the last digits
         for ranges in (first, ~first):  # the most promising ranges, then those that can still compete
-            ranges = ranges & (bounds > 0) & (bounds >= least - 1e-9)
+            ranges = ranges & (bounds > 0) & (bounds >= least)
             if ranges.any():
                 for t, w in zip(at, idf):
                     own = slice(self.begins[t], self.begins[t + 1])
@@ -129,12 +132,28 @@ class ShardIndex:
                     hit = ranges[place // RANGE]
                     scores[place[hit]] += w * self.weight[own][hit]
                 if len(scores) > k:
-                    least = np.partition(scores, len(scores) - k)[len(scores) - k]
+                    least = max(least, np.partition(scores, len(scores) - k)[len(scores) - k] - 1e-9)
         found = np.flatnonzero((scores > 0) & (scores >= least))
         best = found[np.lexsort((self.doc[found], -scores[found]))][:k]
         return self.doc[best], scores[best]
 
 
+def routed(found: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """(at_shard, query, term, idf, least): the query terms for each shard that can have one of the k best.
+
+    A shard's best document for one term scores at least that term's highest score, and no
+    document scores more than the sum of all terms' highest. So the k-th best of the first
+    bounds over shards is a score that k documents reach.
+    """
+    held = found.groupBy("shard", "term").agg(F.max("weight").alias("highest")).toDF("at_shard", "term", "highest")
+    sent = stored(held.join(asked, "term").select("at_shard", "query", "term", "idf", (F.col("idf") * F.col("highest")).alias("score")), "routes")
+    pairs = sent.groupBy("query", "at_shard").agg(F.max("score").alias("low"), F.sum("score").alias("high"))
+    ranked = pairs.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("low"))))
+    least = ranked.where(F.col("place") == k).select("query", F.col("low").alias("least"))
+    able = pairs.join(least, "query", "left").withColumn("least", F.coalesce("least", F.lit(0.0))).where("high >= least - 1e-9")
+    return sent.join(able.select("query", "at_shard", "least"), ["query", "at_shard"]).select("at_shard", "query", "term", "idf", "least")
+
+
 def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The k documents that match each query text best: query_id, rank, `id_col` and score.
 
@@ -150,18 +169,17 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms:
     wanted = membership_bitmap(asked.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot")), FILTER_BITS)
     shards = max(1, -(-n_docs // SHARD_DOCS))
     found = stored(postings(docs, wanted, shards, max(uses / max(n_docs, 1), 1.0)), "postings")
-    held = found.select("shard", "term").distinct().toDF("at_shard", "term")
-    sent = held.join(asked, "term").toDF("term", "at_shard", "query", "idf")
+    sent = routed(found, asked, k)
 
     def search(key, index: pa.Table, asked: pa.Table) -> pa.Table:
         out = {"query": [], "doc": [], "score": []}
         if index.num_rows and asked.num_rows:
             shard = ShardIndex(*(index.column(c).to_numpy() for c in ("row", "doc", "term", "weight")))
             asked = asked.sort_by([("query", "ascending"), ("term", "ascending")])
-            query, term, idf = (asked.column(c).to_numpy() for c in ("query", "term", "idf"))
+            query, term, idf, least = (asked.column(c).to_numpy() for c in ("query", "term", "idf", "least"))
             edges = np.flatnonzero(np.concatenate([[True], query[1:] != query[:-1], [True]]))
             for start, end in zip(edges[:-1], edges[1:]):
-                doc, score = shard.top(term[start:end], idf[start:end], k)
+                doc, score = shard.top(term[start:end], idf[start:end], k, least[start])
                 out["query"].append(np.full(len(doc), query[start]))
                 out["doc"].append(doc)
                 out["score"].append(score)
