@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstat.llm.storage import stored
+
 END = "\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -37,8 +39,8 @@ def write_captures(pages: DataFrame, path: str, least_bytes: int = 1000, id_col:
     html = F.coalesce(F.col(html_col).cast("string"), F.lit(""))
     uri = F.regexp_replace(F.coalesce(F.col(url_col).cast("string"), F.lit("about:blank")), r"[\s\p{Cntrl}]", "%20")
     rows = pages.select(F.col(id_col).cast("long").alias("page_id"), uri.alias("uri"), html.alias("html")).withColumn("digest", F.sha1(F.encode("html", "UTF-8")))
-    holders = (rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
-               .agg(F.count("*").alias("n"), F.max(F.struct("page_id", "uri")).alias("holder")).where("n > 1 and holder.page_id is not null").drop("n"))
+    holders = stored(rows.where(F.octet_length("html") >= least_bytes).groupBy("digest")
+               .agg(F.count("*").alias("n"), F.max(F.struct("page_id", "uri")).alias("holder")).where("n > 1 and holder.page_id is not null").drop("n"), "payloads")
     rows = rows.join(holders, "digest", "left").withColumns({"id": F.expr("uuid()"), "again": F.coalesce(~F.col("page_id").eqNullSafe(F.col("holder.page_id")) & F.col("holder").isNotNull(), F.lit(False))})
 
     again, to_response = F.col("again"), F.concat(F.lit("WARC-Concurrent-To: <urn:uuid:"), F.col("id"), F.lit(f">{END}"))
