@@ -49,29 +49,44 @@ def _times(finish: Column, cutoff: float, most: int) -> Column:
     return sum(((finish + F.col("source_size") * k) / F.col("target") <= cutoff).cast("long") for k in range(most))
 
 
+def _sized(docs: DataFrame, head: Column, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """`head`, source, size in words and place in the shuffled order, for each document."""
+    text = F.col(text_col).cast("string")
+    return docs.select(head, F.col(source_col).cast("string").alias("source"), n_words(text).alias("size"), F.xxhash64(F.lit(seed), F.col(id_col), text).alias("place"))
+
+
+def _in_ranges(sized: DataFrame, plan: DataFrame) -> DataFrame:
+    """Join the sources' targets and add part, the range of the shuffled order."""
+    return (sized.join(plan.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name")
+            .withColumn("part", F.shiftrightunsigned("place", 52).cast("int")))
+
+
+def _queued(ranged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add finish: the words that a source has sent when it has sent the document."""
+    within = Window.partitionBy("number", "part").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranged.withColumn("within", F.sum("size").over(within)).join(earlier, ["number", "part"])
+            .withColumn("finish", F.col("earlier") + F.col("within")).drop("part", "earlier", "within", "place", "number"))
+
+
 def mixed_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.0, most: int = 3, seed: int = 0,
                   id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", carry: bool = False) -> DataFrame:
     """What the mix takes of every document, counted in words.
 
     Returns `id_col`, size, source_size, target and taken (a multiple of size, 0 to `most`
-    times). With `carry` it has a column `row` with the input's columns instead of `id_col`.
-    A null or blank text has size 0 and is never taken. Rows without a source are a source of
-    their own. The shuffled order depends on id, text and seed alone; reruns agree.
+    times). With `carry` it has a column `row` with the input's columns instead of `id_col`;
+    texts are then read a second time, not stored. A null or blank text has size 0 and is
+    never taken. Rows without a source are a source of their own. The shuffled order depends
+    on id, text and seed alone; reruns agree.
     """
-    text = F.col(text_col).cast("string")
-    head = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row") if carry else F.col(id_col)
-    sized = stored(docs.select(head, F.col(source_col).cast("string").alias("source"), n_words(text).alias("size"),
-                               F.xxhash64(F.lit(seed), F.col(id_col), text).alias("place")), "sizes")
+    columns = id_col, text_col, source_col, seed
+    sized = stored(_sized(docs, F.col(id_col), *columns), "sizes")
     plan = stored(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "targets")
     budget = share * (plan.agg(F.sum("source_size")).first()[0] or 0)
 
-    part = F.shiftrightunsigned("place", 52).cast("int")
-    queued = sized.join(plan.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("source", "name").withColumn("part", part)
-    sums = queued.groupBy("number", "part").agg(F.sum("size").alias("own"))
-    earlier = sums.withColumn("earlier", F.sum("own").over(Window.partitionBy("number").orderBy("part")) - F.col("own")).drop("own")
-    within = Window.partitionBy("number", "part").orderBy("place", "size").rowsBetween(Window.unboundedPreceding, 0)
-    queued = stored(queued.withColumn("within", F.sum("size").over(within)).join(earlier, ["number", "part"])
-                    .withColumn("finish", F.col("earlier") + F.col("within")).drop("part", "earlier", "within", "place", "number"), "queue")
+    ranged = _in_ranges(sized, plan)
+    sums = ranged.groupBy("number", "part").agg(F.sum("size").alias("own"))
+    earlier = stored(sums.withColumn("earlier", F.sum("own").over(Window.partitionBy("number").orderBy("part")) - F.col("own")).drop("own"), "earlier")
+    queued = stored(_queued(ranged, earlier), "queue")
 
     # Finish times up to 1 are what the targets cover; one more round of each source can fill what is left of the budget.
     turns = F.explode(F.sequence(F.lit(0), F.least(F.lit(most - 1), F.floor(F.col("target") / F.col("source_size"))).cast("int")))
@@ -85,6 +100,8 @@ def mixed_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), share:
         last = sent.where(F.col("range") == edge[0]).withColumn("total", F.sum("size").over(Window.orderBy("time")) + edge[1])
         cutoff = last.agg(F.max(F.when(F.col("total") <= budget, F.col("time")))).first()[0]
         cutoff = edge[0] / RANGES - 1e-12 if cutoff is None else cutoff
+    if carry:
+        queued = _queued(_in_ranges(_sized(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), *columns), plan), earlier)
     taken = F.when((F.col("size") > 0) & (F.col("target") > 0), F.col("size") * _times(F.col("finish"), cutoff, most)).otherwise(F.lit(0))
     return queued.select("row" if carry else id_col, "size", "source_size", "target", taken.cast("long").alias("taken"))
 

@@ -76,20 +76,23 @@ def group_thresholds(measured: DataFrame, spreads: float = 4.0, least_rows: int
     return stored(sketches.select("lang", "source", F.when(F.col("rows") >= least_rows, limits(sketches)).otherwise(overall).alias("limits")), "limits")
 
 
+def _row_key(*columns: str):
+    return F.xxhash64(*(F.col(c).cast("string") for c in columns)).alias("row_key")
+
+
 def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-                     source_col: str = "source", carry: bool = False) -> DataFrame:
+                     source_col: str = "source", with_key: bool = False) -> DataFrame:
     """Measures and verdict of every document.
 
     Returns `id_col`, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed
-    and kept; with `carry`, a column `row` with the input's columns instead of `id_col`.
-    A null or blank text has no words and fails the base rules. Rows without language or
-    source form groups of their own.
+    and kept; `with_key` adds row_key, a hash of text, language and source. A null or blank
+    text has no words and fails the base rules. Rows without language or source form groups
+    of their own.
     """
-    head = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row") if carry else F.col(id_col)
-    keys = [F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source")]
     share = lambda part, whole: F.when(F.col(whole) > 0, F.col(part) / F.col(whole)).otherwise(F.lit(0.0))
-    measured = text_measures(docs.select(head, *keys, F.col(text_col).cast("string").alias("text")), F.col("text")).drop("text")
-    measured = stored(measured.withColumns({
+    rows = docs.select(F.col(id_col), F.col(lang_col).cast("string").alias("lang"), F.col(source_col).cast("string").alias("source"),
+                       F.col(text_col).cast("string").alias("text"), _row_key(text_col, lang_col, source_col))
+    measured = stored(text_measures(rows, F.col("text")).drop("text").withColumns({
         "symbols": share("n_symbols", "word_chars"), "capitals": share("n_capitals", "word_chars"),
         "repeated_lines": share("n_dup_lines", "n_lines"), "repeated_words": share("n_repeat_words", "n_words")}), "measures")
     limits = group_thresholds(measured).select(F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), "limits")
@@ -98,10 +101,13 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         usual = usual & (F.col(m) <= F.col("limits")[m])
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (measured.join(limits, F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source")))
-            .select("row" if carry else id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    failed.alias("base_failed"), (~failed & usual).alias("kept")))
+            .select(id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                    failed.alias("base_failed"), (~failed & usual).alias("kept"), *["row_key"] * with_key))
 
 
-def passing_documents(docs: DataFrame, **columns) -> DataFrame:
+def passing_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """The rows of `docs` that `quality_verdicts` keeps, unchanged."""
-    return quality_verdicts(docs, carry=True, **columns).where("kept").select("row.*")
+    columns = id_col, text_col, lang_col, source_col
+    rejected = stored(quality_verdicts(docs, *columns, with_key=True).where("not kept").select(F.col(id_col).alias("rejected_id"), "row_key").distinct(), "rejected")
+    same = F.col(id_col).eqNullSafe(F.col("rejected_id")) & (_row_key(text_col, lang_col, source_col) == F.col("row_key"))
+    return docs.join(rejected, same, "left_anti")
