@@ -30,7 +30,7 @@ from parcelstat.llm.storage import stored
 
 BANDS, ROWS = 32, 4
 BATCH = 32  # signature values compared at a time
-BLOCK = 256  # bucket members compared in one matrix
+BLOCK = 1024  # bucket members compared in one group
 FILTER_BITS = 1 << 23
 _FACTORS = np.random.RandomState(7).randint(1, 2**62, BANDS * ROWS, dtype=np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
