@@ -22,7 +22,7 @@ from parcelstat.llm.bitmaps import members, membership_bitmap
 from parcelstat.llm.storage import stored
 
 K1, B = 1.2, 0.75
-SHARD_DOCS = 8192
+SHARD_DOCS = 32768
 RANGE = 64  # documents whose scores are bounded together
 FILTER_BITS = 1 << 27
 
