@@ -110,4 +110,4 @@ def passing_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     columns = id_col, text_col, lang_col, source_col
     rejected = stored(quality_verdicts(docs, *columns, with_key=True).where("not kept").select(F.col(id_col).alias("rejected_id"), "row_key").distinct(), "rejected")
     same = F.col(id_col).eqNullSafe(F.col("rejected_id")) & (_row_key(text_col, lang_col, source_col) == F.col("row_key"))
-    return docs.join(rejected, same, "left_anti")
+    return docs.join(rejected.hint("merge"), same, "left_anti")  # rejected rows grow with the documents: never broadcast
