@@ -71,8 +71,8 @@ def group_thresholds(measured: DataFrame, spreads: float = 4.0, least_rows: int
         return F.struct(*((at(m, 0.75) + spreads * F.greatest(at(m, 0.75) - at(m, 0.25), F.lit(least))).alias(m) for m, least in LEAST_SPREAD.items()))
 
     merged = sketches.agg(*(F.kll_merge_agg_double(m).alias(m) for m in LEAST_SPREAD))
-    overall = merged.select(limits(merged).alias("limits")).first()
-    overall = F.struct(*(F.lit(overall.limits[m] if overall and overall.limits else None).cast("double").alias(m) for m in LEAST_SPREAD))
+    overall = None if sketches.isEmpty() else merged.select(limits(merged).alias("limits")).first()
+    overall = F.struct(*(F.lit(overall.limits[m] if overall else None).cast("double").alias(m) for m in LEAST_SPREAD))
     return stored(sketches.select("lang", "source", F.when(F.col("rows") >= least_rows, limits(sketches)).otherwise(overall).alias("limits")), "limits")
 
 
