@@ -26,7 +26,8 @@ from parcelstat.sources.raw import RAW_SCHEMAS
 
 DEFAULT_THRESHOLD = 0.10
 VERSION_PREFIX = "version="
-# Order files of the source folder: the initial table and any later arrivals.
+# Order tables of the source folder, each a file or a folder of part files: the initial
+# table and any later arrivals.
 ORDER_FILES = "shop_orders*.parquet"
 
 
@@ -96,7 +97,7 @@ def source_tag(data_dir: str) -> str:
 
 def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
                         out_dir: str | None = None, state_dir: str | None = None,
-                        max_files_per_trigger: int = 1,
+                        max_files_per_trigger: int = 1000,
                         file_glob: str = ORDER_FILES) -> DataFrame:
     """Process every order file available now, upserting months, and return the result.
 
@@ -114,9 +115,8 @@ def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = D
     progress = (f"{shared.rstrip('/')}/parcelstat/late_rate_alert/{state_tag}" if shared
                 else f"{table_dir}/_progress")
     stream = (spark.readStream.schema(RAW_SCHEMAS["shop_orders"])
-              .option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(data_dir))
+              .parquet(f"{data_dir.rstrip('/')}/{file_glob}"))
     query = (monthly_late_counts(stream).writeStream.outputMode("update")
              .foreachBatch(upsert_batch(table_dir))
              .option("checkpointLocation", progress)

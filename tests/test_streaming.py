@@ -32,3 +32,13 @@ def test_stream_resumes_without_double_counting(spark, sf001):
     # Restart with nothing new: no order is counted twice.
     again = _sorted(run_late_rate_alert(spark, source, out_dir=out, state_dir=state))
     assert again == expected
+
+
+def test_stream_reads_a_table_of_part_files(spark, sf001):
+    source, out, state = (tempfile.mkdtemp(prefix=f"stream-{name}-") for name in ("src", "out", "state"))
+    orders = RawTables(spark, sf001)["shop_orders"]
+    orders.repartition(5).write.parquet(os.path.join(source, "shop_orders.parquet"))
+    expected = _sorted(late_rate_alert_batch(orders))
+    assert len(expected) > 0
+    for _ in range(2):  # the second run finds nothing new
+        assert _sorted(run_late_rate_alert(spark, source, out_dir=out, state_dir=state)) == expected
