@@ -196,7 +196,7 @@ def numeric_profile(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
     """blank, zeros, negatives, min, median, p99, max per numeric column.
 
     Counts and extremes take one pass; the exact quantiles of all columns
-    share one size-checked quantile step.
+    share one quantile step.
     """
     aggs, measures = [], {}
     for i, c in enumerate(columns):

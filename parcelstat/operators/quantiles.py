@@ -1,232 +1,102 @@
 """Exact quantiles that never gather a group into one task.
 
-Spark's `percentile` aggregate keeps every distinct value of a group in one
-buffer, and the final merge of a group runs in one task. That is fine for
-day counts (few distinct values) but not for fractional durations of a group
-holding a large share of the rows. `exact_quantiles` finds the same values
-by histogram refinement:
-
-1. per group: n, min and max; the wanted 0-based ranks floor(p*(n-1)) and
-   ceil(p*(n-1)) of each probability;
-2. each round splits the current value range of every open rank into B equal
-   buckets and counts the rows per bucket (a partial aggregate, so a hot group
-   is pre-counted on every executor; at most B rows per rank leave each
-   task); a running sum over the at most B buckets of a rank tells which bucket
-   holds the rank, and its min/max become the next range;
-3. a rank is settled when its bucket holds one distinct value, or when the
-   bucket holds few rows: those rows are ranked directly (a bounded window);
-4. the quantile interpolates linearly between the two ranks, with the same
-   formula as Spark's `percentile`, so results are identical.
-
-The small table of open ranks is materialised each round (checkpoint into the
-cluster's checkpoint folder when one is set) so rounds do not recompute each
-other.
+Rows are first counted per group and value, so a group with most of the rows is spread
+over all tasks. These counts are added up per bucket, a narrow range of values. A running
+total over a group's buckets finds those that hold a wanted rank, and only the values in
+them are ranked one by one. Both steps read the same shuffle of counts.
+
+Quantiles interpolate linearly between the two ranks around p * (n - 1). Nulls and NaN are
+no values: they are left out, and a group without values has null quantiles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelstat.operators.frames import union_all
-from parcelstat.operators.joins import lookup_join
-
-STRATEGY_CONF = "parcelstat.quantiles.strategy"
-AGGREGATE, DISTRIBUTED, AUTO = "aggregate", "distributed", "auto"
-# With 'auto', groups up to this many rows use the one-pass percentile
-# aggregate (its buffer then holds at most this many values); any larger
-# group sends the call to the distributed refinement.
-MAX_GROUP_ROWS_CONF = "parcelstat.quantiles.percentileMaxGroupRows"
-PERCENTILE_MAX_GROUP_ROWS = 1_000_000
-BUCKETS = 4096
-SETTLE_ROWS = 50_000
-MAX_ROUNDS = 16
-# Open-rank tables up to this many rows are broadcast to the value scan.
-RANK_TABLE_MAX_ROWS = 500_000
-
+# Buckets for each factor of e in size: a bucket's values differ by less than 0.01%.
+BUCKETS_PER_E = 16384
+# Above the bucket number of the smallest double, so that numbers of positive values are positive.
+BUCKET_OFFSET = 1 << 24
 
-def quantile_strategy(spark: SparkSession) -> str:
-    """'aggregate' (Spark's percentile, one pass), 'distributed' (histogram
-    refinement) or 'auto' (the default: chosen per call by group size)."""
-    return spark.conf.get(STRATEGY_CONF, AUTO)
 
+def _bucket(value: Column) -> Column:
+    """Number of the bucket that holds a double; never falls as the value rises."""
+    size = F.floor(F.least(F.ln(F.abs(value)), F.lit(710.0)) * BUCKETS_PER_E) + BUCKET_OFFSET
+    return F.when(value > 0, size).when(value < 0, -size).otherwise(F.lit(0)).cast("long")
 
-def _group_row_bound(spark: SparkSession) -> int:
-    return int(spark.conf.get(MAX_GROUP_ROWS_CONF, str(PERCENTILE_MAX_GROUP_ROWS)))
 
+def _ranks(p: float) -> tuple[Column, Column, Column]:
+    """Position of quantile `p` among n values (column _n), and the whole ranks around it."""
+    position = F.lit(float(p)) * (F.col("_n") - 1)
+    return position, F.floor(position), F.ceil(position)
 
-def choose_strategy(df: DataFrame, keys: list[str], strategy: str | None = None) -> str:
-    """Resolve 'auto' for quantiles of `df` grouped by `keys`.
 
-    One aggregate finds the largest group; the per-group counts combine
-    map-side, so a hot group costs one partial row per task.
-    """
-    strategy = strategy or quantile_strategy(df.sparkSession)
-    if strategy != AUTO:
-        return strategy
-    sizes = df.groupBy(*keys).count() if keys else df.agg(F.count(F.lit(1)).alias("count"))
-    largest = sizes.agg(F.max("count")).first()[0] or 0
-    return AGGREGATE if largest <= _group_row_bound(df.sparkSession) else DISTRIBUTED
+def _holds(rank: Column) -> Column:
+    """Whether the rank (from 0) lies among the `_rows` rows up to `_upto`."""
+    return (rank < F.col("_upto")) & (rank >= F.col("_upto") - F.col("_rows"))
 
 
-def _materialise(df: DataFrame) -> DataFrame:
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.cache()
+def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on `keys`, where null matches null; the right side's keys are dropped."""
+    renamed = right.withColumnsRenamed({k: f"_r_{k}" for k in keys})
+    on = F.lit(True)
+    for k in keys:
+        on = on & left[k].eqNullSafe(renamed[f"_r_{k}"])
+    return left.join(renamed, on, how).drop(*(f"_r_{k}" for k in keys))
 
 
-def exact_quantiles(df: DataFrame, keys: list[str], value, probs: dict[str, float],
-                    buckets: int = BUCKETS, settle_rows: int = SETTLE_ROWS) -> DataFrame:
-    """One row per group (`keys`) with one column per entry of `probs` (name -> p).
+def exact_quantiles(df: DataFrame, keys: list[str],
+                    measures: dict[str, tuple[Column | str, dict[str, float]]]) -> DataFrame:
+    """One row per group (`keys`) that has values, with a column for each wanted quantile.
 
-    Values are cast to double; nulls and NaN are ignored. Groups without
-    values are absent. Results equal `percentile(value, p)` per group.
+    `measures` maps a label to (expression, {output column: probability}).
     """
-    keys = list(keys)
-    value_col = F.col(value) if isinstance(value, str) else value
-    base = df.select(*[F.col(k) for k in keys], value_col.cast("double").alias("_v"))
-    base = base.filter(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    if not keys:
-        base = base.withColumn("_all", F.lit(0))
-        keys = ["_all"]
-    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"),
-                                    F.max("_v").alias("_hi"))
-    wanted = stats.select(*keys, "_lo", "_hi", F.explode(F.array(*[
-        F.struct(F.lit(name).alias("_name"), (F.lit(float(p)) * (F.col("_n") - 1)).alias("_pos"))
-        for name, p in probs.items()])).alias("_w")).select(*keys, "_lo", "_hi", "_w.*")
-    wanted = wanted.withColumns({"_rank_lo": F.floor("_pos").cast("bigint"),
-                                 "_rank_hi": F.ceil("_pos").cast("bigint")})
-    wanted = _materialise(wanted)
-    ranks = (wanted.select(*keys, F.col("_rank_lo").alias("_rank"), "_lo", "_hi")
-             .unionByName(wanted.select(*keys, F.col("_rank_hi").alias("_rank"), "_lo", "_hi"))
-             .distinct()
-             .select(*keys, "_rank", F.col("_lo").alias("_lower"), F.col("_hi").alias("_upper"),
-                     F.lit(0).cast("bigint").alias("_below"),
-                     F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).alias("_value")))
-    settled = [ranks.filter(F.col("_value").isNotNull()).select(*keys, "_rank", "_value")]
-    open_ranks = _materialise(ranks.filter(F.col("_value").isNull()))
-    rounds = 0
-    while open_ranks.limit(1).count() and rounds < MAX_ROUNDS:
-        rounds += 1
-        cand = lookup_join(base, open_ranks, keys, "inner", max_rows=RANK_TABLE_MAX_ROWS) \
-            .filter((F.col("_v") >= F.col("_lower")) & (F.col("_v") <= F.col("_upper")))
-        width = F.col("_upper") - F.col("_lower")
-        bucket = F.least(F.floor((F.col("_v") - F.col("_lower")) / width * buckets).cast("bigint"),
-                         F.lit(buckets - 1))
-        hist = cand.groupBy(*keys, "_rank", "_below", bucket.alias("_b")).agg(
-            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
-        # At most `buckets` rows per open rank: the running sum is a bounded window.
-        running = F.sum("_c").over(Window.partitionBy(*keys, "_rank").orderBy("_b")
-                                   .rowsBetween(Window.unboundedPreceding, -1))
-        hist = hist.withColumn("_before", F.col("_below") + F.coalesce(running, F.lit(0)))
-        chosen = _materialise(hist.filter((F.col("_before") <= F.col("_rank"))
-                                          & (F.col("_rank") < F.col("_before") + F.col("_c"))))
-        single = chosen.filter(F.col("_bmin") == F.col("_bmax"))
-        settled.append(single.select(*keys, "_rank", F.col("_bmin").alias("_value")))
-        small = chosen.filter((F.col("_bmin") < F.col("_bmax")) & (F.col("_c") <= settle_rows))
-        picked = _pick_in_bucket(base, small, keys)
-        settled.append(picked)
-        open_ranks = _materialise(
-            chosen.filter((F.col("_bmin") < F.col("_bmax")) & (F.col("_c") > settle_rows))
-            .select(*keys, "_rank", F.col("_bmin").alias("_lower"), F.col("_bmax").alias("_upper"),
-                    F.col("_before").alias("_below")))
-    if open_ranks.limit(1).count():
-        settled.append(_pick_in_bucket(base, open_ranks.withColumnRenamed("_below", "_before")
-                                       .withColumnRenamed("_lower", "_bmin")
-                                       .withColumnRenamed("_upper", "_bmax"), keys))
-    values = union_all(settled)
-    lo = values.select(*keys, F.col("_rank").alias("_rank_lo"), F.col("_value").alias("_v_lo"))
-    hi = values.select(*keys, F.col("_rank").alias("_rank_hi"), F.col("_value").alias("_v_hi"))
-    joined = wanted.join(lo, keys + ["_rank_lo"]).join(hi, keys + ["_rank_hi"])
-    same = (F.col("_rank_hi") == F.col("_rank_lo")) | (F.col("_v_hi") == F.col("_v_lo"))
-    q = F.when(same, F.col("_v_lo")).otherwise(
-        (F.col("_rank_hi") - F.col("_pos")) * F.col("_v_lo")
-        + (F.col("_pos") - F.col("_rank_lo")) * F.col("_v_hi"))
-    out = joined.groupBy(*keys).agg(*[F.max(F.when(F.col("_name") == name, q)).alias(name)
-                                      for name in probs])
-    return out.drop("_all") if keys == ["_all"] else out
-
-
-def _pick_in_bucket(base: DataFrame, chosen: DataFrame, keys: list[str]) -> DataFrame:
-    """Rank the few rows of each chosen bucket directly and keep the wanted one."""
-    targets = chosen.select(*keys, "_rank", "_before", "_bmin", "_bmax")
-    rows = lookup_join(base, targets, keys, "inner", max_rows=RANK_TABLE_MAX_ROWS) \
-        .filter((F.col("_v") >= F.col("_bmin")) & (F.col("_v") <= F.col("_bmax")))
-    order = F.row_number().over(Window.partitionBy(*keys, "_rank").orderBy("_v")) - 1
-    return (rows.withColumn("_i", order).filter(F.col("_i") == F.col("_rank") - F.col("_before"))
-            .select(*keys, "_rank", F.col("_v").alias("_value")))
-
-
-def _expr(v: Column | str) -> Column:
-    return (F.col(v) if isinstance(v, str) else v).cast("double")
-
-
-def _grouped(df: DataFrame, keys: list[str], aggs: list[Column]) -> DataFrame:
-    return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
-
-
-def _attach(main: DataFrame, extra: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join per-group columns to the per-group aggregates (null keys match null keys)."""
-    if not keys:
-        return main.withColumn("_one", F.lit(0)).join(extra.withColumn("_one", F.lit(0)), "_one",
-                                                      "left").drop("_one")
-    right = extra.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                         *[c for c in extra.columns if c not in keys])
-    on = [main[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
-    return main.join(right, on, "left").drop(*[f"_r_{k}" for k in keys])
-
-
-def _quantile_frame(df: DataFrame, keys: list[str],
-                    measures: dict[str, tuple[Column | str, dict[str, float]]], method: str) -> DataFrame:
-    """keys plus one column per requested quantile, by the given method."""
-    if method == AGGREGATE:
-        return _grouped(df, keys, [F.percentile(_expr(v), F.lit(p)).alias(name)
-                                   for v, outs in measures.values() for name, p in outs.items()])
-    probs = sorted({p for _, outs in measures.values() for p in outs.values()})
-    prob_col = {p: f"_q{i}" for i, p in enumerate(probs)}
-    stacked = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(label).alias("_measure"), _expr(v).alias("_mv"))
-        for label, (v, _) in measures.items()])).alias("_s")).select(*keys, "_s._measure", "_s._mv")
-    found = exact_quantiles(stacked, keys + ["_measure"], "_mv", {c: p for p, c in prob_col.items()})
-    picks = [F.max(F.when(F.col("_measure") == label, F.col(prob_col[p]))).alias(name)
-             for label, (_, outs) in measures.items() for name, p in outs.items()]
-    return _grouped(found, keys, picks)
+    values = df.select(*keys, F.explode(F.array(*(
+        F.struct(F.lit(number).alias("_measure"), (F.col(v) if isinstance(v, str) else v).cast("double").alias("_value"))
+        for number, (v, _) in enumerate(measures.values())))).alias("_m")).select(*keys, "_m.*")
+    group = [*keys, "_measure"]
+    counts = (values.where(F.col("_value").isNotNull() & ~F.isnan("_value"))
+              .groupBy(*group, "_value").agg(F.count(F.lit(1)).alias("_rows")))
+
+    whole = Window.partitionBy(*group)
+    running = lambda *by: Window.partitionBy(*group, *by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, 0)
+    wanted = F.lit(False)
+    for p in sorted({p for _, outputs in measures.values() for p in outputs.values()}):
+        _, low, high = _ranks(p)
+        wanted = wanted | _holds(low) | _holds(high)
+    buckets = (counts.groupBy(*group, _bucket(F.col("_value")).alias("_bucket")).agg(F.sum("_rows").alias("_rows"))
+               .withColumns({"_upto": F.sum("_rows").over(running("_bucket")), "_n": F.sum("_rows").over(whole)})
+               .where(wanted).select(*group, "_bucket", "_n", (F.col("_upto") - F.col("_rows")).alias("_before")))
+    inside = _joined(counts.withColumn("_bucket", _bucket(F.col("_value"))), buckets, [*group, "_bucket"], "inner")
+    ranked = inside.withColumn("_upto", F.col("_before") + F.sum("_rows").over(running("_bucket", "_value")))
+
+    found = []
+    for number, (_, outputs) in enumerate(measures.values()):
+        for name, p in outputs.items():
+            position, low, high = _ranks(p)
+            at = lambda rank: F.max(F.when((F.col("_measure") == number) & _holds(rank), F.col("_value")))
+            place = F.max(F.when(F.col("_measure") == number, position))
+            below, above = at(low), at(high)
+            found.append(F.when(below == above, below)
+                         .otherwise((F.ceil(place) - place) * below + (place - F.floor(place)) * above).alias(name))
+    return ranked.groupBy(*keys).agg(*found)
 
 
 def aggregate_with_quantiles(df: DataFrame, keys: list[str], aggs: list[Column],
-                             measures: dict[str, tuple[Column | str, dict[str, float]]],
-                             strategy: str | None = None) -> DataFrame:
-    """groupBy(keys).agg(aggs) plus exact quantiles of the given measures.
-
-    `measures` maps a measure label to (expression, {output column: probability}).
-    'aggregate': `percentile` aggregates in the same pass. 'distributed': all
-    measures share one `exact_quantiles` refinement (unpivoted into
-    (measure, value) rows, the measure joining the group key), joined to the
-    other aggregates. 'auto': the other aggregates are computed first, with
-    each group's row count, and kept (they are one row per group); the
-    largest count then picks `percentile` (every group within the bound) or
-    the refinement, so the decision costs no pass of its own.
-    """
+                             measures: dict[str, tuple[Column | str, dict[str, float]]]) -> DataFrame:
+    """groupBy(keys).agg(aggs) plus the exact quantiles of `measures` (see `exact_quantiles`)."""
     keys = list(keys)
+    main = df.groupBy(*keys).agg(*aggs)
     if not measures:
-        return _grouped(df, keys, aggs)
-    strategy = strategy or quantile_strategy(df.sparkSession)
-    if strategy == AGGREGATE:
-        return _grouped(df, keys, [*aggs, *[F.percentile(_expr(v), F.lit(p)).alias(name)
-                                            for v, outs in measures.values() for name, p in outs.items()]])
-    if strategy == AUTO:
-        # One row per group, reused by the decision and the result: kept in
-        # executor memory (a lost block is recomputed from its lineage).
-        main = _grouped(df, keys, [*aggs, F.count(F.lit(1)).alias("_group_rows")]).cache()
-        largest = main.agg(F.max("_group_rows")).first()[0] or 0
-        method = AGGREGATE if largest <= _group_row_bound(df.sparkSession) else DISTRIBUTED
-        return _attach(main, _quantile_frame(df, keys, measures, method), keys).drop("_group_rows")
-    return _attach(_grouped(df, keys, aggs), _quantile_frame(df, keys, measures, DISTRIBUTED), keys)
+        return main
+    if keys:
+        return _joined(main, exact_quantiles(df, keys, measures), keys, "left")
+    one = lambda row: row.withColumn("_one", F.lit(1))  # both sides are a single row
+    return one(main).join(one(exact_quantiles(df, [], measures)), "_one").drop("_one")
 
 
 def aggregate_with_medians(df: DataFrame, keys: list[str], aggs: list[Column],
-                           medians: dict[str, Column | str], strategy: str | None = None) -> DataFrame:
-    """groupBy(keys).agg(aggs) plus exact medians of the given expressions
-    (see `aggregate_with_quantiles`)."""
-    return aggregate_with_quantiles(df, keys, aggs, {name: (v, {name: 0.5}) for name, v in medians.items()},
-                                    strategy)
+                           medians: dict[str, Column | str]) -> DataFrame:
+    """groupBy(keys).agg(aggs) plus exact medians of the given expressions."""
+    return aggregate_with_quantiles(df, keys, aggs, {name: (v, {name: 0.5}) for name, v in medians.items()})

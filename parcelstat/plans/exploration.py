@@ -219,11 +219,22 @@ WITH latest AS (
 ), h AS (
   SELECT o.order_delivered_carrier_date > s.deadline AS seller_late
   FROM {orders} o JOIN s ON s.order_id = o.order_id WHERE o.order_delivered_carrier_date IS NOT NULL
+), v AS (
+  SELECT days, floor(days) AS whole, count(*) AS n FROM d WHERE days IS NOT NULL GROUP BY days
+), w AS (
+  SELECT whole, sum(n) AS own, sum(sum(n)) OVER (ORDER BY whole) AS upto, sum(sum(n)) OVER () AS total
+  FROM v GROUP BY whole
+), m AS (
+  SELECT v.days, v.n, w.total,
+         w.upto - w.own + sum(v.n) OVER (PARTITION BY v.whole ORDER BY v.days) AS upto
+  FROM v JOIN w ON w.whole = v.whole
+  WHERE w.upto > (w.total - 1) DIV 2 AND w.upto - w.own <= w.total DIV 2
 )
 SELECT 'delivered_orders' AS metric, CAST(count(*) AS DOUBLE) AS value FROM d
 UNION ALL SELECT 'late_orders', CAST(count_if(late) AS DOUBLE) FROM d
 UNION ALL SELECT 'late_rate_pct', 100.0 * count_if(late) / count(*) FROM d
-UNION ALL SELECT 'median_delivery_days', percentile(days, 0.5) FROM d
+UNION ALL SELECT 'median_delivery_days', avg(days) FROM m
+          WHERE upto > (total - 1) DIV 2 AND upto - n <= total DIV 2
 UNION ALL SELECT 'avg_delivery_days', avg(days) FROM d
 UNION ALL SELECT 'reviewed_orders', CAST(count(score) AS DOUBLE) FROM d
 UNION ALL SELECT 'avg_score', avg(score) FROM d
@@ -382,9 +393,8 @@ def delivery_quantiles_by_state(orders: DataFrame, customers: DataFrame) -> Data
     """Exact 10th, 50th and 90th percentile of delivery days per customer state.
 
     The exact counterpart of `approx_delivery_quantiles_by_state`: the three
-    quantiles share one size-checked quantile step, so a state holding a large
-    share of the orders is refined across executors rather than held in one
-    aggregation buffer.
+    quantiles share one pass, and a state holding a large share of the orders
+    is spread over the executors rather than held in one aggregation buffer.
     """
     d = with_state(delivered_orders(orders), customers)
     return aggregate_with_quantiles(d, ["customer_state"], [F.count(F.lit(1)).alias("orders")], {

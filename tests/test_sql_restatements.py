@@ -27,17 +27,3 @@ def test_job_matches_sql(spark, sf001, odd, name):
     job = job_for(name)
     for data_dir in (sf001, odd):
         assert_same(job(spark, data_dir), data_dir, load_sql(name))
-
-
-@pytest.mark.parametrize("name", ["workbook_pivots", "kpi_measures", "kpi_measures_by_state",
-                                  "freight_share_weighted_vs_mean", "duration_summary",
-                                  "date_gap_stats", "profile_numeric_columns",
-                                  "seller_state_lane_late_rate",
-                                  "delivery_days_percentiles_by_state_exact"])
-def test_distributed_medians_match_sql(spark, sf001, name):
-    from parcelstat.operators.quantiles import STRATEGY_CONF
-    spark.conf.set(STRATEGY_CONF, "distributed")
-    try:
-        assert_same(job_for(name)(spark, sf001), sf001, load_sql(name))
-    finally:
-        spark.conf.unset(STRATEGY_CONF)
