@@ -47,11 +47,6 @@ def count_true(c) -> Column:
     return F.count_if(col(c))
 
 
-def share(c) -> Column:
-    """Fraction of rows (with a non-null flag) where the flag is true."""
-    return F.avg(col(c).cast("double"))
-
-
 def pct(num: Column, den: Column) -> Column:
     """100 * num / den, null when den is 0 or null."""
     return F.try_divide(num.cast("double") * F.lit(100.0), den.cast("double"))
@@ -62,11 +57,6 @@ def ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
 
 
-def median(c) -> Column:
-    """Exact median with linear interpolation between the two middle values."""
-    return F.percentile(col(c).cast("double"), F.lit(0.5))
-
-
 def quantile(c, q: float) -> Column:
     """Exact quantile with linear interpolation."""
     return F.percentile(col(c).cast("double"), F.lit(q))
@@ -82,16 +72,6 @@ def month_label(c) -> Column:
     return F.date_format(col(c), "yyyy-MM")
 
 
-def in_months(c, months) -> Column:
-    """True when the 'yyyy-MM' month of `c` is one of `months`."""
-    return month_label(c).isin(list(months))
-
-
-def zero_to_null(c, dtype: str) -> Column:
-    """Replace 0 by null, keeping the column type."""
-    return F.when(col(c) == 0, F.lit(None).cast(dtype)).otherwise(col(c))
-
-
 def short_id(c, n: int = 8) -> Column:
     """First n characters of an id followed by '...'."""
     return F.concat(F.substring(col(c), 1, n), F.lit("..."))

@@ -1,48 +1,42 @@
-"""Text simplification for comparing spellings of names.
+"""Text expressions for comparing spellings of names.
 
-simplify(v) = trim edge white space, lower-case, Unicode compatibility
-decomposition (NFKD) and drop combining marks. Spark has no NFKD function, so
-this one step runs as an Arrow-batched pandas UDF; callers apply it to
-distinct values only, so its cost grows with the vocabulary, not the rows.
+Spark has no compatibility decomposition (NFKD), so that one step runs as an Arrow-batched
+pandas UDF. Callers apply it to distinct values, so its cost grows with the vocabulary.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StringType
 
+from parcelstat.functions.columns import col
 
-def simplify_text(value: str | None) -> str | None:
-    """Plain-Python simplification of one value (used by the UDF and by tests)."""
-    if value is None:
-        return None
-    decomposed = unicodedata.normalize("NFKD", value.strip().lower())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+# Digits outside the decimal digits: superscripts, subscripts and enclosed or Ethiopic digits.
+OTHER_DIGITS = (r"\x{B2}\x{B3}\x{B9}\x{1369}-\x{1371}\x{19DA}\x{2070}\x{2074}-\x{2079}\x{2080}-\x{2089}"
+                r"\x{2460}-\x{2468}\x{2474}-\x{247C}\x{2488}-\x{2490}\x{24EA}\x{24F5}-\x{24FD}\x{24FF}"
+                r"\x{2776}-\x{277E}\x{2780}-\x{2788}\x{278A}-\x{2792}")
 
 
-def trim_lower(value: str | None) -> str | None:
-    return None if value is None else value.strip().lower()
+@F.pandas_udf(StringType())
+def _decomposed(values: pd.Series) -> pd.Series:
+    return values.str.normalize("NFKD")
 
 
-@F.pandas_udf(T.StringType())
-def simplify(values: pd.Series) -> pd.Series:
-    """Vectorised simplify over a batch of values."""
-    return values.map(simplify_text, na_action="ignore")
+def trimmed_lower(c) -> Column:
+    """Lower case without white space at the ends."""
+    return F.lower(F.regexp_replace(col(c), r"(?U)^\s+|\s+$", ""))
 
 
-@F.pandas_udf(T.StringType())
-def trimmed_lower(values: pd.Series) -> pd.Series:
-    """Edge white space removed (Unicode-aware) and lower-cased."""
-    return values.map(trim_lower, na_action="ignore")
+def simplify(c) -> Column:
+    """Trimmed lower case in compatibility decomposition, without combining marks."""
+    return F.regexp_replace(_decomposed(trimmed_lower(c)), r"\p{M}+", "")
 
 
 def has_unicode_digit(c: Column) -> Column:
-    """True when the text contains a Unicode decimal digit."""
-    return c.rlike(r"\p{Nd}")
+    """True when the text contains a digit of any script or form, such as a superscript."""
+    return c.rlike(rf"[\p{{Nd}}{OTHER_DIGITS}]")
 
 
 def has_extra_spaces(c: Column) -> Column:

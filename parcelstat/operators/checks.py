@@ -54,13 +54,11 @@ def zero_checks(df: DataFrame, checks: list[tuple[str, Column]]) -> DataFrame:
     return out.withColumn("result", result_col(F.col("actual") == 0))
 
 
-def count_zero_frames(frames: list[tuple[str, DataFrame]]) -> DataFrame:
-    """Checks whose actual value is the row count of a frame of violations."""
-    parts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("actual"))
-             .select(F.lit(name).alias("check_name"), F.lit(0).cast("bigint").alias("expected"),
-                     "actual")
-             for name, df in frames]
-    return union_all(parts).withColumn("result", result_col(F.col("actual") == 0))
+def unmatched_rows(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
+    """One row: `actual`, the child rows whose non-null key no parent has. Rows are counted per key first."""
+    per_key = child.filter(F.col(key).isNotNull()).groupBy(key).count()
+    return (per_key.join(parent.select(key), key, "left_anti")
+            .agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("actual")))
 
 
 # Modelled table -> raw source whose rows it keeps.
@@ -135,18 +133,12 @@ def check_null_iff(fact_orders: DataFrame) -> DataFrame:
 
 def check_in_dimension(model) -> DataFrame:
     """Fact references resolve in their dimensions (unmatched non-null rows)."""
-    fo, fi = model["fact_orders"], model["fact_order_items"]
-    return count_zero_frames([
-        ("customers in dim_customer",
-         fo.filter(F.col("customer_id").isNotNull())
-         .join(model["dim_customer"].select("customer_id"), "customer_id", "left_anti")),
-        ("sellers in dim_seller",
-         fi.filter(F.col("seller_id").isNotNull())
-         .join(model["dim_seller"].select("seller_id"), "seller_id", "left_anti")),
-        ("products in dim_product",
-         fi.filter(F.col("product_id").isNotNull())
-         .join(model["dim_product"].select("product_id"), "product_id", "left_anti")),
-    ])
+    found = [unmatched_rows(model[fact], model[dim], key).select(
+        F.lit(name).alias("check_name"), F.lit(0).cast("bigint").alias("expected"), "actual")
+        for name, fact, dim, key in (("customers in dim_customer", "fact_orders", "dim_customer", "customer_id"),
+                                     ("sellers in dim_seller", "fact_order_items", "dim_seller", "seller_id"),
+                                     ("products in dim_product", "fact_order_items", "dim_product", "product_id"))]
+    return union_all(found).withColumn("result", result_col(F.col("actual") == 0))
 
 
 def check_one_latest_review(fact_reviews: DataFrame) -> DataFrame:
@@ -259,10 +251,3 @@ def scenario_examples(fact_orders: DataFrame) -> DataFrame:
                                 F.struct(*SCENARIO_COLUMNS).alias("row"))
     out = tagged.groupBy("scenario").agg(F.min_by("row", F.col("row.order_id")).alias("row"))
     return out.select("scenario", "row.*").orderBy("scenario")
-
-
-def as_suite_rows(df: DataFrame, group: str, name_col: str = "check_name") -> DataFrame:
-    """Bring a check family to the suite layout (values as text)."""
-    return df.select(F.lit(group).alias("check_group"), F.col(name_col).alias("check_name"),
-                     F.col("expected").cast("string").alias("expected"),
-                     F.col("actual").cast("string").alias("actual"), "result")

@@ -36,16 +36,3 @@ def collapse_rows(parts: list[DataFrame], columns: list[str]) -> DataFrame:
                                          for c in columns]))
     return _balanced(widened, lambda a, b: a.union(b)).selectExpr(
         *[f"max(`{c}`) AS `{c}`" for c in columns])
-
-
-def unpivot_row(one_row: DataFrame, fields: list[tuple[str, dict[str, str]]]) -> DataFrame:
-    """Turn a one-row aggregate into one row per entry.
-
-    `fields` holds (label, {output column: aggregate column}) for each output
-    row; all entries must map the same output columns.
-    """
-    structs = []
-    for label, mapping in fields:
-        structs.append(F.struct(F.lit(label).alias("_label"),
-                                *[F.col(src).alias(dst) for dst, src in mapping.items()]))
-    return one_row.select(F.explode(F.array(*structs)).alias("_r")).select("_r.*")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelstat.functions.columns import (calendar_days, days_between, flag, month_label)
-from parcelstat.operators.joins import lookup_join
+from parcelstat.operators.clean import UNKNOWN, apply_fixes, clean_payments, clean_products
 
 # Calendar day on which a block of old orders was bulk-marked delivered.
 BULK_DELIVERY_DAY = _dt.date(2017, 9, 19)
@@ -22,9 +22,6 @@ BULK_DELIVERY_DAY = _dt.date(2017, 9, 19)
 SUSPICIOUS_MIN_DAYS = 60
 # Purchase months with the delivery slowdown.
 SPIKE_MONTHS = ("2018-02", "2018-03")
-UNKNOWN = "unknown"
-# The category lookup is broadcast only while it stays below this many rows.
-CATEGORY_LOOKUP_MAX_ROWS = 10_000
 
 # Review score -> sentiment group.
 REVIEW_GROUPS = [((1, 2), "Negative"), ((3,), "Neutral"), ((4, 5), "Positive")]
@@ -87,39 +84,30 @@ def delivered_orders(orders: DataFrame) -> DataFrame:
     return order_timeline(orders.filter(delivered_filter()))
 
 
-def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
-    """product_id with its English category (lookup, else raw name, else 'unknown')
-    and its weight in grams (0 treated as unknown)."""
-    lookup = categories.select("product_category_name", "product_category_name_english")
-    joined = lookup_join(products.select("product_id", "product_category_name", "product_weight_g"),
-                         lookup, "product_category_name", max_rows=CATEGORY_LOOKUP_MAX_ROWS)
-    return joined.select(
-        "product_id",
-        F.coalesce("product_category_name_english", "product_category_name",
-                   F.lit(UNKNOWN)).alias("line_category"),
-        F.when(F.col("product_weight_g") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("product_weight_g")).alias("line_weight_g"),
-    )
+def product_attributes(products: DataFrame, categories: DataFrame | None = None) -> DataFrame:
+    """product_id with its English category (lookup, else source name, else 'unknown')
+    and its weight in grams (0 treated as unknown). Without `categories` names stay as they are."""
+    fixed = apply_fixes(products.select("product_id", "product_category_name", "product_weight_g"), "products")
+    name = F.col("product_category_name")
+    if categories is not None:
+        fixed = fixed.join(categories.select("product_category_name", "product_category_name_english"),
+                           "product_category_name", "left")
+        name = F.coalesce("product_category_name_english", name)
+    return fixed.select("product_id", name.alias("line_category"), F.col("product_weight_g").alias("line_weight_g"))
 
 
 def line_summary(lines: DataFrame, products: DataFrame | None = None,
-                 categories: DataFrame | None = None, count_sellers: bool = True) -> DataFrame:
+                 categories: DataFrame | None = None) -> DataFrame:
     """One row per order with lines: counts, sums, latest deadline, single seller,
     and (when products are given) single category and all-known weight.
 
-    A single distinct aggregate (sellers) keeps the plan free of Expand; the
-    category is tested with min = max instead of a second distinct count.
-    With `count_sellers=False` the seller test also uses min = max: one
-    aggregate and one shuffle of the lines instead of two, for callers that
-    only need to know whether an order has exactly one seller (seller_count
-    is then 1 for those orders and 2 standing for "several").
+    One aggregate and one shuffle of the lines: an order's few sellers are gathered
+    as a set, and a single category shows as min = max.
     """
     l = lines
-    seller_count = (F.countDistinct("seller_id") if count_sellers else
-                    F.when(F.min("seller_id") == F.max("seller_id"), F.lit(1)).otherwise(F.lit(2)))
     aggs = [
         F.count(F.lit(1)).alias("order_item_count"),
-        seller_count.cast("bigint").alias("seller_count"),
+        F.size(F.collect_set("seller_id")).cast("bigint").alias("seller_count"),
         F.sum("price").cast("decimal(18,2)").alias("order_value"),
         F.sum("freight_value").cast("decimal(18,2)").alias("freight_cost"),
         F.max("shipping_limit_date").alias("shipping_deadline"),
@@ -127,7 +115,7 @@ def line_summary(lines: DataFrame, products: DataFrame | None = None,
     ]
     if products is not None:
         attrs = product_attributes(products, categories)
-        l = lookup_join(l, attrs, "product_id")
+        l = l.join(attrs, "product_id", "left")
         category = F.coalesce("line_category", F.lit(UNKNOWN))
         aggs += [
             F.min(category).alias("_min_cat"),
@@ -154,8 +142,7 @@ def review_rank_key():
 def latest_review(reviews: DataFrame) -> DataFrame:
     """Score of each order's latest review (order_id, review_score).
 
-    `max_by` keeps one value per order in the aggregation buffer, so it
-    combines map-side and needs no sort.
+    `max_by` keeps one value per order in the aggregation buffer and combines map-side.
     """
     return reviews.groupBy("order_id").agg(
         F.max_by("review_score", review_rank_key()).alias("review_score"))
@@ -176,7 +163,7 @@ def single_seller_orders(orders: DataFrame, lines: DataFrame, delivered_only: bo
     if delivered_only:
         source = source.filter(delivered_filter())
     timeline = order_timeline(source)
-    summary = line_summary(lines, count_sellers=False).filter(F.col("seller_count") == 1)
+    summary = line_summary(lines).filter(F.col("seller_count") == 1)
     joined = timeline.join(summary.select("order_id", "seller_id", "shipping_deadline"),
                            "order_id", "inner")
     return joined.withColumn("seller_late",
@@ -229,13 +216,8 @@ def build_fact_reviews(reviews: DataFrame) -> DataFrame:
 
 def build_fact_payments(payments: DataFrame) -> DataFrame:
     """Payments with 'not_defined' type -> 'unknown' and 0 installments -> null."""
-    return payments.select(
-        "order_id", "payment_sequential",
-        F.when(F.col("payment_type") == "not_defined", F.lit(UNKNOWN))
-        .otherwise(F.col("payment_type")).alias("payment_type"),
-        F.when(F.col("payment_installments") == 0, F.lit(None).cast("bigint"))
-        .otherwise(F.col("payment_installments")).alias("payment_installments"),
-        "payment_value")
+    return clean_payments(payments).select(
+        "order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value")
 
 
 DIM_PRODUCT_COLUMNS = [
@@ -249,15 +231,8 @@ def build_dim_product(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Products with 'unknown' for a missing category, English name, 0 weight -> null,
     and the misspelt length columns renamed."""
     lookup = categories.select("product_category_name", "product_category_name_english")
-    joined = lookup_join(products, lookup, "product_category_name", max_rows=CATEGORY_LOOKUP_MAX_ROWS)
-    out = joined.withColumns({
-        "product_category_name_english": F.coalesce("product_category_name_english",
-                                                    "product_category_name", F.lit(UNKNOWN)),
-        "product_category_name": F.coalesce("product_category_name", F.lit(UNKNOWN)),
-        "product_weight_g": F.when(F.col("product_weight_g") == 0, F.lit(None).cast("double"))
-        .otherwise(F.col("product_weight_g")),
-    }).withColumnsRenamed({"product_name_lenght": "product_name_length",
-                           "product_description_lenght": "product_description_length"})
+    out = clean_products(products).join(lookup, "product_category_name", "left").withColumn(
+        "product_category_name_english", F.coalesce("product_category_name_english", "product_category_name"))
     return out.select(*DIM_PRODUCT_COLUMNS)
 
 

@@ -93,15 +93,13 @@ def same_except_one(df: DataFrame, key: str, except_col: str) -> DataFrame:
 def foreign_key_test(child: DataFrame, child_name: str, child_col: str,
                      parent: DataFrame, parent_name: str, parent_col: str) -> DataFrame:
     """Blank, unmatched rows and unmatched distinct values of one reference."""
-    keys = parent.select(F.col(parent_col).alias(child_col)).distinct()
-    counts = child.agg(F.count(F.lit(1)).alias("child_rows"),
-                       F.count_if(F.col(child_col).isNull()).alias("blank_rows"))
-    unmatched = (child.select(child_col).filter(F.col(child_col).isNotNull())
-                 .join(keys, child_col, "left_anti")
-                 .agg(F.count(F.lit(1)).alias("unmatched_rows"),
-                      F.countDistinct(child_col).alias("unmatched_values")))
-    one = collapse_rows([counts, unmatched], ["child_rows", "blank_rows", "unmatched_rows",
-                                              "unmatched_values"])
+    keys = parent.select(F.col(parent_col).alias(child_col), F.lit(True).alias("_hit")).distinct()
+    per_value = child.groupBy(child_col).count().join(keys, child_col, "left")
+    blank = F.col(child_col).isNull()
+    unmatched = ~blank & F.col("_hit").isNull()
+    rows = lambda which: F.coalesce(F.sum(F.when(which, F.col("count"))), F.lit(0))
+    one = per_value.agg(rows(F.lit(True)).alias("child_rows"), rows(blank).alias("blank_rows"),
+                        rows(unmatched).alias("unmatched_rows"), F.count_if(unmatched).alias("unmatched_values"))
     return one.select(F.lit(f"{child_name}.{child_col}").alias("child"),
                       F.lit(f"{parent_name}.{parent_col}").alias("parent"),
                       "child_rows", "blank_rows", "unmatched_rows", "unmatched_values",
@@ -152,9 +150,8 @@ def unmatched_values(child: DataFrame, child_col: str, parent: DataFrame, parent
                      value_name: str, count_name: str) -> DataFrame:
     """Distinct non-null child values without a parent, with their row counts."""
     keys = parent.select(F.col(parent_col).alias(child_col)).distinct()
-    return (child.filter(F.col(child_col).isNotNull()).join(keys, child_col, "left_anti")
-            .groupBy(child_col).agg(F.count(F.lit(1)).alias(count_name))
-            .withColumnRenamed(child_col, value_name))
+    counts = child.filter(F.col(child_col).isNotNull()).groupBy(child_col).agg(F.count(F.lit(1)).alias(count_name))
+    return counts.join(keys, child_col, "left_anti").withColumnRenamed(child_col, value_name)
 
 
 def date_sequence(df: DataFrame, rules: list[tuple[str, str, str, str]]) -> DataFrame:

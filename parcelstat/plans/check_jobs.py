@@ -9,7 +9,8 @@ from parcelstat.operators import checks as K
 from parcelstat.operators import model as M
 from parcelstat.plans import model_jobs
 from parcelstat.plans import validation as V
-from parcelstat.sources import RawTables
+from parcelstat.session import table_root
+from parcelstat.sources import RawTables, source_tag
 
 
 def _fact_orders(raw: RawTables) -> DataFrame:
@@ -74,14 +75,23 @@ def scenario_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.scenario_examples(_fact_orders(RawTables(spark, data_dir)))
 
 
-def check_known_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answers of the business questions pinned against the order fact."""
-    raw = RawTables(spark, data_dir)
-    return V.check_known_results(_fact_orders(raw), raw)
+def check_known_results(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                        accept: bool = False) -> DataFrame:
+    """Answers of the business questions against those saved from this folder's first or last accepted run.
+
+    The first run saves its answers and reports them as NEW, as does a run with `accept`.
+    """
+    fact = _fact_orders(RawTables(spark, data_dir))
+    return V.check_known_results(fact, V.accepted_answers(fact, answers_path(spark, data_dir, out_dir), accept))
+
+
+def answers_path(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Where the accepted answers of a data folder are saved."""
+    return f"{(out_dir or table_root(spark)).rstrip('/')}/known_results/{source_tag(data_dir)}"
 
 
 def validate_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the star schema, then run the forty-check suite over raw and written tables."""
-    raw = RawTables(spark, data_dir)
     written, _ = model_jobs.write_star_schema(spark, data_dir, out_dir)
-    return V.validation_suite(raw, written)
+    accepted = V.accepted_answers(written["fact_orders"], answers_path(spark, data_dir, out_dir))
+    return V.validation_suite(RawTables(spark, data_dir), written, accepted)

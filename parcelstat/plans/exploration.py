@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from parcelstat.functions.bands import LATENESS_BANDS, WEIGHT_BANDS, band_label
 from parcelstat.functions.columns import approx_quantile, count_true, days_between, pct, ratio
 from parcelstat.operators.frames import collapse_rows
-from parcelstat.operators.joins import lookup_join
 from parcelstat.operators.model import (BULK_DELIVERY_DAY, SUSPICIOUS_MIN_DAYS, delivered_orders,
                                         latest_review, line_summary, single_seller_orders)
 from parcelstat.operators.quantiles import aggregate_with_medians, aggregate_with_quantiles
@@ -189,7 +188,7 @@ def drillthrough_orders(orders: DataFrame, lines: DataFrame, reviews: DataFrame,
     """Late delivered orders whose lines all have one seller (default: the busiest)."""
     chosen = (busiest_seller(lines) if seller_id is None
               else lines.sparkSession.createDataFrame([(seller_id,)], "seller_id string"))
-    summary = line_summary(lines, count_sellers=False).filter(F.col("seller_count") == 1) \
+    summary = line_summary(lines).filter(F.col("seller_count") == 1) \
         .join(chosen, "seller_id", "left_semi").select("order_id", "shipping_deadline")
     d = delivered_orders(orders).filter(F.col("is_late")).join(summary, "order_id", "inner")
     d = d.join(latest_review(reviews), "order_id", "left")
@@ -360,10 +359,6 @@ def late_rate_by_weekday(orders: DataFrame) -> DataFrame:
     return out.withColumn("late_rate_pct", pct(F.col("late_orders"), F.col("orders")))
 
 
-# Seller lookups up to this many rows are broadcast to the order join.
-SELLER_LOOKUP_MAX_ROWS = 500_000
-
-
 def late_rate_by_lane(orders: DataFrame, lines: DataFrame, sellers: DataFrame,
                       customers: DataFrame) -> DataFrame:
     """Delivered single-seller orders per (seller state, customer state) lane:
@@ -374,11 +369,11 @@ def late_rate_by_lane(orders: DataFrame, lines: DataFrame, sellers: DataFrame,
     the line summary is one aggregate per order before any join, and the
     seller lookup is broadcast only behind a bounded row count.
     """
-    one_seller = line_summary(lines, count_sellers=False).filter(F.col("seller_count") == 1) \
+    one_seller = line_summary(lines).filter(F.col("seller_count") == 1) \
         .select("order_id", "seller_id")
     states = sellers.select("seller_id", "seller_state").filter(F.col("seller_state").isNotNull())
     base = with_state(delivered_orders(orders), customers).join(one_seller, "order_id", "inner")
-    base = lookup_join(base, states, "seller_id", "inner", max_rows=SELLER_LOOKUP_MAX_ROWS)
+    base = base.join(states, "seller_id")
     out = aggregate_with_medians(base, ["seller_state", "customer_state"], [
         F.count(F.lit(1)).alias("orders"), count_true("is_late").alias("late_orders")],
         {"median_delivery_days": "total_delivery_time"})

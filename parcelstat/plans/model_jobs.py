@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelstat.operators import clean as C
 from parcelstat.operators import model as M
 from parcelstat.session import table_root
-from parcelstat.sources import RAW_SCHEMAS, RAW_TABLES, RawTables, write_table
+from parcelstat.sources import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables, write_table
 from parcelstat.sources.sinks import write_many, write_observed
 
 
@@ -21,20 +21,35 @@ def _root(spark: SparkSession, out_dir: str | None) -> str:
     return (out_dir or table_root(spark)).rstrip("/")
 
 
+def check_lookup_keys(tables, *names: str) -> None:
+    """Stop before anything is written if a table repeats the key that others join it by.
+
+    A repeated key would multiply rows and money without a sign. Null keys join nothing.
+    """
+    for name in names:
+        key = RAW_KEYS[name][0]
+        again = tables[name].groupBy(key).count().where(F.col(key).isNotNull() & (F.col("count") > 1)).first()
+        if again:
+            raise ValueError(f"{name}: {key} {again[0]} is on {again[1]} rows; nothing was written")
+
+
 def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       fmt: str = "parquet") -> DataFrame:
     """Read each raw source with its declared schema and keep a typed copy.
 
-    Nothing is dropped or fixed. CSV sources are parsed in FAILFAST mode, so a
+    The copy is a data folder for all other jobs. Nothing is dropped or fixed. CSV sources are parsed in FAILFAST mode, so a
     date that does not parse stops the job.
     """
     root = _root(spark, out_dir) + "/raw"
     raw = RawTables(spark, data_dir, fmt)
-    done = write_many([(name, raw[name], None, None) for name in RAW_TABLES], root)
-    rows = [(name, done[name][1], len(RAW_SCHEMAS[name].fields)) for name in RAW_TABLES]
+    done = write_many([(f"{name}.parquet", raw[name], None, None) for name in RAW_TABLES], root)
+    rows = [(name, done[f"{name}.parquet"][1], len(RAW_SCHEMAS[name].fields)) for name in RAW_TABLES]
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
+CLEANED = ("order_payments", "products", "category_names")
+
+
 def cleaned_tables(raw: RawTables) -> dict[str, DataFrame]:
     """The cleaned versions of the sources that have fixes."""
     return {
@@ -63,14 +78,19 @@ def clean_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return write_table(report, root, "fix_report")
 
 
+def read_cleaned(spark: SparkSession, out_dir: str | None = None) -> dict[str, DataFrame]:
+    """The tables that `clean_raw_tables` has written."""
+    return {name: spark.read.parquet(f"{_root(spark, out_dir)}/clean/{name}") for name in CLEANED}
+
+
 def build_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the order fact: one row per order.
 
-    Children are summarised per order before the joins; the written row
-    count must equal the orders count. Left joins cannot drop orders, so an
-    unchanged final count means no join multiplied any order.
+    Children are summarised per order before the left joins, and lookup keys are checked
+    before the earlier table is replaced, so no join changes the number of orders or lines.
     """
     raw = RawTables(spark, data_dir)
+    check_lookup_keys(raw, "products", "category_names")
     fact = M.build_fact_orders(raw["shop_orders"], raw["order_lines"], raw["products"],
                                raw["category_names"], raw["order_reviews"])
     written, _ = write_observed(fact, _root(spark, out_dir), "fact_orders",
@@ -81,6 +101,7 @@ def build_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None =
 def build_fact_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the item fact: every line with its seller_late flag."""
     raw = RawTables(spark, data_dir)
+    check_lookup_keys(raw, "shop_orders")
     fact = M.build_fact_order_items(raw["order_lines"], raw["shop_orders"])
     written, _ = write_observed(fact, _root(spark, out_dir), "fact_order_items",
                                 raw["order_lines"].count(), "fact_order_items after join")
@@ -106,6 +127,7 @@ def build_fact_payments(spark: SparkSession, data_dir: str, out_dir: str | None
 def build_dim_product(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the product dimension."""
     raw = RawTables(spark, data_dir)
+    check_lookup_keys(raw, "category_names")
     dim = M.build_dim_product(raw["products"], raw["category_names"])
     written, _ = write_observed(dim, _root(spark, out_dir), "dim_product",
                                 raw["products"].count(), "dim_product after lookup join")
@@ -120,7 +142,7 @@ def build_dim_date(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return written
 
 
-def model_tables(raw: RawTables) -> dict[str, DataFrame]:
+def model_tables(raw: RawTables | dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The eight star-schema tables as lazy DataFrames over the raw sources."""
     return {
         "fact_orders": M.build_fact_orders(raw["shop_orders"], raw["order_lines"], raw["products"],
@@ -143,11 +165,15 @@ MODEL_SOURCES = {
 }
 
 
-def write_star_schema(spark: SparkSession, data_dir: str,
-                      out_dir: str | None = None) -> tuple[dict[str, DataFrame], list[tuple[str, int]]]:
-    """Write the eight tables and return them (read back) with their row counts."""
+def write_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      cleaned: dict[str, DataFrame] | None = None) -> tuple[dict[str, DataFrame], list[tuple[str, int]]]:
+    """Write the eight tables and return them (read back) with their row counts.
+
+    Tables in `cleaned` take the place of the raw ones of the same name.
+    """
     root = _root(spark, out_dir) + "/star"
-    raw = RawTables(spark, data_dir)
+    raw = RawTables(spark, data_dir).as_dict() | (cleaned or {})
+    check_lookup_keys(raw, "shop_orders", "products", "category_names")
     tables = model_tables(raw)
     done = write_many([(name, df, raw[MODEL_SOURCES[name]] if name in MODEL_SOURCES else None,
                         f"{name} row count") for name, df in tables.items()], root)
@@ -159,7 +185,7 @@ def write_star_schema(spark: SparkSession, data_dir: str,
 def build_star_schema(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean the raw tables, then write all facts and dimensions; one row per table."""
     clean_raw_tables(spark, data_dir, out_dir)
-    _, sizes = write_star_schema(spark, data_dir, out_dir)
+    _, sizes = write_star_schema(spark, data_dir, out_dir, read_cleaned(spark, out_dir))
     return spark.createDataFrame(sizes, "table_name string, row_count bigint")
 
 
@@ -184,6 +210,7 @@ def clean_order_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     raw = RawTables(spark, data_dir)
     fact = M.build_fact_orders(raw["shop_orders"], raw["order_lines"], raw["products"],
                                raw["category_names"], raw["order_reviews"])
+    check_lookup_keys(raw, "products", "category_names", "shop_customers")
     extract = order_extract(fact, raw["shop_customers"])
     written, _ = write_observed(extract, _root(spark, out_dir), "clean_order_extract",
                                 raw["shop_orders"].count(), "order extract row count")

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelstat.functions.columns import days_between, hours_between
-from parcelstat.functions.text import simplify_text
+from parcelstat.functions.text import simplify
 from parcelstat.operators import profile as P
 from parcelstat.operators.frames import collapse_rows, union_all
 from parcelstat.operators.model import BULK_DELIVERY_DAY, delivered_filter
 from parcelstat.operators.quantiles import aggregate_with_medians
 from parcelstat.session import table_root
-from parcelstat.sources import RAW_GRAIN, RAW_KEYS, RAW_TABLES, RawTables, write_many, write_table
+from parcelstat.sources import RAW_GRAIN, RAW_KEYS, RAW_TABLES, RawTables, read_if_written, write_many, write_table
 
 # References between raw tables: (child table, child column, parent table, parent column).
 REFERENCES = [
@@ -224,8 +224,9 @@ def most_frequent_city(raw: RawTables) -> str | None:
     """Simplified form of the most frequent customer_city (ties: smallest raw value)."""
     top = (raw["shop_customers"].filter(F.col("customer_city").isNotNull())
            .groupBy("customer_city").count()
-           .orderBy(F.col("count").desc(), F.col("customer_city").asc()).limit(1).collect())
-    return simplify_text(top[0]["customer_city"]) if top else None
+           .orderBy(F.col("count").desc(), F.col("customer_city").asc()).limit(1)
+           .select(simplify("customer_city")).first())
+    return top[0] if top else None
 
 
 def city_name_variants(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
@@ -443,18 +444,30 @@ def column_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.column_dictionary(raw.as_dict())
 
 
+def column_descriptions(spark: SparkSession, root: str, added: DataFrame | None = None) -> DataFrame | None:
+    """The written column descriptions below `root`, after adding those of columns without one."""
+    path, key = f"{root}/column_descriptions", ["table_name", "column_name"]
+    kept = read_if_written(spark, path)
+    if added is not None:
+        new = added.select(*key, "description").dropDuplicates(key)
+        (new if kept is None else new.join(kept, key, "left_anti")).write.mode("append").parquet(path)
+        kept = spark.read.parquet(path)
+    return kept
+
+
 def profile_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        descriptions: DataFrame | None = None) -> DataFrame:
     """Write the column, table and relationship dictionaries; return the column dictionary.
 
-    Hand-written descriptions (table_name, column_name, description), when
-    given, are joined in and kept as they are.
+    Hand-written descriptions (table_name, column_name, description) are kept in a table
+    of their own. Later runs join them to the column dictionary. New ones are added; one
+    that is there already stays as it is.
     """
     root = (out_dir or table_root(spark)).rstrip("/") + "/profile"
     columns = column_dictionary(spark, data_dir)
-    if descriptions is not None:
-        columns = columns.join(descriptions.select("table_name", "column_name", "description"),
-                               ["table_name", "column_name"], "left")
+    kept = column_descriptions(spark, root, descriptions)
+    if kept is not None:
+        columns = columns.join(kept, ["table_name", "column_name"], "left")
     done = write_many([("column_dictionary", columns, None, None),
                        ("table_dictionary", table_dictionary(spark, data_dir), None, None),
                        ("relationships", profile_relationships(spark, data_dir), None, None)], root)

@@ -83,8 +83,7 @@ def q7_furniture_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def q7_by_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate and median delivery days by order weight band."""
     raw = RawTables(spark, data_dir)
-    return q.late_rate_by_weight(raw["shop_orders"], raw["order_lines"], raw["products"],
-                                 raw["category_names"])
+    return q.late_rate_by_weight(raw["shop_orders"], raw["order_lines"], raw["products"])
 
 
 def q8_by_quintile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,12 +233,9 @@ def furniture_categories(orders, lines, products, categories, text: str = "furni
         F.col("category").contains(text))
 
 
-def late_rate_by_weight(orders, lines, products, categories=None) -> DataFrame:
+def late_rate_by_weight(orders, lines, products) -> DataFrame:
     """Late rate and median delivery days per order weight band."""
-    if categories is None:
-        categories = products.sparkSession.createDataFrame(
-            [], "product_category_name string, product_category_name_english string")
-    base = delivered_with_lines(orders, lines, products, categories)
+    base = delivered_with_lines(orders, lines, products)
     banded = with_band(base.filter(F.col("order_weight_kg").isNotNull()), "order_weight_kg",
                        WEIGHT_BANDS, "weight_band")
     out = aggregate_with_medians(banded.filter(F.col("weight_band").isNotNull()),

@@ -1,4 +1,4 @@
-"""Run every stage in order: profile, clean, model, validate, answer the questions.
+"""Run every stage in order: ingest, profile, clean, model, validate, answer the questions.
 
 Each stage is a distributed Spark job; this module only sequences them, writes
 each answer table and stops at the first failed stage. The returned report
@@ -12,7 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelstat.plans import exploration_jobs, model_jobs, profiling, question_jobs
+from parcelstat.plans import check_jobs, exploration_jobs, model_jobs, profiling, question_jobs
 from parcelstat.plans import validation as V
 from parcelstat.session import table_root
 from parcelstat.sources import RawTables, write_table
@@ -40,9 +40,15 @@ class StageFailed(RuntimeError):
 
 
 def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                 raise_on_failure: bool = False) -> DataFrame:
-    """Profile, clean, model, validate and answer; stop at the first failed stage."""
+                 raise_on_failure: bool = False, fmt: str = "parquet") -> DataFrame:
+    """Ingest, profile, clean, model, validate and answer; stop at the first failed stage.
+
+    Sources in `data_dir` are Parquet or, with `fmt`, CSV. All later stages read the typed
+    copy, and each table is built once.
+    """
     root = (out_dir or table_root(spark)).rstrip("/")
+    typed = root + "/raw"
+    model: dict[str, DataFrame] = {}
     report: list[tuple] = []
 
     def record(stage: str, job: str, action) -> bool:
@@ -51,16 +57,21 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
             rows = action()
             status = "OK"
         except Exception as exc:
-            rows, status = None, f"FAILED: {type(exc).__name__}: {str(exc)[:300]}"
+            rows, status = None, f"FAILED: {type(exc).__name__}: {exc}"
         report.append((len(report) + 1, stage, job, status, rows, round(time.perf_counter() - start, 3)))
         return status == "OK"
 
     def count_of(df: DataFrame) -> int:
         return df.count()
 
+    def build() -> int:
+        written, sizes = model_jobs.write_star_schema(spark, typed, root, model_jobs.read_cleaned(spark, root))
+        model.update(written)
+        return len(sizes)
+
     def validate() -> int:
-        written, _ = model_jobs.write_star_schema(spark, data_dir, root)
-        checks = write_table(V.validation_suite(RawTables(spark, data_dir), written), root, "checks")
+        accepted = V.accepted_answers(model["fact_orders"], check_jobs.answers_path(spark, data_dir, root))
+        checks = write_table(V.validation_suite(RawTables(spark, typed), model, accepted), root, "checks")
         blocking = checks.filter(F.col("check_group").isin(list(BLOCKING_GROUPS))
                                  & (F.col("result") != "PASS")).count()
         if blocking:
@@ -68,9 +79,10 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         return checks.count()
 
     stages = [
-        ("profile", "profile_raw_tables", lambda: count_of(profiling.profile_raw_tables(spark, data_dir, root))),
-        ("clean", "clean_raw_tables", lambda: count_of(model_jobs.clean_raw_tables(spark, data_dir, root))),
-        ("model", "build_star_schema", lambda: count_of(model_jobs.build_star_schema(spark, data_dir, root))),
+        ("ingest", "ingest_raw_tables", lambda: count_of(model_jobs.ingest_raw_tables(spark, data_dir, root, fmt))),
+        ("profile", "profile_raw_tables", lambda: count_of(profiling.profile_raw_tables(spark, typed, root))),
+        ("clean", "clean_raw_tables", lambda: count_of(model_jobs.clean_raw_tables(spark, typed, root))),
+        ("model", "build_star_schema", build),
         ("validate", "validate_star_schema", validate),
     ]
     ok = True
@@ -82,7 +94,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         for job in QUESTION_JOBS:
             name = job.__name__
             if not record("questions", name, lambda job=job, name=name: count_of(
-                    write_table(job(spark, data_dir), root + "/answers", name))):
+                    write_table(job(spark, typed), root + "/answers", name))):
                 break
     if raise_on_failure and any(r[3] != "OK" for r in report):
         raise StageFailed(next(r for r in report if r[3] != "OK")[3])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import SparkSession
 
 # Settings every job expects: timestamps without zone are compared as written,
@@ -34,14 +36,6 @@ def build_session(app_name: str = "parcelstat", master: str | None = None,
     return builder.getOrCreate()
 
 
-def apply_defaults(spark: SparkSession) -> SparkSession:
-    """Set the runtime SQL settings on an existing session."""
-    for key, value in SESSION_DEFAULTS.items():
-        if key.startswith("spark.sql."):
-            spark.conf.set(key, value)
-    return spark
-
-
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, if any."""
     found = spark.sparkContext.getCheckpointDir()
@@ -50,6 +44,11 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None)
 
 
+def is_shared(path: str) -> bool:
+    """Whether a path names a file system other than the machine's own."""
+    return urlparse(path).scheme not in ("", "file")
+
+
 def table_root(spark: SparkSession) -> str:
     """Folder where jobs write their tables.
 
@@ -63,4 +62,7 @@ def table_root(spark: SparkSession) -> str:
     shared = checkpoint_dir(spark)
     if shared:
         return shared.rstrip("/") + "/parcelstat-tables"
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/parcelstat"
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not is_shared(warehouse) and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {TABLE_ROOT_CONF} or spark.checkpoint.dir to a folder that all executors share")
+    return warehouse.rstrip("/") + "/parcelstat"

@@ -1,8 +1,8 @@
 """Sources and sinks: declared raw schemas, readers and table writers."""
 
 from parcelstat.sources.raw import (RAW_GRAIN, RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables,
-                                    read_raw, read_raw_tables)
-from parcelstat.sources.sinks import write_csv, write_many, write_observed, write_table
+                                    read_raw, source_tag)
+from parcelstat.sources.sinks import read_if_written, write_csv, write_many, write_observed, write_table
 
-__all__ = ["RAW_GRAIN", "RAW_KEYS", "RAW_SCHEMAS", "RAW_TABLES", "RawTables", "read_raw",
-           "read_raw_tables", "write_csv", "write_many", "write_observed", "write_table"]
+__all__ = ["RAW_GRAIN", "RAW_KEYS", "RAW_SCHEMAS", "RAW_TABLES", "RawTables", "read_if_written",
+           "read_raw", "source_tag", "write_csv", "write_many", "write_observed", "write_table"]

@@ -7,6 +7,8 @@ are bigint and measures double. Nothing is inferred.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -90,6 +92,11 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
+def source_tag(data_dir: str) -> str:
+    """Stable short tag of a source folder, for the tables that belong to it."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw source with its declared schema.
 
@@ -113,12 +120,6 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     raise ValueError(f"unsupported source format: {fmt}")
 
 
-def read_raw_tables(spark: SparkSession, data_dir: str, names=None,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Read several raw sources into a name -> DataFrame mapping."""
-    return {name: read_raw(spark, data_dir, name, fmt) for name in (names or RAW_TABLES)}
-
-
 class RawTables:
     """Lazy accessor for the raw sources of one data folder."""
 

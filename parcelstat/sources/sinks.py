@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,6 +25,16 @@ def write_table(df: DataFrame, root: str, name: str, partition_by=None,
     return df.sparkSession.read.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at `path`, or None before its first write."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def write_csv(df: DataFrame, root: str, name: str) -> str:
     """Write a small result table as one CSV file with a header."""
     path = f"{root.rstrip('/')}/{name}"

@@ -13,7 +13,6 @@ the same input, so a restart from the checkpoint never counts an order twice.
 
 from __future__ import annotations
 
-import hashlib
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from parcelstat.functions.columns import count_true, ratio
 from parcelstat.operators.model import order_timeline
 from parcelstat.session import checkpoint_dir, table_root
-from parcelstat.sources.raw import RAW_SCHEMAS
+from parcelstat.sources.raw import RAW_SCHEMAS, source_tag
 
 DEFAULT_THRESHOLD = 0.10
 VERSION_PREFIX = "version="
@@ -90,11 +89,6 @@ def upsert_batch(table_dir: str):
     return merge
 
 
-def source_tag(data_dir: str) -> str:
-    """Stable short tag of a source folder, keying its checkpoint and result table."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-
-
 def run_late_rate_alert(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD,
                         out_dir: str | None = None, state_dir: str | None = None,
                         max_files_per_trigger: int = 1000,

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from parcelstat.functions.bands import LATENESS_BANDS, QUINTILE_LABELS, WEIGHT_BANDS, band_label, quantile_groups
-from parcelstat.functions.text import simplify_text
+from parcelstat.functions.text import simplify
 from parcelstat.operators import clean as C
 from parcelstat.operators import profile as P
 from parcelstat.plans import exploration as X
@@ -84,21 +84,20 @@ def test_top_tenth_rounds_half_even(spark, n_sellers, expected_top):
     assert row["share_of_late_handoffs_pct"] == pytest.approx(100.0 * top_late / all_late)
 
 
-def test_simplify_text():
+def test_simplify(spark):
     # Spellings made up for the test: accents, case, edge spaces, compatibility forms.
-    assert simplify_text("  São Paulo ") == "sao paulo"
-    assert simplify_text("ÁGUA") == "agua"
-    assert simplify_text("ﬁlho²") == "filho2"
-    assert simplify_text(None) is None
+    rows = [("  São Paulo ", "sao paulo"), ("ÁGUA", "agua"), ("ﬁlho²", "filho2"), ("", ""), (None, None)]
+    for r in spark.createDataFrame(rows, "v string, expected string").select(simplify("v").alias("got"), "expected").collect():
+        assert r["got"] == r["expected"]
 
 
 def test_text_profile_counts(spark):
     # City values made up for the test.
-    values = ["sao paulo", "São Paulo", " sao paulo", "sao  paulo", "rio 2", None]
+    values = ["sao paulo", "São Paulo", " sao paulo", "sao  paulo", "rio 2", "rio²", "rio x", None]
     df = spark.createDataFrame([(v,) for v in values], "customer_city string")
     r = P.text_profile(df, "t", "customer_city").collect()[0]
-    assert r["distinct"] == 5 and r["distinct_simplified"] == 3
-    assert r["has_uppercase"] == 1 and r["extra_spaces"] == 2 and r["has_accents"] == 1 and r["has_digits"] == 1
+    assert r["distinct"] == 7 and r["distinct_simplified"] == 5
+    assert r["has_uppercase"] == 1 and r["extra_spaces"] == 2 and r["has_accents"] == 2 and r["has_digits"] == 2
 
 
 def test_cleaning_report_matches_brute_force(spark, odd):
@@ -153,7 +152,7 @@ def test_validation_suite_has_forty_checks(spark, sf001):
                       "5. Recalculation": 4, "6. Known results": 9, "7. Largest payment": 1}
     structural = [r for r in suite if r["check_group"][0] in "1235"]
     assert all(r["result"] == "PASS" for r in structural), [r for r in structural if r["result"] != "PASS"]
-    assert all(r["result"] == "PASS" for r in suite if r["check_group"] == "6. Known results")
+    assert all(r["result"] == "NEW" for r in suite if r["check_group"] == "6. Known results")
 
 
 def test_reconcile_two_paths_agree(spark, sf001):
