@@ -188,15 +188,31 @@ def drillthrough_orders(orders: DataFrame, lines: DataFrame, reviews: DataFrame,
     """Late delivered orders whose lines all have one seller (default: the busiest)."""
     chosen = (busiest_seller(lines) if seller_id is None
               else lines.sparkSession.createDataFrame([(seller_id,)], "seller_id string"))
-    summary = line_summary(lines).filter(F.col("seller_count") == 1) \
-        .join(chosen, "seller_id", "left_semi").select("order_id", "shipping_deadline")
-    d = delivered_orders(orders).filter(F.col("is_late")).join(summary, "order_id", "inner")
-    d = d.join(latest_review(reviews), "order_id", "left")
-    return d.select("order_id", "purchase_date", "carrier_handoff_date", "delivered_date",
-                    "estimated_date", "delivery_variance",
-                    F.coalesce(F.col("carrier_handoff_date") > F.col("shipping_deadline"),
-                               F.lit(False)).alias("seller_late"),
-                    "review_score")
+    summary = line_summary(lines).filter(F.col("seller_count") == 1).join(chosen, "seller_id", "left_semi")
+    late = delivered_orders(orders).filter(F.col("is_late"))
+    return _late_order_details(late.join(summary.select("order_id", "seller_count", "shipping_deadline"), "order_id"), reviews)
+
+
+def drillthrough_state_orders(orders: DataFrame, lines: DataFrame, reviews: DataFrame, customers: DataFrame,
+                              state: str | None = None) -> DataFrame:
+    """Late delivered orders of one customer state (default: the one with most of them, ties: smaller code)."""
+    late = with_state(delivered_orders(orders).filter(F.col("is_late")), customers)
+    if state is None:
+        top = (late.filter(F.col("customer_state").isNotNull()).groupBy("customer_state").count()
+               .orderBy(F.desc("count"), "customer_state").limit(1))
+        late = late.join(top.select("customer_state"), "customer_state", "left_semi")
+    else:
+        late = late.filter(F.col("customer_state") == state)
+    summary = line_summary(lines).select("order_id", "seller_count", "shipping_deadline")
+    return _late_order_details(late.join(summary, "order_id", "left"), reviews)
+
+
+def _late_order_details(late: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Dates, variance, late handoff of a single seller and latest review score of each order."""
+    handed_late = (F.col("seller_count") == 1) & (F.col("carrier_handoff_date") > F.col("shipping_deadline"))
+    return late.join(latest_review(reviews), "order_id", "left").select(
+        "order_id", "purchase_date", "carrier_handoff_date", "delivered_date", "estimated_date",
+        "delivery_variance", F.coalesce(handed_late, F.lit(False)).alias("seller_late"), "review_score")
 
 
 RECONCILE_TOLERANCE = 1e-9

@@ -61,6 +61,13 @@ def drillthrough_orders(spark: SparkSession, data_dir: str, seller_id: str | Non
                                  seller_id)
 
 
+def drillthrough_state_orders(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Late delivered orders of one customer state (default: the state with most of them)."""
+    raw = RawTables(spark, data_dir)
+    return X.drillthrough_state_orders(raw["shop_orders"], raw["order_lines"], raw["order_reviews"],
+                                       raw["shop_customers"], state)
+
+
 def reconcile_two_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard measures by the DataFrame API and by Spark SQL, with agreement."""
     raw = RawTables(spark, data_dir)
