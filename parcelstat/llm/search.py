@@ -1,19 +1,18 @@
-"""Exact top-k search by BM25 over sharded inverted indexes with block-max pruning.
+"""Exact top-k search by BM25 over sharded inverted indexes.
 
-Documents are dealt to shards of bounded size. A shard's index holds, for each term, its
-documents and, for each range of documents, the term's highest score there. The ranges are
-the same for all terms, so the sum of a query's highest scores bounds every document of a
-range. Ranges below the k-th best score found so far are skipped, as in block-max WAND.
+Documents are dealt to shards of bounded size and queries to parts of bounded size; every
+shard scores every query. All distinct words of a query text count. Words that many documents
+have are scored for many queries at once as a matrix product, the others from their postings.
 Document frequencies and the mean length are those of all documents, so the shards' results
-merge exactly. The terms' highest scores in each shard bound a query's scores there from both
-sides: k shards that each have a document of at least some score make it the least score that
-can count, and the query goes only to shards that can reach it.
+merge exactly. Bounds on scores are not used: in queries as long as documents the common words
+alone lift every bound above the best scores, so that nothing could be skipped.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,8 +21,10 @@ from parcelstat.llm.bitmaps import members, membership_bitmap
 from parcelstat.llm.storage import stored
 
 K1, B = 1.2, 0.75
-SHARD_DOCS = 32768
-RANGE = 64  # documents whose scores are bounded together
+SHARD_DOCS = 16384
+PART_QUERIES = 16384
+DENSE = 0.08  # share of a shard's documents from which a term is a row of the matrix
+BLOCK = 256  # queries scored at once
 FILTER_BITS = 1 << 27
 
 
@@ -50,143 +51,123 @@ def term_statistics(docs: DataFrame) -> DataFrame:
     return counted.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("uses").alias("uses"))
 
 
-def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int, most: int, common: float = 0.01) -> DataFrame:
-    """(query, term, idf): the `most` terms of each query text (query, text) with the highest tf-idf.
-
-    Terms that only one document has are left out, since they find nothing else. Terms in more
-    than a share `common` of all documents count only among the first three.
-    """
+def query_terms(queries: DataFrame, statistics: DataFrame, n_docs: int) -> DataFrame:
+    """(query, term, idf): every distinct term of each query text (query, text) that some document has."""
 
     def make(batches):
         for batch in batches:
-            found = list(_term_counts(batch.column(1)))
-            sizes = [len(t) for t, _, _ in found]
+            found = [terms for terms, _, _ in _term_counts(batch.column(1))]
+            sizes = [len(terms) for terms in found]
             if sum(sizes):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(np.concatenate([t for t, _, _ in found])),
-                     pa.array(np.concatenate([c for _, c, _ in found]))], names=["query", "term", "uses"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.repeat(np.arange(len(sizes)), sizes))), pa.array(np.concatenate(found))],
+                                                 names=["query", "term"])
 
-    used = queries.select("query", "text").mapInArrow(make, "query long, term long, uses long").dropDuplicates(["query", "term"])
+    used = queries.select("query", "text").mapInArrow(make, "query long, term long").distinct()
     idf = F.log(1 + (n_docs - F.col("docs") + 0.5) / (F.col("docs") + 0.5))
-    weighed = used.join(statistics.where("docs > 1").select("term", idf.alias("idf"), (F.col("docs") > common * n_docs).alias("common")), "term")
-    order = Window.partitionBy("query").orderBy(F.desc(F.col("idf") * F.log1p("uses")), "term")
-    return weighed.withColumn("place", F.row_number().over(order)).where((F.col("place") <= most) & (~F.col("common") | (F.col("place") <= 3))).select("query", "term", "idf")
+    return used.join(statistics.select("term", idf.alias("idf")), "term").select("query", "term", "idf")
 
 
-def postings(docs: DataFrame, wanted: np.ndarray, shards: int, mean_words: float) -> DataFrame:
-    """(shard, row, doc, term, weight) for the terms in the bitmap `wanted`; weight is BM25 without idf."""
+def document_terms(docs: DataFrame, wanted: np.ndarray, shards: int) -> DataFrame:
+    """(shard, doc, words, terms, uses): each document's number of words, and its terms in the bitmap `wanted`."""
     shared = docs.sparkSession.sparkContext.broadcast(wanted)
 
     def make(batches):
         for batch in batches:
-            rows = batch.column(1).to_numpy()
-            shard = (words.mix(rows.astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
-            places, terms, weights = [], [], []
-            for i, (own, counts, length) in enumerate(_term_counts(batch.column(2))):
+            shard = (words.mix(batch.column(1).to_numpy().astype(np.uint64)) % np.uint64(shards)).astype(np.int32)
+            lengths, terms, uses = [], [], []
+            for own, counts, length in _term_counts(batch.column(2)):
                 hit = members(shared.value, own & (FILTER_BITS - 1))
-                counts = counts[hit]
-                places.append(np.full(len(counts), i))
+                lengths.append(length)
                 terms.append(own[hit])
-                weights.append(counts * (K1 + 1) / (counts + K1 * (1 - B + B * length / mean_words)))
-            if places:
-                at = np.concatenate(places)
-                yield pa.RecordBatch.from_arrays([pa.array(shard[at]), pa.array(rows[at]), batch.column(0).take(pa.array(at)), pa.array(np.concatenate(terms)), pa.array(np.concatenate(weights))],
-                                                 names=["shard", "row", "doc", "term", "weight"])
+                uses.append(counts[hit].astype(np.int32))
+            if lengths:
+                ends = pa.array(np.cumsum([0, *map(len, terms)]), pa.int32())
+                yield pa.RecordBatch.from_arrays([pa.array(shard), batch.column(0), pa.array(lengths, pa.int64()), pa.ListArray.from_arrays(ends, pa.array(np.concatenate(terms))),
+                                                  pa.ListArray.from_arrays(ends, pa.array(np.concatenate(uses)))], names=["shard", "doc", "words", "terms", "uses"])
 
     return (docs.select("doc", F.monotonically_increasing_id().alias("row"), "text")
-            .mapInArrow(make, "shard int, row long, doc long, term long, weight double"))
+            .mapInArrow(make, "shard int, doc long, words long, terms array<long>, uses array<int>"))
 
 
 class ShardIndex:
-    """Inverted index of one shard: postings by term, and each term's highest weight by range."""
-
-    def __init__(self, row: np.ndarray, doc: np.ndarray, term: np.ndarray, weight: np.ndarray):
-        _, firsts, place = np.unique(row, return_index=True, return_inverse=True)
-        self.doc = doc[firsts]
-        order = np.lexsort((place, term))
-        self.place, self.weight, term = place[order], weight[order], term[order]
-        self.terms, begins = np.unique(term, return_index=True)
-        self.begins = np.append(begins, len(term))
-        ranges = self.place // RANGE
-        starts = np.flatnonzero(np.concatenate([[True], (term[1:] != term[:-1]) | (ranges[1:] != ranges[:-1])]))
-        self.range, self.highest = ranges[starts], np.maximum.reduceat(self.weight, starts)
-        self.range_begins = np.searchsorted(starts, self.begins)
-
-    def top(self, terms: np.ndarray, idf: np.ndarray, k: int, least: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
-        """The k best documents of at least `least` and their scores; the smaller id wins a tie."""
-        at = np.searchsorted(self.terms, terms)
-        bounds = np.zeros(len(self.doc) // RANGE + 1)
-        for t, w in zip(at, idf):
-            own = slice(self.range_begins[t], self.range_begins[t + 1])
-            bounds[self.range[own]] += w * self.highest[own]
-        scores = np.zeros(len(self.doc))
-        first = np.zeros(len(bounds), dtype=bool)
-        first[np.argsort(-bounds)[:max(2, 2 * k // RANGE)]] = True
-        least -= 1e-9  # sums in another order may differ in the last digits
-        for ranges in (first, ~first):  # the most promising ranges, then those that can still compete
-            ranges = ranges & (bounds > 0) & (bounds >= least)
-            if ranges.any():
-                for t, w in zip(at, idf):
-                    own = slice(self.begins[t], self.begins[t + 1])
-                    place = self.place[own]
-                    hit = ranges[place // RANGE]
-                    scores[place[hit]] += w * self.weight[own][hit]
-                if len(scores) > k:
-                    least = max(least, np.partition(scores, len(scores) - k)[len(scores) - k] - 1e-9)
+    """Inverted index of one shard: a matrix row for each common term, postings for the others."""
+
+    def __init__(self, doc: np.ndarray, place: np.ndarray, term: np.ndarray, weight: np.ndarray):
+        """`doc`: ids; `place`, `term`, `weight`: for each term of each document, its place in `doc` and its BM25 weight without idf."""
+        order = np.argsort(term, kind="stable")
+        self.doc, self.place, self.weight = doc, place[order], weight[order]
+        self.terms, self.begins, self.sizes = np.unique(term[order], return_index=True, return_counts=True)
+        common = np.flatnonzero(self.sizes > DENSE * len(doc))
+        self.row = np.full(len(self.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), len(doc)))
+        for row, t in enumerate(common):
+            own = slice(self.begins[t], self.begins[t] + self.sizes[t])
+            self.matrix[row, self.place[own]] = self.weight[own]
+
+    def top(self, queries: list[tuple[np.ndarray, np.ndarray]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each query (terms, idf): the k best documents and their scores; the smaller id wins a tie."""
+        factors, rare = np.zeros((len(queries), len(self.matrix))), []
+        for query, (terms, idf) in enumerate(queries):
+            at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+            held = self.terms[at] == terms
+            at, idf = at[held], idf[held]
+            dense = self.row[at] >= 0
+            factors[query, self.row[at[dense]]] = idf[dense]
+            rare.append((at[~dense], idf[~dense]))
+        return [self._best(scores, *others, k) for scores, others in zip(factors @ self.matrix, rare)]
+
+    def _best(self, scores: np.ndarray, at: np.ndarray, idf: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        sizes = self.sizes[at]
+        own = np.arange(sizes.sum()) + np.repeat(self.begins[at] - np.cumsum(sizes) + sizes, sizes)
+        scores = scores + np.bincount(self.place[own], self.weight[own] * np.repeat(idf, sizes), len(scores))
+        least = np.partition(scores, len(scores) - k)[len(scores) - k] - 1e-6 if len(scores) > k else 0.0
         found = np.flatnonzero((scores > 0) & (scores >= least))
-        best = found[np.lexsort((self.doc[found], -scores[found]))][:k]
-        return self.doc[best], scores[best]
-
-
-def routed(found: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """(at_shard, query, term, idf, least): the query terms for each shard that can have one of the k best.
-
-    A shard's best document for one term scores at least that term's highest score, and no
-    document scores more than the sum of all terms' highest. So the k-th best of the first
-    bounds over shards is a score that k documents reach.
-    """
-    held = found.groupBy("shard", "term").agg(F.max("weight").alias("highest")).toDF("at_shard", "term", "highest")
-    sent = stored(held.join(asked, "term").select("at_shard", "query", "term", "idf", (F.col("idf") * F.col("highest")).alias("score")), "routes")
-    pairs = sent.groupBy("query", "at_shard").agg(F.max("score").alias("low"), F.sum("score").alias("high"))
-    ranked = pairs.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("low"))))
-    least = ranked.where(F.col("place") == k).select("query", F.col("low").alias("least"))
-    able = pairs.join(least, "query", "left").withColumn("least", F.coalesce("least", F.lit(0.0))).where("high >= least - 1e-9")
-    return sent.join(able.select("query", "at_shard", "least"), ["query", "at_shard"]).select("at_shard", "query", "term", "idf", "least")
+        rounded = scores[found].round(8)  # sums in another order differ in the last digits
+        best = np.lexsort((self.doc[found], -rounded))[:k]
+        return self.doc[found[best]], rounded[best]
 
 
-def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, most_terms: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The k documents that match each query text best: query_id, rank, `id_col` and score.
 
-    Both tables have `id_col` and `text_col`. A query is its text's `most_terms` most telling
-    words; for these the result equals scoring every document. Words count as written, but
-    for A-Z. A text without shared words finds nothing. Rows without an id aren't searched.
+    Both tables have `id_col` and `text_col`. Every distinct word of a query text counts, and
+    the result equals scoring every document. Words count as written, but for A-Z. A text
+    without shared words finds nothing. Rows without an id aren't searched.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text")).where("doc is not null")
     queries = queries.select(F.col(id_col).cast("long").alias("query"), F.col(text_col).cast("string").alias("text")).where("query is not null")
     statistics = stored(term_statistics(docs), "terms")
     n_docs, uses = docs.count(), statistics.agg(F.sum("uses")).first()[0] or 0
-    asked = stored(query_terms(queries, statistics, n_docs, most_terms), "queries")
+    mean_words = max(uses / max(n_docs, 1), 1.0)
+    asked = stored(query_terms(queries, statistics, n_docs), "queries")
     wanted = membership_bitmap(asked.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot")), FILTER_BITS)
-    shards = max(1, -(-n_docs // SHARD_DOCS))
-    found = stored(postings(docs, wanted, shards, max(uses / max(n_docs, 1), 1.0)), "postings")
-    sent = routed(found, asked, k)
+    shards, parts = max(1, -(-n_docs // SHARD_DOCS)), max(1, -(-queries.count() // PART_QUERIES))
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    held = document_terms(docs, wanted, shards).withColumn("part", each(parts))
+    sent = (asked.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("found"))
+            .select("query", F.col("found.term").alias("terms"), F.col("found.idf").alias("idf"),
+                    F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("at_part"), each(shards).alias("at_shard")))
 
     def search(key, index: pa.Table, asked: pa.Table) -> pa.Table:
-        out = {"query": [], "doc": [], "score": []}
-        if index.num_rows and asked.num_rows:
-            shard = ShardIndex(*(index.column(c).to_numpy() for c in ("row", "doc", "term", "weight")))
-            asked = asked.sort_by([("query", "ascending"), ("term", "ascending")])
-            query, term, idf, least = (asked.column(c).to_numpy() for c in ("query", "term", "idf", "least"))
-            edges = np.flatnonzero(np.concatenate([[True], query[1:] != query[:-1], [True]]))
-            for start, end in zip(edges[:-1], edges[1:]):
-                doc, score = shard.top(term[start:end], idf[start:end], k, least[start])
-                out["query"].append(np.full(len(doc), query[start]))
-                out["doc"].append(doc)
-                out["score"].append(score)
-        kinds = {"query": np.int64, "doc": np.int64, "score": np.float64}
-        return pa.table({name: np.concatenate([np.zeros(0, kinds[name]), *parts]).astype(kinds[name]) for name, parts in out.items()})
-
-    best = found.groupBy("shard").cogroup(sent.groupBy("at_shard")).applyInArrow(search, "query long, doc long, score double")
+        out = {"query": [np.zeros(0, np.int64)], "doc": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
+        flat = lambda table, name: pc.list_flatten(table.column(name)).to_numpy()
+        sizes = pc.list_value_length(index.column("terms")).to_numpy()
+        if sizes.sum() and asked.num_rows:
+            place, count = np.repeat(np.arange(len(sizes)), sizes), flat(index, "uses")
+            length = index.column("words").to_numpy()[place]
+            shard = ShardIndex(index.column("doc").to_numpy(), place, flat(index, "terms"), count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_words)))
+            query, terms, idf = asked.column("query").to_numpy(), flat(asked, "terms"), flat(asked, "idf")
+            ends = np.cumsum(pc.list_value_length(asked.column("terms")).to_numpy())[:-1]
+            texts = list(zip(np.split(terms, ends), np.split(idf, ends)))
+            for start in range(0, len(texts), BLOCK):
+                for own, (doc, score) in zip(query[start:start + BLOCK], shard.top(texts[start:start + BLOCK], k)):
+                    out["query"].append(np.full(len(doc), own))
+                    out["doc"].append(doc)
+                    out["score"].append(score)
+        return pa.table({name: np.concatenate(parts) for name, parts in out.items()})
+
+    best = held.groupBy("shard", "part").cogroup(sent.groupBy("at_shard", "at_part")).applyInArrow(search, "query long, doc long, score double")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("query").alias("query_id"), "rank", F.col("doc").alias(id_col), "score"))

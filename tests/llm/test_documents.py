@@ -1,6 +1,7 @@
 """Corpus operators on small made-up documents, with brute-force results beside them."""
 
 import itertools
+import math
 from collections import defaultdict
 
 import pytest
@@ -93,6 +94,29 @@ def test_search_finds_shared_words(docs):
     assert {i for _, i in found[3]} <= {1, 2, 3} and len(found[3]) == 2
 
 
+def test_search_scores_every_word(spark):
+    """Common words, and words that only one document has, count as much as their BM25 weight says."""
+    common = [f"c{i}" for i in range(30)]
+    texts = {i: " ".join([*common[i % 7:i % 7 + 12 + i % 5], *(f"r{i % 9}x{j}" for j in range(i % 4)), f"own{i}"]) for i in range(60)}
+    asked = {100: " ".join([*common, "own17", "unheard"]), 101: texts[5], 102: "own44 own3"}
+    expected = {}
+    held = {i: text.split() for i, text in texts.items()}
+    mean = sum(map(len, held.values())) / len(held)
+    for query, text in asked.items():
+        scores = dict.fromkeys(held, 0.0)
+        for term in set(text.split()):
+            having = [i for i in held if term in held[i]]
+            for i in having:
+                scores[i] += math.log(1 + (60 - len(having) + 0.5) / (len(having) + 0.5)) * 2.2 / (1 + 1.2 * (0.25 + 0.75 * len(held[i]) / mean))
+        expected[query] = sorted(((-round(score, 8), i) for i, score in scores.items() if score))[:10]
+    found = defaultdict(list)
+    table = lambda rows: spark.createDataFrame(list(rows.items()), "doc_id long, text string")
+    for r in top_documents(table(texts), table(asked)).orderBy("query_id", "rank").collect():
+        found[r.query_id].append((-r.score, r.doc_id))
+    assert {q: [i for _, i in rows] for q, rows in found.items()} == {q: [i for _, i in rows] for q, rows in expected.items()}
+    assert all(a[0] == pytest.approx(b[0], abs=1e-6) for q in asked for a, b in zip(found[q], expected[q]))
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (near_duplicates, mixed_sources, quality_verdicts):
