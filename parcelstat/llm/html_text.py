@@ -1,6 +1,7 @@
 """Main text of web pages by tag-path ratios.
 
-Menus, forms and other parts that say what they are go first. The remaining blocks are
+Menus, forms and other parts that say what they are go first, unless they hold the page's
+article or most of its text: then the name is that of a layout. The remaining blocks are
 grouped by their path of tags from the root. Each path gets the text length and the
 punctuation of its blocks, averaged; both are smoothed over the page, multiplied, and paths
 above a share of the page's best one are content. Everything else in the content's own
@@ -35,30 +36,63 @@ CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
 
 
-def _hidden(tag: str, attributes: str, open_tags: list[str]) -> bool:
-    if tag in NOT_CONTENT or tag == "header" and not ARTICLE.intersection(open_tags):
-        return True
+class Named:
+    """An open or closed element with a name that parts without content have."""
+
+    def __init__(self, depth: int, names: str):
+        self.depth, self.chars, self.has_article = depth, 0, False
+        self.words = NOT_CONTENT_NAMES.intersection(re.split(r"[^a-z0-9]+", names))
+        self.plain = bool(NOT_CONTENT_NAMES.intersection(re.split(r"[\s\"']+", names)))  # "sidebar", not "with-sidebar"
+
+
+def _hidden(tag: str, open_tags: list[str]) -> bool:
+    return tag in NOT_CONTENT or tag == "header" and not ARTICLE.intersection(open_tags)
+
+
+def _named(tag: str, attributes: str, depth: int) -> Named | None:
     if not attributes or tag in ("html", "body", *ARTICLE):
-        return False
-    names = " ".join(NAMES.findall(attributes)).lower()
-    return bool(NOT_CONTENT_NAMES.intersection(re.split(r"[^a-z0-9]+", names)))
+        return None
+    found = Named(depth, " ".join(NAMES.findall(attributes)).lower())
+    return found if found.words else None
+
+
+def _without_named(blocks: list[tuple[str, str, tuple[Named, ...]]], has_article: bool) -> list[tuple[str, str]]:
+    """The blocks outside named elements, and those in named elements that are only layout.
+
+    Layout is what holds the article or over half of the page's text, alone or together with
+    the others of its name. On a page with an article, a plain name such as "comments" is believed.
+    """
+    half = sum(len(text) for _, text, _ in blocks) / 2
+    believed = lambda part: part.plain and has_article
+    layout = lambda part: part.has_article or part.chars > half and not believed(part)
+    together = defaultdict(int)
+    for _, text, parts in blocks:
+        for name in {(word, part.plain) for part in parts if not layout(part) for word in part.words}:
+            together[name] += len(text)
+    shown = lambda part: layout(part) or not believed(part) and all(together[word, part.plain] > half for word in part.words)
+    return [(path, text) for path, text, parts in blocks if all(map(shown, parts))]
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
     """(tag path, text) of every block of visible text in page order, without the parts that aren't content."""
     blocks, tags, parts, hidden_from, last = [], [], [], None, 0
+    named, has_article = [], False
 
     def flush():
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append(("/".join(tags), text))
+                blocks.append(("/".join(tags), text, tuple(named)))
+                for part in named:
+                    part.chars += len(text)
             parts.clear()
 
     def close(at: int):
         nonlocal hidden_from
         flush()
         del tags[at:]
+        while named and named[-1].depth >= at:
+            named.pop()
         if hidden_from is not None and len(tags) <= hidden_from:
             hidden_from = None
 
@@ -69,7 +103,8 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
         tag = (found["tag"] or "").lower()
         if not tag:
             continue
-        if tag in INLINE and not (tag not in VOID and hidden_from is None and found["rest"] and _hidden(tag, found["rest"], tags)):
+        name = None if found["end"] or tag in VOID or hidden_from is not None else _named(tag, found["rest"], len(tags))
+        if tag in INLINE and not name:
             if tag == "br" and hidden_from is None:
                 parts.append(" ")
             if not (found["end"] and tag in tags):
@@ -87,13 +122,20 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             close(len(tags) - 1)
         if tag in VOID or found["rest"].endswith("/"):
             continue
-        if hidden_from is None and _hidden(tag, found["rest"], tags):
+        if hidden_from is None and _hidden(tag, tags):
             hidden_from = len(tags)
+        elif hidden_from is None and name:
+            name.depth = len(tags)  # the tag may have closed others
+            named.append(name)
+        elif hidden_from is None and (tag == "main" or tag == "article" and not has_article):
+            has_article = True
+            for part in named:
+                part.has_article = True
         tags.append(tag)
     if hidden_from is None:
         parts.append(html[last:])
         flush()
-    return blocks
+    return _without_named(blocks, has_article)
 
 
 def _smooth(values: list[float]) -> list[float]:

@@ -63,3 +63,15 @@ def test_main_text():
             "<p>Second.</p><div class='comments'><p>Nice!</p></div></article><footer>End</footer><script>var a='</p>'</script>")
     assert main_text(page) == "Head & line\nFirst, long text. More.\nSecond."
     assert main_text(None) == main_text("") == main_text("<nav>Menu</nav>") == ""
+
+
+@pytest.mark.parametrize("wrapper", ["layout with-sidebar", "content-sidebar-wrap", "elementor-widget"])
+def test_main_text_inside_named_layout(wrapper):
+    text = "A long line of text, with more in it. " * 5
+    side = "<div class='sidebar'><p>Other pages</p></div>"
+    for body in (f"<article><p>{text}</p></article>", f"<p>{text}</p>"):
+        assert main_text(f"<html><body><div class='{wrapper}'>{body}{side}</div></body></html>") == text.strip()
+    parts = "".join(f"<div class='{wrapper}'><p>{text}</p></div>" for _ in range(4))
+    assert main_text(f"<html><body>{parts}{side}</body></html>") == "\n".join([text.strip()] * 4)
+    talk = f"<div id='comments'><article><p>{text * 3}</p></article></div>"
+    assert main_text(f"<html><body><article><p>{text}</p></article>{talk}</body></html>") == text.strip()
