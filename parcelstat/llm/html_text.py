@@ -4,8 +4,8 @@ Menus, forms and other parts that say what they are go first, unless they hold t
 article or most of its text: then the name is that of a layout. The remaining blocks are
 grouped by their path of tags from the root. Each path gets the text length and the
 punctuation of its blocks, averaged; both are smoothed over the page, multiplied, and paths
-above a share of the page's best one are content. Everything else in the content's own
-container belongs to it too, such as headings and short lines.
+above a share of the page's best one are content. If the best path lies in an article or main
+element, everything else in it belongs to the content too, such as headings and short lines.
 """
 
 from __future__ import annotations
@@ -163,9 +163,9 @@ def main_text(html: str | None, least: float = 0.1) -> str:
     content = {path for path in scores if mean(scores[path]) >= least * mean(scores[best])}
     tags = best.split("/")
     inner = [i for i, tag in enumerate(tags) if tag in ARTICLE]
-    container = "/".join(tags[:inner[0] + 1] if inner else tags[:-1])
-    if container.count("/") > 0:  # narrower than the page's body
-        content = {path for path in scores if path == container or path.startswith(container + "/")}
+    if inner:
+        container = "/".join(tags[:inner[0] + 1])
+        content |= {path for path in scores if path == container or path.startswith(container + "/")}
     return "\n".join(text for path, text in blocks if path in content)
 
 

@@ -75,3 +75,12 @@ def test_main_text_inside_named_layout(wrapper):
     assert main_text(f"<html><body>{parts}{side}</body></html>") == "\n".join([text.strip()] * 4)
     talk = f"<div id='comments'><article><p>{text * 3}</p></article></div>"
     assert main_text(f"<html><body><article><p>{text}</p></article>{talk}</body></html>") == text.strip()
+
+
+@pytest.mark.parametrize("tag", ["blockquote", "section", "ul"])
+def test_main_text_outside_the_longest_block(tag):
+    lines = [f"Paragraph {i} says something, and then more of it." for i in range(4)]
+    long = "The longest text of the page, by far. " * 8
+    inner = "li" if tag == "ul" else "p"
+    page = f"<html><body>{''.join(f'<p>{line}</p>' for line in lines)}<{tag}><{inner}>{long}</{inner}></{tag}><p>The end, at last.</p></body></html>"
+    assert main_text(page) == "\n".join([*lines, long.strip(), "The end, at last."])
