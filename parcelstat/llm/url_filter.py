@@ -1,7 +1,10 @@
 """Judge web addresses by a list of host and path rules, and by rules mined from them.
 
-Addresses that the list blocks are the positive labels. FP-growth finds combinations of
-address tokens that occur often enough and nearly only in blocked addresses. An inverted
+Addresses that the list decides are the labelled ones; the others say nothing about what to
+block. FP-growth finds combinations of address tokens that occur often enough and nearly only
+in blocked addresses. A combination whose addresses nearly all fall under one listed rule only
+restates that rule, and would spread it to addresses that its author left out; what several
+listed rules have in common is taken as a reason to block. An inverted
 index from each rule's rarest token finds the addresses that a rule matches.
 """
 
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 from parcelstat.llm.storage import stored
 
 BLOCKED = "label=block"
+LISTED = "listed="
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -47,14 +51,20 @@ def address_tokens() -> Column:
 
 
 def mined_rules(addresses: DataFrame, support: float = 0.0005, confidence: float = 0.95, most_tokens: int = 3) -> DataFrame:
-    """(tokens, confidence, support): token combinations of blocked addresses.
+    """(tokens, confidence, support): token combinations that blocked addresses of several listed rules share.
 
-    `addresses`: tokens, blocked. A combination that contains a shorter rule is left out.
+    `addresses`: tokens, and the rule and verdict of the list. A combination that contains a
+    shorter rule is left out.
     """
-    items = addresses.select(F.when(F.col("blocked"), F.array_append("tokens", F.lit(BLOCKED))).otherwise(F.col("tokens")).alias("items"))
+    marks = F.array(F.lit(BLOCKED), F.concat(F.lit(LISTED), "rule"))
+    items = addresses.select(F.when(F.col("verdict") == "block", F.concat("tokens", marks)).otherwise(F.col("tokens")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
-    rules = stored(model.associationRules.where((F.size("antecedent") <= most_tokens) & (F.element_at("consequent", 1) == BLOCKED))
-                   .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"), "rules")
+    plain = ~F.exists("antecedent", lambda t: (t == BLOCKED) | t.startswith(LISTED))
+    found = stored(model.associationRules.where((F.size("antecedent") <= most_tokens) & plain)
+                   .select(F.array_sort("antecedent").alias("tokens"), F.element_at("consequent", 1).alias("mark"), "confidence", "support")
+                   .where((F.col("mark") == BLOCKED) | F.col("mark").startswith(LISTED)), "rules")
+    restated = found.where(F.col("mark") != BLOCKED).select("tokens").distinct()
+    rules = found.where(F.col("mark") == BLOCKED).drop("mark").join(restated, "tokens", "left_anti")
     part = F.concat(F.transform("tokens", lambda t: F.array(t)), F.transform("tokens", lambda t: F.array_remove(F.col("tokens"), t)))
     longer = rules.where(F.size("tokens") > 1).select("tokens", F.explode(part).alias("part"))
     covered = longer.join(rules.select(F.col("tokens").alias("part")), "part").select("tokens").distinct()
@@ -79,8 +89,7 @@ def judged_addresses(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col:
     rows = pages.select(F.col(id_col), F.col(url_col).cast("string").alias("url"))
     host, path = host_and_path(F.col("url"))
     rows = stored(rows.select(id_col, host.alias("host"), path.alias("path")).withColumn("listed", listed_rule(rules)).withColumn("tokens", address_tokens()), "addresses")
-    blocked = F.coalesce(F.col("listed.verdict") == "block", F.lit(False))
-    found = mined_rules(rows.where(F.size("tokens") > 0).select("tokens", blocked.alias("blocked")), **mining)
+    found = mined_rules(rows.where("listed is not null and size(tokens) > 0").select("tokens", "listed.rule", "listed.verdict"), **mining)
     hits = matched_tokens(rows.where("listed is null"), found).withColumn("hit", F.lit(True))
     return (rows.join(hits, "tokens", "left")
             .select(id_col, "host", "path", F.col("listed.rule").alias("rule"),

@@ -58,6 +58,15 @@ def test_listed_rules(spark):
     assert found[3][2] is None and found[4] == found[5] == ("", "", None, "allow") and found[6] == ("a.net", "", None, "allow")
 
 
+def test_mined_rules_decide_addresses_outside_the_list(spark):
+    """Two listed rules block "ads"; what only one of them says isn't spread to other addresses."""
+    listed = [f"http://a{i}.{rest}/{i}" for i in range(9) for rest in ("net/ads", "com/ads", "com/news")]
+    open_ones = {100: "http://b.org/ads/1", 101: "http://b.org/news/1", 102: "http://a1.com/other"} | {i: f"http://c{i}.org/ads/x" for i in range(200, 260)}
+    pages = spark.createDataFrame([*enumerate(listed), *open_ones.items()], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judged_addresses(pages, [("block", "net/"), ("block", "com/ads/"), ("allow", "com/news/")]).collect()}
+    assert {i: found[i] for i in open_ones} == dict.fromkeys(open_ones, "block") | {101: "allow", 102: "allow"}
+
+
 def test_main_text():
     page = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><article><h1>Head &amp; line</h1><p>First, long   text.<br>More."
             "<p>Second.</p><div class='comments'><p>Nice!</p></div></article><footer>End</footer><script>var a='</p>'</script>")
