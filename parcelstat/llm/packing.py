@@ -21,8 +21,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES_PER_GROUP = 50_000
 
 
-def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
-    """Token bytes and ids of a byte-level BPE file.
+def vocabulary(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Token bytes and ids of a byte-level BPE file, and the ids of its added tokens by their strings.
 
     Such files write the printable Latin-1 bytes as themselves and the others as the
     characters from U+0100 on.
@@ -32,8 +32,8 @@ def byte_ranks(tokenizer_json: str) -> dict[bytes, int]:
     code = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(rest)}
     with open(tokenizer_json, encoding="utf-8") as file:
         spec = json.load(file)
-    special = {token["content"] for token in spec["added_tokens"]}
-    return {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
+    added = {token["content"]: token["id"] for token in spec["added_tokens"]}
+    return {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}, added
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id",
@@ -41,19 +41,21 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_i
     """Tokenise every whole text, add `end_id`, and cut it into windows and one remainder.
 
     Returns `id_col`, start, length, ids_crc32, doc_tokens and, with `with_ids`, ids. A null
-    text counts as empty and gives the end id alone. Special tokens' strings are ordinary text.
+    text counts as empty and gives the end id alone. The
+    string of an added token, such as an end mark, becomes its one id.
     """
     import tiktoken  # the same ids as the file's own library, several times faster
 
     name = f"bpe-{window}"
-    ranks = docs.sparkSession.sparkContext.broadcast(byte_ranks(tokenizer_json))
+    tokens = docs.sparkSession.sparkContext.broadcast(vocabulary(tokenizer_json))
 
     def make(batches):
-        encoding = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks.value, special_tokens={})
+        ranks, added = tokens.value
+        encoding = tiktoken.Encoding(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
         for batch in batches:
             rows, starts, lengths, sums, totals, cut = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], dtype="<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append(row)

@@ -38,6 +38,19 @@ def test_packed_sequences_hold_every_token(spark):
         assert end <= 2048
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+def test_ids_equal_those_of_the_files_own_library(spark):
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    # Made-up texts with end marks in odd places.
+    texts = ["é <|endoftext|>", "<|endoftext|><|endoftext|>", "one  <|endoftext|>  two\n\n<|endoftext|>'s", "<|endoftext|", "no mark, 12 words"]
+    own = Tokenizer.from_file(file)
+    found = {r.doc_id: r.ids for r in token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()}
+    assert found == {i: [*own.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
+    assert found[1] == [50256, 50256, 1]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n\r\n</p>" * 60
     pages = spark.createDataFrame([(1, "http://a.b/c d", long), (2, None, long), (3, "http://a.b", None), (None, "x", "y\n")], "page_id long, url string, html string")
