@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelstat.llm.html_text import page_texts
+from parcelstat.llm.jaccard_join import linked_documents
 from parcelstat.llm.language_id import fit_languages, predicted_languages
 from parcelstat.llm.mixing import mixed_sources
 from parcelstat.llm.near_dedup import near_duplicates
@@ -98,3 +99,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches among all documents for every document whose id is divisible by 20."""
     docs = _table(spark, data_dir, "documents")
     return top_documents(docs, docs.where("doc_id % 20 = 0"), k=10)
+
+
+def linked_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by at least 85 per cent, by an exact join."""
+    return linked_documents(_table(spark, data_dir, "documents"), shingle=4, percent=85)

@@ -56,7 +56,7 @@ def _signature(own: np.ndarray) -> np.ndarray:
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
-def _sets(batch: pa.RecordBatch, shingle: int):
+def shingle_sets(batch: pa.RecordBatch, shingle: int):
     """For each text of the batch, its sorted distinct shingle hashes."""
     hashes, _, firsts = words.word_hashes(*words.text_bytes(batch.column(1)))
     found, begins = words.shingles(hashes, firsts, shingle)
@@ -71,7 +71,7 @@ def signatures(docs: DataFrame, shingle: int) -> DataFrame:
     def make(batches):
         for batch in batches:
             sizes, keys, made = [], [], []
-            for own in _sets(batch, shingle):
+            for own in shingle_sets(batch, shingle):
                 sizes.append(len(own))
                 if not len(own):
                     keys.append(None)
@@ -143,14 +143,14 @@ def _full_sets(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
         for batch in batches:
             batch = batch.filter(pa.array(members(shared.value, batch.column(2).to_numpy())))
             if batch.num_rows:
-                sets = [own.view(np.int64) for own in _sets(batch, shingle)]
+                sets = [own.view(np.int64) for own in shingle_sets(batch, shingle)]
                 yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], names=["id", "items"])
 
     return stored(docs.where("id is not null").select("id", "text", slot)
                   .mapInArrow(make, "id long, items array<long>"), "sets")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def confirmed_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets reach the similarity, as a stored table."""
     sets = _full_sets(pairs.select("a").union(pairs.select("b")).toDF("id"), docs, shingle)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("items").alias(f"items_{name}"))
@@ -271,7 +271,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     crowded = stored(buckets.join(shared, "bucket"), "buckets")
     near = stored(_pruned_pairs(crowded.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(),
                                 nodes, bounds), "pairs")
-    links = _confirmed(near, docs, shingle, percent)
+    links = confirmed_pairs(near, docs, shingle, percent)
     grouped = components(links)
 
     rooted = crowded.join(grouped, "node", "left").withColumn("root", F.coalesce("root", "node"))
