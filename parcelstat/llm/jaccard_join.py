@@ -22,12 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelstat.llm import words
+from parcelstat.llm.bitmaps import members, membership_bitmap
 from parcelstat.llm.components import components
 from parcelstat.llm.near_dedup import confirmed_pairs, shingle_sets
 from parcelstat.llm.storage import stored
 
 SLOTS = 1 << 22  # counters of the sketch
 CHUNK = 1 << 14  # counters in one row
+MET_BITS = 27  # size of the bitmap of repeated sequences: 16 MB
+AT_ONCE = 512  # texts hashed at once
 MOST_MATCHES = 8
 CONFIRMING = 16  # cost of confirming a pair, in prefix rows
 
@@ -36,14 +39,20 @@ def _slots(items: np.ndarray) -> np.ndarray:
     return (items >> np.uint64(64 - 22)).astype(np.int64)
 
 
+def _sets(batch: pa.RecordBatch, shingle: int):
+    """The shingle sets of a batch, a few texts at a time."""
+    for at in range(0, batch.num_rows, AT_ONCE):
+        yield from shingle_sets(batch.slice(at, AT_ONCE), shingle)
+
+
 def _hashed(docs: DataFrame, shingle: int) -> DataFrame:
     """(id, n_shingles, set_key) of every document (id, text), and the rows (chunk, counts) of a task's sketch."""
 
     def make(batches):
-        counts = np.zeros(SLOTS, dtype=np.int64)
+        counts = np.zeros(SLOTS, dtype=np.int32)
         for batch in batches:
             sizes, keys = [], []
-            for own in shingle_sets(batch, shingle):
+            for own in _sets(batch, shingle):
                 sizes.append(len(own))
                 keys.append(np.array([words.mix(own, 1).sum(), words.mix(own, 2).sum()], dtype=np.uint64).tobytes() if len(own) else None)
                 np.add.at(counts, _slots(own), 1)
@@ -68,7 +77,7 @@ def _frequencies(sketch: DataFrame) -> np.ndarray:
         total = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(counts.as_buffer(), dtype=np.int64)
+                own = np.frombuffer(counts.as_buffer(), dtype=np.int32).astype(np.int64)
                 total[chunk] = total[chunk] + own if chunk in total else own
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], names=["chunk", "counts"])
 
@@ -92,14 +101,14 @@ def chosen_prefix(shared: np.ndarray, least: int) -> tuple[int, int]:
     return int(lengths[best]), int(matches[best])
 
 
-def _prefixes(docs: DataFrame, nodes: DataFrame, frequencies: np.ndarray, shingle: int, percent: int) -> DataFrame:
+def _prefixes(docs: DataFrame, copies: DataFrame, frequencies: np.ndarray, shingle: int, percent: int) -> DataFrame:
     """(node, size, front, items): the prefix of every node that can be linked at all; its first `front` members may be the first common one."""
     shared = docs.sparkSession.sparkContext.broadcast(frequencies)
 
     def make(batches):
         for batch in batches:
             found = []
-            for i, own in enumerate(shingle_sets(batch, shingle)):
+            for i, own in enumerate(_sets(batch, shingle)):
                 size, least = len(own), -(-percent * len(own) // 100)
                 if least >= size and 100 * size < percent * (size + 1):
                     continue  # neither a smaller nor a larger set is close enough
@@ -113,7 +122,32 @@ def _prefixes(docs: DataFrame, nodes: DataFrame, frequencies: np.ndarray, shingl
                                                   pa.array(items, pa.list_(pa.int64()))], names=["node", "size", "front", "items"])
 
     made = docs.where("id is not null").select("id", "text").mapInArrow(make, "node long, size long, front long, items array<long>")
-    return made.join(nodes, "node", "left_semi")
+    return made.join(copies.select(F.col("a").alias("node")), "node", "left_anti")
+
+
+def _repeated_members(prefixes: DataFrame) -> DataFrame:
+    """(item, own): the members in front of the nodes' prefixes, without most of those that occur once.
+
+    A bitmap of fixed size says which to leave out. It may let others through, never too few.
+    """
+    slot = F.shiftrightunsigned("item", 64 - MET_BITS)
+    slots = prefixes.select(F.explode(F.slice("items", F.lit(1), F.col("front").cast("int"))).alias("item")).select(slot.cast("int").alias("slot"))
+    shared = prefixes.sparkSession.sparkContext.broadcast(
+        membership_bitmap(slots.groupBy("slot").count().where("count > 1").select("slot"), 1 << MET_BITS))
+
+    def make(batches):
+        for batch in batches:
+            fronts, items = batch.column("front").to_numpy(), batch.column("items")
+            begins = np.concatenate([[0], np.cumsum(items.value_lengths().to_numpy())])[:-1]
+            at = np.arange(fronts.sum()) - np.repeat(np.cumsum(fronts) - fronts, fronts)
+            item = items.flatten().to_numpy()[np.repeat(begins, fronts) + at]
+            keep = np.flatnonzero(members(shared.value, (item.view(np.uint64) >> np.uint64(64 - MET_BITS)).astype(np.int64)))
+            row = pa.array(np.repeat(np.arange(len(fronts)), fronts)[keep])
+            yield pa.RecordBatch.from_arrays([pa.array(item[keep]), batch.column("node").take(row), batch.column("size").take(row), pa.array(at[keep])],
+                                             names=["item", "node", "size", "at"])
+
+    return (prefixes.mapInArrow(make, "item long, node long, size long, at long")
+            .select("item", F.struct("node", "size", "at").alias("own")))
 
 
 def _least_overlap(size_a, size_b, percent: int):
@@ -156,14 +190,13 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     made = hashed.where("chunk is null").select("id", "n_shingles", "set_key")
     sets = made.where("set_key is not null and id is not null")
     first = stored(sets.groupBy("set_key").agg(F.min("id").alias("node")), "nodes")
-    copies = sets.join(first, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b"))
+    copies = stored(sets.join(first, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b")), "copies")
     frequencies = _frequencies(hashed.where("chunk is not null").select("chunk", "counts"))
 
-    prefixes = stored(_prefixes(docs, first.select("node"), frequencies, shingle, percent), "prefixes")
-    places = prefixes.select("node", "size", F.posexplode(F.slice("items", F.lit(1), F.col("front").cast("int"))).alias("at", "item"))
-    members = places.select("item", F.struct("node", "size", "at").alias("own"))
-    met = members.groupBy("item").agg(F.min("own").alias("least"), F.max("own.node").alias("last")).where("least.node < last")
-    lists = stored(members.join(met.select("item", "least"), "item"), "lists")
+    prefixes = stored(_prefixes(docs, copies, frequencies, shingle, percent), "prefixes")
+    repeated = _repeated_members(prefixes)
+    met = repeated.groupBy("item").agg(F.min("own").alias("least"), F.max("own.node").alias("last")).where("least.node < last")
+    lists = stored(repeated.join(met.select("item", "least"), "item"), "lists")
     to_least = lists.where((F.col("own.node") != F.col("least.node")) & _meeting("own", "least", percent))
     tried = stored(_sharing_enough(to_least.select(F.col("own.node").alias("a"), F.col("least.node").alias("b")).distinct(), prefixes, percent), "pairs")
     links = confirmed_pairs(tried, docs, shingle, percent)
