@@ -8,6 +8,7 @@ least sufficient room. A segment tree indexed by remaining room finds that windo
 from __future__ import annotations
 
 import json
+import re
 import zlib
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from parcelstat.llm.storage import stored
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# White space as the pattern above has it, in runs that would exhaust its search for the last sign.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{10000,}")
 PIECES_PER_GROUP = 50_000
 
 
@@ -36,6 +39,22 @@ def vocabulary(tokenizer_json: str) -> tuple[dict[bytes, int], dict[str, int]]:
     return {bytes(code[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in added}, added
 
 
+def token_ids(encoding, text: str) -> list[int]:
+    """Ids of a text of any length, added tokens included.
+
+    A run of white space is one piece, but for its last sign, which goes with a word after it.
+    Long runs are cut out by this rule before the pattern splits the rest.
+    """
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end()
+        if end < len(text) and not text.startswith(tuple(encoding.special_tokens_set), end):
+            end -= 1
+        ids += encoding.encode(text[at:run.start()], allowed_special="all") + encoding._encode_single_piece(text[run.start():end])
+        at = end
+    return ids + encoding.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id",
                  text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Tokenise every whole text, add `end_id`, and cut it into windows and one remainder.
@@ -55,7 +74,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, window: int = 2048, end_i
         for batch in batches:
             rows, starts, lengths, sums, totals, cut = [], [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(encoding, text.as_py() or ""), end_id], dtype="<u4")
                 for start in range(0, len(ids), window):
                     piece = ids[start:start + window]
                     rows.append(row)

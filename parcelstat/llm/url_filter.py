@@ -4,7 +4,8 @@ Addresses that the list decides are the labelled ones; the others say nothing ab
 block. FP-growth finds combinations of address tokens that occur often enough and nearly only
 in blocked addresses. A combination whose addresses nearly all fall under one listed rule only
 restates that rule, and would spread it to addresses that its author left out; what several
-listed rules have in common is taken as a reason to block. An inverted
+listed rules have in common is taken as a reason to block. Tokens that occur in exactly the same
+addresses are mined as one, so a long address doesn't multiply the combinations. An inverted
 index from each rule's rarest token finds the addresses that a rule matches.
 """
 
@@ -50,17 +51,30 @@ def address_tokens() -> Column:
     return F.array_sort(F.array_distinct(F.concat(parts("host", "host="), parts("path", "path="))))
 
 
-def mined_rules(addresses: DataFrame, support: float = 0.0005, confidence: float = 0.95, most_tokens: int = 3) -> DataFrame:
+def merged_tokens(addresses: DataFrame) -> DataFrame:
+    """(tokens, items): each distinct token set with the tokens that always occur together joined to one item."""
+    sets = stored(addresses.select("tokens").distinct(), "token_sets")
+    posted = sets.select("tokens", F.explode("tokens").alias("token"))
+    where = posted.groupBy("token").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("tokens")).alias("x"), F.bit_xor(F.xxhash64("tokens", F.lit(1))).alias("y"))
+    together = where.groupBy("n", "x", "y").agg(F.array_sort(F.collect_list("token")).alias("same"))
+    items = together.select(F.array_join("same", " ").alias("item"), F.explode("same").alias("token"))
+    return posted.join(items, "token").groupBy("tokens").agg(F.collect_set("item").alias("items"))
+
+
+def mined_rules(addresses: DataFrame, support: float = 0.0005, confidence: float = 0.95) -> DataFrame:
     """(tokens, confidence, support): token combinations that blocked addresses of several listed rules share.
 
     `addresses`: tokens, and the rule and verdict of the list. A combination that contains a
-    shorter rule is left out.
+    shorter rule is left out. One that occurs in a single address can't rest on several rules, so
+    the support is that of two addresses at least.
     """
     marks = F.array(F.lit(BLOCKED), F.concat(F.lit(LISTED), "rule"))
-    items = addresses.select(F.when(F.col("verdict") == "block", F.concat("tokens", marks)).otherwise(F.col("tokens")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(items)
+    marked = addresses.join(merged_tokens(addresses), "tokens")
+    items = marked.select(F.when(F.col("verdict") == "block", F.concat("items", marks)).otherwise(F.col("items")).alias("items"))
+    least = min(1.0, max(support, 1.5 / max(1, addresses.count())))
+    model = FPGrowth(itemsCol="items", minSupport=least, minConfidence=confidence).fit(items)
     plain = ~F.exists("antecedent", lambda t: (t == BLOCKED) | t.startswith(LISTED))
-    found = stored(model.associationRules.where((F.size("antecedent") <= most_tokens) & plain)
+    found = stored(model.associationRules.where(plain)
                    .select(F.array_sort("antecedent").alias("tokens"), F.element_at("consequent", 1).alias("mark"), "confidence", "support")
                    .where((F.col("mark") == BLOCKED) | F.col("mark").startswith(LISTED)), "rules")
     restated = found.where(F.col("mark") != BLOCKED).select("tokens").distinct()
@@ -68,7 +82,8 @@ def mined_rules(addresses: DataFrame, support: float = 0.0005, confidence: float
     part = F.concat(F.transform("tokens", lambda t: F.array(t)), F.transform("tokens", lambda t: F.array_remove(F.col("tokens"), t)))
     longer = rules.where(F.size("tokens") > 1).select("tokens", F.explode(part).alias("part"))
     covered = longer.join(rules.select(F.col("tokens").alias("part")), "part").select("tokens").distinct()
-    return rules.join(covered, "tokens", "left_anti")
+    return (rules.join(covered, "tokens", "left_anti")
+            .withColumn("tokens", F.array_sort(F.flatten(F.transform("tokens", lambda t: F.split(t, " "))))))
 
 
 def matched_tokens(tokens: DataFrame, rules: DataFrame) -> DataFrame:

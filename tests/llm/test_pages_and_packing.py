@@ -45,12 +45,20 @@ def test_ids_equal_those_of_the_files_own_library(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     # Made-up texts with end marks in odd places.
     texts = ["é <|endoftext|>", "<|endoftext|><|endoftext|>", "one  <|endoftext|>  two\n\n<|endoftext|>'s", "<|endoftext|", "no mark, 12 words"]
+    texts += [before + space * 10_001 + after for before in ("", "word") for space in (" ", "\n", " \t") for after in ("", "next", "<|endoftext|>", "\x1c", "\n.")]
     own = Tokenizer.from_file(file)
-    found = {r.doc_id: r.ids for r in token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file).collect()}
+    found = {r.doc_id: r.ids for r in token_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), file, window=1 << 20).collect()}
     assert found == {i: [*own.encode(text, add_special_tokens=False).ids, 1] for i, text in enumerate(texts)}
     assert found[1] == [50256, 50256, 1]
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a tokenizer file")
+@pytest.mark.parametrize("after", ["", "word"])
+def test_millions_of_spaces(spark, after):
+    docs = spark.createDataFrame([(1, " " * 2_000_000 + after)], "doc_id long, text string")
+    assert token_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), with_ids=False).first().doc_tokens > 1
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "<p>é\r\n\r\nWARC/1.1\r\n\r\n</p>" * 60
     pages = spark.createDataFrame([(1, "http://a.b/c d", long), (2, None, long), (3, "http://a.b", None), (None, "x", "y\n")], "page_id long, url string, html string")
@@ -80,6 +88,16 @@ def test_mined_rules_decide_addresses_outside_the_list(spark):
     assert {i: found[i] for i in open_ones} == dict.fromkeys(open_ones, "block") | {101: "allow", 102: "allow"}
 
 
+def test_long_blocked_address(spark):
+    """Each subset of a long address is a combination; those that say the same are mined once."""
+    words = "/".join(f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40))
+    urls = [f"http://a{i}.org/news/{i}" for i in range(50)] + [f"http://b.net/{words}", f"http://b.com/ads/{words}", f"http://b.info/{words}"]
+    pages = spark.createDataFrame([*enumerate(urls)], "page_id long, url string")
+    found = {r.page_id: r.verdict for r in judged_addresses(pages, [("block", "net/"), ("block", "com/ads/"), ("allow", "org/")]).collect()}
+    assert [found[i] for i in (0, 50, 51, 52)] == ["allow", "block", "block", "block"]
+    assert judged_addresses(pages.limit(0), RULES).count() == 0
+
+
 def test_main_text():
     page = ("<html><head><title>t</title></head><body><nav><a>Home</a></nav><article><h1>Head &amp; line</h1><p>First, long   text.<br>More."
             "<p>Second.</p><div class='comments'><p>Nice!</p></div></article><footer>End</footer><script>var a='</p>'</script>")
