@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from parcelstat.operators import clean as C
 from parcelstat.operators import model as M
 from parcelstat.session import table_root
-from parcelstat.sources import RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables, write_table
-from parcelstat.sources.sinks import write_many, write_observed
+from parcelstat.sources import (RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables, current_version, write_many,
+                                write_observed, write_table)
 
 
 def _root(spark: SparkSession, out_dir: str | None) -> str:
@@ -37,8 +37,9 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
                       fmt: str = "parquet") -> DataFrame:
     """Read each raw source with its declared schema and keep a typed copy.
 
-    The copy is a data folder for all other jobs. Nothing is dropped or fixed. CSV sources are parsed in FAILFAST mode, so a
-    date that does not parse stops the job.
+    The copy is a data folder for all other jobs: `typed_folder` names it. Nothing is dropped or
+    fixed. In CSV sources a value that does not convert to its declared type stops the job. All
+    tables are replaced at once; if one fails, the earlier copy stays in use.
     """
     root = _root(spark, out_dir) + "/raw"
     raw = RawTables(spark, data_dir, fmt)
@@ -47,6 +48,14 @@ def ingest_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.createDataFrame(rows, "table_name string, row_count bigint, column_count int")
 
 
+def typed_folder(spark: SparkSession, out_dir: str | None = None) -> str:
+    """The data folder with the typed copy of the sources that was completed last."""
+    found = current_version(spark, _root(spark, out_dir) + "/raw")
+    if found is None:
+        raise FileNotFoundError("the sources have not been loaded yet")
+    return found
+
+
 CLEANED = ("order_payments", "products", "category_names")
 
 
@@ -80,7 +89,8 @@ def clean_raw_tables(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 def read_cleaned(spark: SparkSession, out_dir: str | None = None) -> dict[str, DataFrame]:
     """The tables that `clean_raw_tables` has written."""
-    return {name: spark.read.parquet(f"{_root(spark, out_dir)}/clean/{name}") for name in CLEANED}
+    folder = current_version(spark, _root(spark, out_dir) + "/clean")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in CLEANED}
 
 
 def build_fact_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

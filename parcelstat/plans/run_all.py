@@ -46,8 +46,8 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Sources in `data_dir` are Parquet or, with `fmt`, CSV. All later stages read the typed
     copy, and each table is built once.
     """
+    typed = ""
     root = (out_dir or table_root(spark)).rstrip("/")
-    typed = root + "/raw"
     model: dict[str, DataFrame] = {}
     report: list[tuple] = []
 
@@ -64,6 +64,12 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     def count_of(df: DataFrame) -> int:
         return df.count()
 
+    def ingest() -> int:
+        nonlocal typed
+        tables = count_of(model_jobs.ingest_raw_tables(spark, data_dir, root, fmt))
+        typed = model_jobs.typed_folder(spark, root)
+        return tables
+
     def build() -> int:
         written, sizes = model_jobs.write_star_schema(spark, typed, root, model_jobs.read_cleaned(spark, root))
         model.update(written)
@@ -79,7 +85,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         return checks.count()
 
     stages = [
-        ("ingest", "ingest_raw_tables", lambda: count_of(model_jobs.ingest_raw_tables(spark, data_dir, root, fmt))),
+        ("ingest", "ingest_raw_tables", ingest),
         ("profile", "profile_raw_tables", lambda: count_of(profiling.profile_raw_tables(spark, typed, root))),
         ("clean", "clean_raw_tables", lambda: count_of(model_jobs.clean_raw_tables(spark, typed, root))),
         ("model", "build_star_schema", build),

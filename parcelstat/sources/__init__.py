@@ -2,7 +2,8 @@
 
 from parcelstat.sources.raw import (RAW_GRAIN, RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables,
                                     read_raw, source_tag)
-from parcelstat.sources.sinks import read_if_written, write_csv, write_many, write_observed, write_table
+from parcelstat.sources.sinks import write_many, write_observed, write_table
+from parcelstat.sources.versions import current_version, read_if_written, read_table
 
-__all__ = ["RAW_GRAIN", "RAW_KEYS", "RAW_SCHEMAS", "RAW_TABLES", "RawTables", "read_if_written",
-           "read_raw", "source_tag", "write_csv", "write_many", "write_observed", "write_table"]
+__all__ = ["RAW_GRAIN", "RAW_KEYS", "RAW_SCHEMAS", "RAW_TABLES", "RawTables", "current_version",
+           "read_if_written", "read_raw", "read_table", "source_tag", "write_many", "write_observed", "write_table"]

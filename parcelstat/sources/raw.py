@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _S = T.StringType()
@@ -85,7 +86,8 @@ RAW_GRAIN: dict[str, str] = {
     "category_names": "one product category with its English name",
 }
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Dates in CSV files, with up to six digits for the fraction of a second.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -101,22 +103,26 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     """Read one raw source with its declared schema.
 
     Parquet sources are read with the schema as given (a type mismatch fails
-    the read). CSV sources are parsed in FAILFAST mode, so a date that does not
-    parse stops the job instead of silently becoming null.
+    the read). CSV sources are a file or a folder of files with a header; fields may be
+    quoted, with quotes doubled and any line break inside. A header with other columns, or a
+    value that does not convert to its declared type, stops the job. Empty fields are null;
+    text is kept as it is otherwise.
     """
     schema = RAW_SCHEMAS[name]
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return (spark.read.schema(schema)
+        rows = (spark.read.schema(schema)
                 .option("header", True)
                 .option("quote", '"')
                 .option("escape", '"')
                 .option("multiLine", True)
                 .option("mode", "FAILFAST")
+                .option("enforceSchema", False)
                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
                 .csv(path))
+        return rows.select(*(F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == _S else f.name for f in schema.fields))
     raise ValueError(f"unsupported source format: {fmt}")
 
 

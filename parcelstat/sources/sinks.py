@@ -1,80 +1,63 @@
-"""Writing tables: one Parquet folder per table, replacing earlier output."""
+"""Writing tables as Parquet. An earlier table stays in use until the new one is complete and checked."""
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from parcelstat.sources.versions import next_version, switch_version
 
-def write_table(df: DataFrame, root: str, name: str, partition_by=None,
-                mode: str = "overwrite") -> DataFrame:
-    """Write `df` to `<root>/<name>` and return the written table.
-
-    Reading the written table back cuts the lineage, so later stages start
-    from the stored files rather than recomputing the plan (and survive lost
-    executors without redoing upstream shuffles).
-    """
-    path = f"{root.rstrip('/')}/{name}"
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
-def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at `path`, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as missing:
-        if missing.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+# Independent tables written at once: each write is its own Spark job, and
+# concurrent jobs let small tables use executors a large write leaves idle.
+WRITE_THREADS = 8
 
 
-def write_csv(df: DataFrame, root: str, name: str) -> str:
-    """Write a small result table as one CSV file with a header."""
-    path = f"{root.rstrip('/')}/{name}"
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
-    return path
+def _write_counted(df: DataFrame, path: str, expected_rows: int | DataFrame | None, what: str) -> tuple[DataFrame, int]:
+    """Write Parquet files while counting their rows in the same pass; a wrong count raises."""
+    if isinstance(expected_rows, DataFrame):
+        expected_rows = expected_rows.count()
+    seen = Observation(f"rows of {what}")
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    rows = seen.get["rows"]
+    if expected_rows is not None and rows != expected_rows:
+        raise AssertionError(f"{what}: expected {expected_rows} rows, wrote {rows}; the earlier table is still in use")
+    return df.sparkSession.read.parquet(path), rows
 
 
 def write_observed(df: DataFrame, root: str, name: str, expected_rows: int | None = None,
                    what: str | None = None) -> tuple[DataFrame, int]:
-    """Write a table while counting its rows in the same pass.
+    """Replace the table `name` below `root`; returns it read back, with its row count.
 
-    When `expected_rows` is given, a different count stops the job.
+    Reading it back cuts the lineage, so later stages start from the stored files. With
+    `expected_rows`, another count stops the job before the table is replaced.
     """
-    obs = Observation(f"rows_{name}")
-    written = write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), root, name)
-    rows = obs.get["rows"]
-    if expected_rows is not None and rows != expected_rows:
-        raise AssertionError(f"{what or name}: expected {expected_rows} rows, wrote {rows}")
-    return written, rows
+    path = next_version(df.sparkSession, f"{root.rstrip('/')}/{name}")
+    written = _write_counted(df, path, expected_rows, what or name)
+    switch_version(df.sparkSession, path)
+    return written
 
 
-# Independent tables written at once: each write is its own Spark job, and
-# concurrent jobs let small tables use executors a large write leaves idle.
-WRITE_THREADS = 8
+def write_table(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Replace the table `name` below `root` and return it read back."""
+    return write_observed(df, root, name)[0]
 
 
 def write_many(tables: list[tuple[str, DataFrame, int | DataFrame | None, str | None]],
                root: str) -> dict[str, tuple[DataFrame, int]]:
-    """Write (name, frame, expected rows, label) entries as concurrent jobs.
+    """Replace a set of tables at once: (name, frame, expected rows, label) entries, written as concurrent jobs.
 
-    The expected rows may be a number or a frame whose row count is taken in
-    the same thread. Returns name -> (written table, rows written). A failed
-    write or a wrong row count raises after the other writes finish.
+    The expected rows may be a number or a frame whose row count is taken in the same thread.
+    Returns name -> (written table, rows written). The set is in `current_version(root)`, one
+    folder for each name. A failed write or a wrong row count raises after the other writes
+    finish, and the earlier set stays in use.
     """
-    def one(df, name, expected, what):
-        if isinstance(expected, DataFrame):
-            expected = expected.count()
-        return write_observed(df, root, name, expected, what)
-
-    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(tables)))) as pool:
-        futures = {name: pool.submit(one, df, name, expected, what)
+    spark = tables[0][1].sparkSession
+    path = next_version(spark, root.rstrip("/"))
+    with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tables))) as pool:
+        futures = {name: pool.submit(_write_counted, df, f"{path}/{name}", expected, what or name)
                    for name, df, expected, what in tables}
-    return {name: future.result() for name, future in futures.items()}
+    written = {name: future.result() for name, future in futures.items()}
+    switch_version(spark, path)
+    return written

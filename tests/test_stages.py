@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from parcelstat import session
 from parcelstat.operators import profile as P
 from parcelstat.plans import check_jobs, model_jobs, profiling, question_jobs, run_all
-from parcelstat.sources import RAW_SCHEMAS, RAW_TABLES, RawTables
+from parcelstat.sources import RAW_SCHEMAS, RAW_TABLES, RawTables, current_version, read_table
 
 
 @pytest.fixture
 def copied(sf0001, tmp_path):
     """A copy of the smallest data folder that a test may change."""
-    return shutil.copytree(sf0001, tmp_path / "data")
+    return shutil.copytree(sf0001, tmp_path / "data", copy_function=shutil.copyfile)
 
 
 def replaced(spark, folder, name, change):
@@ -29,14 +29,13 @@ def test_csv_sources_go_through_every_stage(spark, sf0001, tmp_path):
     source, out = tmp_path / "csv", str(tmp_path / "out")
     for name in RAW_TABLES:
         (RawTables(spark, sf0001)[name].write.option("header", True).option("escape", '"')
-         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(f"{source}/{name}.csv"))
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(f"{source}/{name}.csv"))
     report = run_all.run_all_jobs(spark, str(source), out, fmt="csv").collect()
     assert [r["stage"] for r in report[:5]] == ["ingest", "profile", "clean", "model", "validate"]
     assert all(r["status"] == "OK" for r in report), report
     assert len(report) == 5 + len(run_all.QUESTION_JOBS)
-    answer = spark.read.parquet(f"{out}/answers/q1_baseline").first().asDict()
-    # CSV holds whole seconds, so durations differ by less than one.
-    assert answer == pytest.approx(question_jobs.q1_baseline(spark, sf0001).first().asDict(), abs=1 / 86400)
+    answer = read_table(spark, f"{out}/answers", "q1_baseline").first().asDict()
+    assert answer == pytest.approx(question_jobs.q1_baseline(spark, sf0001).first().asDict())
 
 
 def test_a_date_that_does_not_parse_stops_the_run(spark, tmp_path):
@@ -56,7 +55,7 @@ def test_a_repeated_product_leaves_the_earlier_fact_in_place(spark, copied, tmp_
     replaced(spark, copied, "products", lambda p: p.union(p.limit(1)))
     with pytest.raises(ValueError, match="product_id .* is on 2 rows"):
         model_jobs.build_fact_orders(spark, str(copied), out)
-    assert spark.read.parquet(f"{out}/fact_orders").count() == before
+    assert read_table(spark, out, "fact_orders").count() == before
 
 
 def test_a_changed_order_fails_the_known_results(spark, copied, tmp_path):
@@ -76,7 +75,7 @@ def test_a_changed_order_fails_the_known_results(spark, copied, tmp_path):
 def test_column_descriptions_survive_later_runs(spark, sf0001, tmp_path):
     out, schema = str(tmp_path / "out"), "table_name string, column_name string, description string"
     written = lambda: {(r["table_name"], r["column_name"]): r["description"] for r in
-                       spark.read.parquet(f"{out}/profile/column_dictionary").where("description is not null").collect()}
+                       spark.read.parquet(f"{current_version(spark, out + '/profile')}/column_dictionary").where("description is not null").collect()}
     profiling.profile_raw_tables(spark, sf0001, out, spark.createDataFrame([("sellers", "seller_id", "who sells")], schema))
     found = profiling.profile_raw_tables(spark, sf0001, out)
     assert written() == {("sellers", "seller_id"): "who sells"}
