@@ -286,3 +286,24 @@ def name_variants(df: DataFrame, col: str, name: str) -> DataFrame:
     matched = counts.withColumn("_s", s).filter(
         F.col("_s").contains(name) & ~F.col("_s").rlike(followed))
     return matched.select(F.lit(col).alias("column_name"), "raw_value", "rows")
+
+
+def column_contents(df: DataFrame, table_name: str) -> DataFrame:
+    """What each column of a table holds: table_name, column_name, rows, missing (nulls), distinct_values and characters.
+
+    characters is the total length of a text column, and null for other types. Long texts are
+    compared by their digest, so one narrow row for each distinct value is shuffled.
+    """
+    text = {f.name for f in df.schema.fields if f.dataType.typeName() == "string"}
+    value = F.col("value")
+    cells = df.select(F.explode(F.array(*(
+        F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").cast("string").alias("value")) for i, c in enumerate(df.columns)))).alias("cell")).select("cell.*")
+    short = F.when(F.length(value) > 32, F.concat(F.lit("#"), F.md5(value))).otherwise(value)
+    values = cells.groupBy("position", short.alias("value")).agg(F.count("*").alias("rows"), F.sum(F.length(value)).alias("characters"))
+    found = values.groupBy("position").agg(F.sum("rows").alias("rows"), F.sum(F.when(value.isNull(), F.col("rows"))).alias("missing"),
+                                           F.count("value").alias("distinct_values"), F.sum("characters").alias("characters"))
+    columns = df.sparkSession.createDataFrame([(i, c, c in text) for i, c in enumerate(df.columns)], "position int, column_name string, is_text boolean")
+    count = lambda c: F.coalesce(c, F.lit(0)).cast("bigint")
+    return columns.join(found, "position", "left").select(
+        F.lit(table_name).alias("table_name"), "column_name", *(count(c).alias(c) for c in ("rows", "missing", "distinct_values")),
+        F.when(F.col("is_text"), count("characters")).alias("characters"))

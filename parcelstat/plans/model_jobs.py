@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from parcelstat.operators import clean as C
 from parcelstat.operators import model as M
+from parcelstat.operators.frames import union_all
+from parcelstat.operators.profile import column_contents
 from parcelstat.session import table_root
 from parcelstat.sources import (RAW_KEYS, RAW_SCHEMAS, RAW_TABLES, RawTables, current_version, write_many,
                                 write_observed, write_table)
@@ -56,6 +58,18 @@ def typed_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return found
 
 
+def load_csv_exports(spark: SparkSession, export_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the CSV exports of all sources into the typed tables and report what every column holds.
+
+    `export_dir` has a file or a folder of files for each source, such as sellers.csv. If any
+    value does not convert, nothing is replaced. Returns one row for each table and column: rows,
+    missing, distinct_values and characters (see `column_contents`).
+    """
+    ingest_raw_tables(spark, export_dir, out_dir, fmt="csv")
+    typed = RawTables(spark, typed_folder(spark, out_dir))
+    return union_all([column_contents(typed[name], name) for name in RAW_TABLES])
+
+
 CLEANED = ("order_payments", "products", "category_names")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -99,11 +99,19 @@ def source_tag(data_dir: str) -> str:
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _money(name: str) -> Column:
+    """A money field read as text. The CSV reader itself takes '12,50' for 1250 and rounds '12.505'."""
+    text = F.col(name)
+    wrong = F.concat(F.lit(f"malformed {name}: "), text)
+    return (F.when(text.isNull() | text.rlike(r"^-?[0-9]{1,16}(\.[0-9]{1,2})?$"), text.cast(_MONEY))
+            .otherwise(F.raise_error(wrong).cast(_MONEY)).alias(name))
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw source with its declared schema.
 
     Parquet sources are read with the schema as given (a type mismatch fails
-    the read). CSV sources are a file or a folder of files with a header; fields may be
+    the read). CSV sources are a file or a folder of files with a header. Rows end with a line feed; fields may be
     quoted, with quotes doubled and any line break inside. A header with other columns, or a
     value that does not convert to its declared type, stops the job. Empty fields are null;
     text is kept as it is otherwise.
@@ -113,16 +121,19 @@ def read_raw(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet"
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        rows = (spark.read.schema(schema)
+        as_text = T.StructType([T.StructField(f.name, _S) if f.dataType == _MONEY else f for f in schema.fields])
+        rows = (spark.read.schema(as_text)
                 .option("header", True)
                 .option("quote", '"')
                 .option("escape", '"')
                 .option("multiLine", True)
+                .option("lineSep", "\n")
                 .option("mode", "FAILFAST")
                 .option("enforceSchema", False)
                 .option("timestampNTZFormat", TIMESTAMP_FORMAT)
                 .csv(path))
-        return rows.select(*(F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == _S else f.name for f in schema.fields))
+        return rows.select(*(_money(f.name) if f.dataType == _MONEY else F.nullif(f.name, F.lit("")).alias(f.name) if f.dataType == _S else f.name
+                             for f in schema.fields))
     raise ValueError(f"unsupported source format: {fmt}")
 
 
