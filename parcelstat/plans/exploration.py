@@ -195,16 +195,18 @@ def drillthrough_orders(orders: DataFrame, lines: DataFrame, reviews: DataFrame,
 
 def drillthrough_state_orders(orders: DataFrame, lines: DataFrame, reviews: DataFrame, customers: DataFrame,
                               state: str | None = None) -> DataFrame:
-    """Late delivered orders of one customer state (default: the one with most of them, ties: smaller code)."""
-    late = with_state(delivered_orders(orders).filter(F.col("is_late")), customers)
+    """Every delivered order of one customer state (default: the one with most late orders, ties: smaller code)."""
+    delivered = with_state(delivered_orders(orders), customers)
     if state is None:
-        top = (late.filter(F.col("customer_state").isNotNull()).groupBy("customer_state").count()
-               .orderBy(F.desc("count"), "customer_state").limit(1))
-        late = late.join(top.select("customer_state"), "customer_state", "left_semi")
+        top = (delivered.filter("is_late").groupBy("customer_state").count()
+               .orderBy(F.desc("count"), "customer_state").limit(1).select("customer_state"))
+        chosen = delivered.join(top, "customer_state", "left_semi")
     else:
-        late = late.filter(F.col("customer_state") == state)
-    summary = line_summary(lines).select("order_id", "seller_count", "shipping_deadline")
-    return _late_order_details(late.join(summary, "order_id", "left"), reviews)
+        chosen = delivered.filter(F.col("customer_state") == state)
+    return (chosen.join(line_summary(lines).select("order_id", "seller_id"), "order_id", "left")
+            .join(latest_review(reviews), "order_id", "left")
+            .select("order_id", "customer_state", "seller_id", "purchase_date", "carrier_handoff_date", "delivered_date",
+                    "estimated_date", "delivery_variance", "is_late", "review_score"))
 
 
 def _late_order_details(late: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ def drillthrough_orders(spark: SparkSession, data_dir: str, seller_id: str | Non
 
 
 def drillthrough_state_orders(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """Late delivered orders of one customer state (default: the state with most of them)."""
+    """Delivered orders of one customer state (default: the state with most late ones)."""
     raw = RawTables(spark, data_dir)
     return X.drillthrough_state_orders(raw["shop_orders"], raw["order_lines"], raw["order_reviews"],
                                        raw["shop_customers"], state)

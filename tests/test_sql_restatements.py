@@ -3,13 +3,14 @@ on the test tables, including the table copy with nulls and repeated keys."""
 
 import pytest
 
-from parcelstat.plans import (check_jobs, exploration_jobs, model_jobs, profiling, question_jobs,
-                              stream_jobs)
+from parcelstat.plans import (check_jobs, exploration_jobs, followup_jobs, model_jobs, profiling,
+                              question_jobs, stream_jobs)
 from parcelstat.plans.sql import load_sql, sql_names
 
 from compare import assert_same
 
-JOB_MODULES = [question_jobs, model_jobs, check_jobs, exploration_jobs, profiling, stream_jobs]
+JOB_MODULES = [question_jobs, model_jobs, check_jobs, exploration_jobs, followup_jobs, profiling,
+               stream_jobs]
 
 
 def job_for(name):
