@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelstat.plans import followups as U
-from parcelstat.sources import RawTables
+from parcelstat.plans import late_risk as R
+from parcelstat.session import table_root
+from parcelstat.sources import RawTables, write_table
 
 
 def order_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,3 +51,16 @@ def inner_join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that each analysis loses where tables are joined."""
     raw = RawTables(spark, data_dir)
     return U.inner_join_losses(raw["shop_orders"], raw["shop_customers"], raw["order_lines"], raw["order_reviews"])
+
+
+def late_risk_scores(spark: SparkSession, data_dir: str, cutoff: dt.date = R.CUTOFF, out_dir: str | None = None) -> DataFrame:
+    """Risk of a late delivery for every order bought from the cutoff day on.
+
+    Writes the scores, and in late_risk_quality the share of pairs of a late and an on-time order
+    that they put in the right order.
+    """
+    raw, root = RawTables(spark, data_dir), f"{(out_dir or table_root(spark)).rstrip('/')}/late_risk"
+    facts = write_table(R.facts_at_purchase(raw["shop_orders"], raw["shop_customers"], raw["order_lines"], raw["products"], raw["sellers"]), root, "facts_at_purchase")
+    scores = write_table(R.late_risk_scores(facts, cutoff), root, "late_risk_scores")
+    write_table(spark.createDataFrame([(cutoff, R.ordered_pairs(scores))], "cutoff date, ordered_pairs double"), root, "late_risk_quality")
+    return scores

@@ -81,10 +81,11 @@ def prefix_points(zip_points: DataFrame) -> DataFrame:
 
 
 def great_circle_km(lat_a, lng_a, lat_b, lng_b) -> Column:
-    """Distance along the surface between two points in degrees."""
+    """Distance along the surface between two points in degrees; null if a coordinate is."""
     lat_a, lng_a, lat_b, lng_b = (F.radians(c) for c in (lat_a, lng_a, lat_b, lng_b))
     half = lambda a, b: F.pow(F.sin((b - a) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(F.lit(1.0), F.sqrt(half(lat_a, lat_b) + F.cos(lat_a) * F.cos(lat_b) * half(lng_a, lng_b))))
+    chord = F.sqrt(half(lat_a, lat_b) + F.cos(lat_a) * F.cos(lat_b) * half(lng_a, lng_b))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.when(chord > 1, 1.0).otherwise(chord))
 
 
 def with_distance(orders: DataFrame, customers: DataFrame, sellers: DataFrame, zip_points: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ WITH z AS (
   FROM order_lines GROUP BY order_id HAVING count(DISTINCT seller_id) = 1
 ), d AS (
   SELECT coalesce(order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE, false) AS late, l.freight, date_diff('microsecond', order_purchase_timestamp, order_delivered_customer_date) / 86400e6 AS days,
-         6371 * acos(least(1, greatest(-1, sin(radians(a.lat)) * sin(radians(b.lat)) + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lng - b.lng))))) AS km
+         CASE WHEN a.lat + b.lat IS NOT NULL THEN 6371 * acos(least(1, greatest(-1, sin(radians(a.lat)) * sin(radians(b.lat)) + cos(radians(a.lat)) * cos(radians(b.lat)) * cos(radians(a.lng - b.lng))))) END AS km
   FROM shop_orders o JOIN l ON l.order_id = o.order_id
   LEFT JOIN shop_customers c ON c.customer_id = o.customer_id LEFT JOIN sellers s ON s.seller_id = l.seller_id
   LEFT JOIN z a ON a.prefix = c.customer_zip_code_prefix LEFT JOIN z b ON b.prefix = s.seller_zip_code_prefix

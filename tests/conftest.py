@@ -40,3 +40,8 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(data_root(), "odd")
+
+
+@pytest.fixture(scope="session")
+def data_dir_large() -> str:
+    return os.path.join(data_root(), "sf0.1")
