@@ -1,7 +1,8 @@
 """Exact top-k search by BM25 over sharded inverted indexes.
 
 Documents are dealt to shards of bounded size and queries to parts of bounded size; every
-shard scores every query. All distinct words of a query text count. Words that many documents
+shard scores every query. A shard's documents stream past the queries in small indexes, of which
+one is held at a time, so shards can be large and queries are copied to few of them. All distinct words of a query text count. Words that many documents
 have are scored for many queries at once as a matrix product, the others from their postings.
 Document frequencies and the mean length are those of all documents, so the shards' results
 merge exactly. Bounds on scores are not used: in queries as long as documents the common words
@@ -21,7 +22,9 @@ from parcelstat.llm.bitmaps import members, membership_bitmap
 from parcelstat.llm.storage import stored
 
 K1, B = 1.2, 0.75
-SHARD_DOCS = 16384
+SHARD_DOCS = 131072
+LEAST_SHARDS, LEAST_DOCS = 8, 4096  # so many shards, if each gets so many documents
+INDEXED_DOCS = 8192  # documents of a shard that are indexed and searched at once
 PART_QUERIES = 16384
 DENSE = 0.08  # share of a shard's documents from which a term is a row of the matrix
 BLOCK = 256  # queries scored at once
@@ -142,32 +145,68 @@ def top_documents(docs: DataFrame, queries: DataFrame, k: int = 10, id_col: str
     mean_words = max(uses / max(n_docs, 1), 1.0)
     asked = stored(query_terms(queries, statistics, n_docs), "queries")
     wanted = membership_bitmap(asked.select(F.pmod("term", F.lit(FILTER_BITS)).alias("slot")), FILTER_BITS)
-    shards, parts = max(1, -(-n_docs // SHARD_DOCS)), max(1, -(-queries.count() // PART_QUERIES))
+    shards, parts = max(-(-n_docs // SHARD_DOCS), min(LEAST_SHARDS, -(-n_docs // LEAST_DOCS)), 1), max(1, -(-queries.count() // PART_QUERIES))
     each = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-    held = document_terms(docs, wanted, shards).withColumn("part", each(parts))
     sent = (asked.groupBy("query").agg(F.sort_array(F.collect_list(F.struct("term", "idf"))).alias("found"))
-            .select("query", F.col("found.term").alias("terms"), F.col("found.idf").alias("idf"),
-                    F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("at_part"), each(shards).alias("at_shard")))
-
-    def search(key, index: pa.Table, asked: pa.Table) -> pa.Table:
-        out = {"query": [np.zeros(0, np.int64)], "doc": [np.zeros(0, np.int64)], "score": [np.zeros(0)]}
-        flat = lambda table, name: pc.list_flatten(table.column(name)).to_numpy()
-        sizes = pc.list_value_length(index.column("terms")).to_numpy()
-        if sizes.sum() and asked.num_rows:
-            place, count = np.repeat(np.arange(len(sizes)), sizes), flat(index, "uses")
-            length = index.column("words").to_numpy()[place]
-            shard = ShardIndex(index.column("doc").to_numpy(), place, flat(index, "terms"), count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_words)))
-            query, terms, idf = asked.column("query").to_numpy(), flat(asked, "terms"), flat(asked, "idf")
-            ends = np.cumsum(pc.list_value_length(asked.column("terms")).to_numpy())[:-1]
-            texts = list(zip(np.split(terms, ends), np.split(idf, ends)))
+            .select("query", F.col("found.term").alias("terms"), F.col("found.idf").alias("idf"), F.pmod(F.xxhash64("query"), F.lit(parts)).cast("int").alias("part"))
+            .select(each(shards).alias("shard"), "part", F.lit(0).alias("kind"), F.col("query").alias("id"), F.lit(0).cast("long").alias("words"), "terms",
+                    F.array().cast("array<int>").alias("uses"), "idf"))
+    held = document_terms(docs, wanted, shards).select("shard", each(parts), F.lit(1), "doc", "words", "terms", "uses", F.array().cast("array<double>"))
+
+    def search(batches):
+        flat = lambda table, name: table.column(name).combine_chunks().flatten().to_numpy()
+        sizes = lambda table: pc.list_value_length(table.column("terms")).to_numpy()
+        asked, texts, best, waiting = None, [], [], []
+
+        def read_queries(table: pa.Table):
+            ends = np.cumsum(sizes(table))[:-1]
+            return table.column("id").to_numpy(), list(zip(np.split(flat(table, "terms"), ends), np.split(flat(table, "idf"), ends)))
+
+        def compare(table: pa.Table):
+            size = sizes(table)
+            if not size.sum():
+                return
+            place, count = np.repeat(np.arange(len(size)), size), flat(table, "uses")
+            length = table.column("words").to_numpy()[place]
+            index = ShardIndex(table.column("id").to_numpy(), place, flat(table, "terms"), count * (K1 + 1) / (count + K1 * (1 - B + B * length / mean_words)))
             for start in range(0, len(texts), BLOCK):
-                for own, (doc, score) in zip(query[start:start + BLOCK], shard.top(texts[start:start + BLOCK], k)):
-                    out["query"].append(np.full(len(doc), own))
-                    out["doc"].append(doc)
-                    out["score"].append(score)
-        return pa.table({name: np.concatenate(parts) for name, parts in out.items()})
-
-    best = held.groupBy("shard", "part").cogroup(sent.groupBy("at_shard", "at_part")).applyInArrow(search, "query long, doc long, score double")
+                for at, (doc, score) in enumerate(index.top(texts[start:start + BLOCK], k), start):
+                    doc, score = np.concatenate([best[at][0], doc]), np.concatenate([best[at][1], score])
+                    first = np.lexsort((doc, -score))[:k]
+                    best[at] = doc[first], score[first]
+
+        def found():
+            if texts and waiting:
+                compare(pa.Table.from_batches(waiting))
+            if any(len(doc) for doc, _ in best):
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(asked, [len(doc) for doc, _ in best])), *(pa.array(np.concatenate(c)) for c in zip(*best))], names=["query", "doc", "score"])
+
+        key, incoming = None, []
+        for batch in batches:
+            keys = np.stack([batch.column(c).to_numpy() for c in range(3)], axis=1)
+            edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in zip([0, *edges], [*edges, len(keys)]):
+                if start == end:
+                    continue
+                part, kind = tuple(keys[start, :2]), keys[start, 2]
+                if part != key:
+                    yield from found()
+                    key, incoming, waiting, asked, texts, best = part, [], [], None, [], []
+                if kind == 0:
+                    incoming.append(batch.slice(start, end - start))
+                    continue
+                if incoming:
+                    asked, texts = read_queries(pa.Table.from_batches(incoming))
+                    incoming, best = [], [(np.zeros(0, np.int64), np.zeros(0))] * len(texts)
+                if texts:
+                    waiting.append(batch.slice(start, end - start))
+                    if sum(map(len, waiting)) >= INDEXED_DOCS:
+                        compare(pa.Table.from_batches(waiting))
+                        waiting = []
+        yield from found()
+
+    best = (sent.union(held).repartition(shards * parts, "shard", "part").sortWithinPartitions("shard", "part", "kind")
+            .mapInArrow(search, "query long, doc long, score double"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select(F.col("query").alias("query_id"), "rank", F.col("doc").alias(id_col), "score"))
