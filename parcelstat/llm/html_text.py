@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|title)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
+    r"|<(?P<end>/?)(?P<tag>[a-zA-Z][\w:-]*)(?P<rest>(?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>"
     r"|<[!?][^>]*(?:>|\Z)|<(?=[a-zA-Z/]).*\Z", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meta link q s samp small span "
@@ -31,6 +31,9 @@ NOT_CONTENT = frozenset("nav footer aside form button select menu dialog head".s
 NOT_CONTENT_NAMES = frozenset("ad ads advert advertisement adverts advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie "
                               "cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo promotion related reply respond "
                               "search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Names that parts of an article may have too; what their text is like decides.
+DOUBTFUL_NAMES = frozenset("banner popup related reply respond search share sharing social toolbar widget".split())
+READERS_NAMES = frozenset(("comment", "comments", "disqus"))
 ARTICLE = frozenset(("article", "main"))
 CLOSED_BY = {"li": "li", "dt": "dt dd", "dd": "dt dd", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 PUNCTUATION = re.compile(r"[.,;:!?…。，、！？]")
@@ -40,7 +43,7 @@ class Named:
     """An open or closed element with a name that parts without content have."""
 
     def __init__(self, depth: int, names: str):
-        self.depth, self.chars, self.has_article = depth, 0, False
+        self.depth, self.chars, self.has_article, self.texts = depth, 0, False, []
         self.words = NOT_CONTENT_NAMES.intersection(re.split(r"[^a-z0-9]+", names))
         self.plain = bool(NOT_CONTENT_NAMES.intersection(re.split(r"[\s\"']+", names)))  # "sidebar", not "with-sidebar"
 
@@ -60,37 +63,47 @@ def _without_named(blocks: list[tuple[str, str, tuple[Named, ...]]], has_article
     """The blocks outside named elements, and those in named elements that are only layout.
 
     Layout is what holds the article or over half of the page's text, alone or together with
-    the others of its name. On a page with an article, a plain name such as "comments" is believed.
+    the others of its name. On a page with an article, a plain name such as "sidebar" is believed;
+    readers' comments are left out of any page that says something itself. A doubtful name counts
+    only if the part's text is unlike the rest: short, with few sentences.
     """
+    own = [text for _, text, parts in blocks if not parts]
+    says_something = any(len(text) >= 40 and PUNCTUATION.search(text) for text in own)
+    prose = lambda texts: sum(len(text) for text in texts) * sum(1 + len(PUNCTUATION.findall(text)) for text in texts) / max(1, len(texts)) ** 2
+    doubtful = lambda part: part.words <= DOUBTFUL_NAMES and own and prose(part.texts) >= 0.1 * prose(own)
     half = sum(len(text) for _, text, _ in blocks) / 2
-    believed = lambda part: part.plain and has_article
+    believed = lambda part: part.plain and (has_article or bool(part.words & READERS_NAMES) and says_something)
     layout = lambda part: part.has_article or part.chars > half and not believed(part)
     together = defaultdict(int)
     for _, text, parts in blocks:
         for name in {(word, part.plain) for part in parts if not layout(part) for word in part.words}:
             together[name] += len(text)
-    shown = lambda part: layout(part) or not believed(part) and all(together[word, part.plain] > half for word in part.words)
+    shown = lambda part: layout(part) or doubtful(part) or not believed(part) and all(together[word, part.plain] > half for word in part.words)
     return [(path, text) for path, text, parts in blocks if all(map(shown, parts))]
 
 
 def text_blocks(html: str) -> list[tuple[str, str]]:
-    """(tag path, text) of every block of visible text in page order, without the parts that aren't content."""
+    """(tag path, text) of every block of visible text in page order, without the parts that aren't content.
+
+    Articles are numbered in the path, such as html/body/article#1/p.
+    """
     blocks, tags, parts, hidden_from, last = [], [], [], None, 0
-    named, has_article = [], False
+    named, has_article, labels, articles = [], False, [], 0
 
     def flush():
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                blocks.append(("/".join(tags), text, tuple(named)))
+                blocks.append(("/".join(labels), text, tuple(named)))
                 for part in named:
                     part.chars += len(text)
+                    part.texts.append(text)
             parts.clear()
 
     def close(at: int):
         nonlocal hidden_from
         flush()
-        del tags[at:]
+        del tags[at:], labels[at:]
         while named and named[-1].depth >= at:
             named.pop()
         if hidden_from is not None and len(tags) <= hidden_from:
@@ -132,6 +145,8 @@ def text_blocks(html: str) -> list[tuple[str, str]]:
             for part in named:
                 part.has_article = True
         tags.append(tag)
+        labels.append(f"article#{articles}" if tag == "article" else tag)
+        articles += tag == "article"
     if hidden_from is None:
         parts.append(html[last:])
         flush()
@@ -162,10 +177,18 @@ def main_text(html: str | None, least: float = 0.1) -> str:
     best = max(scores, key=lambda path: mean(scores[path]) * sum(lengths[path]))
     content = {path for path in scores if mean(scores[path]) >= least * mean(scores[best])}
     tags = best.split("/")
-    inner = [i for i, tag in enumerate(tags) if tag in ARTICLE]
+    inner = [i for i, tag in enumerate(tags) if tag.partition("#")[0] in ARTICLE]
     if inner:
         container = "/".join(tags[:inner[0] + 1])
         content |= {path for path in scores if path == container or path.startswith(container + "/")}
+        # Another article is the teaser of another story, unless it is nearly as long.
+        sizes = defaultdict(int)
+        for path, text in blocks:
+            for tag in path.split("/"):
+                if tag.startswith("article#"):
+                    sizes[tag] += len(text)
+        others = {tag for tag, size in sizes.items() if tag not in tags and 2 * size < max(sizes.values())}
+        content = {path for path in content if path.startswith(best) or not others.intersection(path.split("/"))}
     return "\n".join(text for path, text in blocks if path in content)
 
 

@@ -117,6 +117,21 @@ def test_main_text_inside_named_layout(wrapper):
     assert main_text(f"<html><body><article><p>{text}</p></article>{talk}</body></html>") == text.strip()
 
 
+def test_main_text_of_awkward_pages():
+    """A stray quote, parts of an article with doubtful names, long comments and the teaser of another story."""
+    text = "A long line of text, with more in it. " * 5
+    article = lambda inner: f"<html><body><article><p>{text}</p>{inner}</article></body></html>"
+    assert main_text(article('<p class=x">Said "so".</p><p title=">">Last.</p>')) == f'{text.strip()}\nSaid "so".\nLast.'
+    for name in ("related-work", "search"):
+        assert main_text(article(f"<section class='{name}'><h2>More</h2><p>{text}</p></section>")) == f"{text.strip()}\nMore\n{text.strip()}"
+        assert main_text(article(f"<div class='{name}'><p>Home</p><p>Garden</p><p>Tools</p></div>")) == text.strip()
+    comments = f"<div class='comments'>{f'<p>{text}</p>' * 5}</div>"
+    assert main_text(f"<html><body><p>{text}</p>{comments}</body></html>") == text.strip()
+    teaser = "<article><h2>Other news</h2><p>Something else happened, too.</p></article>"
+    for body in (f"<article><p>{text}</p></article>{teaser}", f"{teaser}<main><article><p>{text}</p></article>{teaser}</main>"):
+        assert main_text(f"<html><body>{body}</body></html>") == text.strip()
+
+
 @pytest.mark.parametrize("tag", ["blockquote", "section", "ul"])
 def test_main_text_outside_the_longest_block(tag):
     lines = [f"Paragraph {i} says something, and then more of it." for i in range(4)]
