@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelstat.plans import audits as A
+from parcelstat.plans import causes as C
 from parcelstat.plans import followups as U
 from parcelstat.plans import late_risk as R
 from parcelstat.session import table_root
@@ -64,3 +66,51 @@ def late_risk_scores(spark: SparkSession, data_dir: str, cutoff: dt.date = R.CUT
     scores = write_table(R.late_risk_scores(facts, cutoff), root, "late_risk_scores")
     write_table(spark.createDataFrame([(cutoff, R.ordered_pairs(scores))], "cutoff date, ordered_pairs double"), root, "late_risk_quality")
     return scores
+
+
+def seller_lateness_vs_expected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late orders per seller beside those that destinations and months explain."""
+    raw = RawTables(spark, data_dir)
+    return C.seller_lateness_vs_expected(raw["shop_orders"], raw["shop_customers"], raw["order_lines"])
+
+
+def find_route_disruptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes and months in which carriers failed although sellers handed over on time."""
+    raw = RawTables(spark, data_dir)
+    return C.find_route_disruptions(raw["shop_orders"], raw["shop_customers"], raw["order_lines"], raw["sellers"])
+
+
+def delivery_curve_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of orders delivered within any number of days, per state."""
+    raw = RawTables(spark, data_dir)
+    return C.delivery_curve_by_state(raw["shop_orders"], raw["shop_customers"])
+
+
+def late_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate per customer city."""
+    raw = RawTables(spark, data_dir)
+    return C.late_rate_by_city(raw["shop_orders"], raw["shop_customers"], raw["zip_points"])
+
+
+def rank_lateness_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suspected causes of lateness on one scale."""
+    raw = RawTables(spark, data_dir)
+    return C.rank_lateness_factors(raw["shop_orders"], raw["shop_customers"], raw["order_lines"], raw["products"], raw["category_names"])
+
+
+def reconcile_order_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose payments don't match their items plus freight."""
+    raw = RawTables(spark, data_dir)
+    return A.reconcile_order_payments(raw["shop_orders"], raw["order_lines"], raw["order_payments"])
+
+
+def data_problems_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders touched by each known data problem per purchase month."""
+    raw = RawTables(spark, data_dir)
+    return A.data_problems_by_month(raw["shop_orders"], raw["order_lines"], raw["order_payments"], raw["order_reviews"], raw["products"], raw["category_names"])
+
+
+def draw_test_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A random test group of customers in every state."""
+    raw = RawTables(spark, data_dir)
+    return A.draw_test_groups(raw["shop_orders"], raw["shop_customers"])

@@ -37,23 +37,26 @@ FOLLOW_UP_DAYS = 180
 PROMISE_CUTOFF = dt.date(2018, 6, 1)
 
 
-def _beside(df: DataFrame, one_row: DataFrame) -> DataFrame:
+def beside_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row frame beside every row."""
     return df.withColumn("_one", F.lit(1)).join(one_row.withColumn("_one", F.lit(1)), "_one").drop("_one")
 
 
+def awaited_orders(orders: DataFrame) -> DataFrame:
+    """Orders whose delivery is or was waited for: not canceled or unavailable, nor delivered without a date."""
+    status = F.coalesce("order_status", F.lit(""))
+    return orders.where(~status.isin(*CLOSED_STATUSES) & ~((status == "delivered") & F.col("order_delivered_customer_date").isNull()))
+
+
 def order_backlog_by_day(orders: DataFrame) -> DataFrame:
     """Open orders at the end of each day from the first to the last purchase day.
 
     An order is open from its purchase day until the day before its delivery: waiting for the
     handoff to the carrier, then in transit; overdue from the day after the promised one.
-    Canceled and unavailable orders, and delivered ones without a delivery date, are left out.
     Each order becomes a few dated changes, and running totals of the daily changes give the counts.
     """
-    status = F.coalesce("order_status", F.lit(""))
     bought, handed, arrived, promised = (F.to_date(c) for c in (
         "order_purchase_timestamp", "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"))
-    awaited = orders.where(~status.isin(*CLOSED_STATUSES) & ~((status == "delivered") & arrived.isNull()))
     spans = {
         "waiting_handoff": (bought, F.least(handed, arrived)),
         "in_transit": (F.when(handed.isNotNull(), F.greatest(bought, handed)), arrived),
@@ -64,7 +67,7 @@ def order_backlog_by_day(orders: DataFrame) -> DataFrame:
         happens = start.isNotNull() & (end.isNull() | (start < end))
         for day, change in ((start, 1), (end, -1)):
             changes.append(F.struct(F.when(happens, day).alias("day"), *(F.lit(change if name == other else 0).alias(other) for other in spans)))
-    daily = (awaited.select(F.explode(F.array(*changes)).alias("change")).select("change.*").where("day is not null")
+    daily = (awaited_orders(orders).select(F.explode(F.array(*changes)).alias("change")).select("change.*").where("day is not null")
              .groupBy("day").agg(*(F.sum(name).alias(name) for name in spans)))
     days = orders.agg(F.min(bought).alias("first"), F.max(bought).alias("last")).where("first is not null").select(
         F.explode(F.sequence("first", "last", F.expr("interval 1 day"))).alias("day"))
@@ -132,7 +135,7 @@ def repeat_purchase_by_lateness(orders: DataFrame, customers: DataFrame, lines:
                   .join(customers.select("customer_id", F.col("customer_unique_id").alias("person")), "customer_id").where("person is not null"))
     first = all_orders.groupBy("person").agg(F.min(F.struct("bought", "order_id"))["order_id"].alias("order_id"))
     latest = orders.agg(F.max("order_purchase_timestamp").alias("latest"))
-    arrived = _beside(delivered_orders(orders).select("order_id", F.col("delivered_date").alias("arrived"), late_group_label().alias("group")), latest)
+    arrived = beside_row(delivered_orders(orders).select("order_id", F.col("delivered_date").alias("arrived"), late_group_label().alias("group")), latest)
     followed = first.join(arrived, "order_id").where(F.col("arrived") + window <= F.col("latest")).select("person", F.col("order_id").alias("first_order"), "arrived", "group")
     later = (all_orders.join(followed, "person")
              .where((F.col("order_id") != F.col("first_order")) & (F.col("bought") > F.col("arrived")) & (F.col("bought") <= F.col("arrived") + window))
@@ -206,7 +209,7 @@ def one_star_words_by_lateness(orders: DataFrame, reviews: DataFrame) -> DataFra
     words = F.array_distinct(F.regexp_extract_all(simplify("review_comment_message"), F.lit(r"(\p{L}+)"), F.lit(1)))
     found = messages.select(F.explode(words).alias("word"), "late", "on_time").groupBy("word").agg(F.sum("late").alias("late_orders"), F.sum("on_time").alias("on_time_orders"))
     totals = base.agg(count_true("is_late").alias("late"), count_true(~F.col("is_late")).alias("on_time"))
-    return _beside(found, totals).select("word", "late_orders", "on_time_orders", ratio(F.col("late_orders"), F.col("late")).alias("late_share"),
+    return beside_row(found, totals).select("word", "late_orders", "on_time_orders", ratio(F.col("late_orders"), F.col("late")).alias("late_share"),
                                          ratio(F.col("on_time_orders"), F.col("on_time")).alias("on_time_share"))
 
 

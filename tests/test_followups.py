@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from parcelstat.plans import exploration, followup_jobs, late_risk, questions, refresh
+from parcelstat.plans import audits, causes, exploration, followup_jobs, late_risk, questions, refresh
 from parcelstat.plans import followups as U
 from parcelstat.sources import RawTables, current_version, read_table
 from rows import money, table, ts
@@ -148,3 +148,37 @@ def test_ordered_pairs_and_missing_history(spark):
     orders = table(spark, "shop_orders", [order("a", "2018-07-01")])
     facts = late_risk.facts_at_purchase(orders, *(table(spark, name, []) for name in ("shop_customers", "order_lines", "products", "sellers")))
     assert [tuple(r) for r in late_risk.late_risk_scores(facts).collect()] == [("a", False, None, 0.5)]
+
+
+def test_cities_by_prefix(spark):
+    # City spellings made up for the test.
+    customers = table(spark, "shop_customers", [{"customer_id": str(i), "customer_state": "SP", "customer_city": c, "customer_zip_code_prefix": p}
+                                                for i, (c, p) in enumerate([("São  Paulo", "01"), ("sampa", "01"), ("SAO PAULO", "02"), ("sao paulo", "02"), ("Itu", "02")])])
+    point = lambda city, lat: {"geolocation_zip_code_prefix": "01", "geolocation_city": city, "geolocation_lat": lat}
+    points = table(spark, "zip_points", [point("sao paulo", 1.0), point("São Paulo", 1.0), point("itu", 1.0), point("itu", 1.0)])
+    orders = table(spark, "shop_orders", [order(str(i), "2018-01-01", "2018-01-15" if i == 1 else "2018-01-05") for i in range(5)])
+    found = [tuple(r) for r in causes.late_rate_by_city(orders, customers, points).collect()]
+    assert found == [("SP", "sao paulo", 5, 5, 1, 0.2)]
+
+
+def test_a_factor_that_decides_lateness_explains_it(spark, sf001):
+    ranked = {r.factor: r for r in followup_jobs.rank_lateness_factors(spark, sf001).collect()}
+    assert len(ranked) == 8 and len({r.orders for r in ranked.values()}) == 1 and ranked["customer_state"].explained_within_state is None
+    raw = RawTables(spark, sf001)
+    months = F.month("order_purchase_timestamp") % 2 == 0  # late exactly in every other month
+    orders = raw["shop_orders"].withColumn("order_estimated_delivery_date", F.when(months, F.col("order_purchase_timestamp") - F.expr("interval 90 days"))
+                                           .otherwise(F.col("order_purchase_timestamp") + F.expr("interval 900 days")))
+    decided = {r.factor: r.explained for r in causes.rank_lateness_factors(orders, *(raw[name] for name in ("shop_customers", "order_lines", "products", "category_names"))).collect()}
+    assert decided["purchase_month"] == pytest.approx(1) and abs(decided["category"]) < 0.1
+
+
+def test_every_state_gets_its_share_of_test_persons(spark, sf001):
+    raw = RawTables(spark, sf001)
+    draw = lambda orders, **more: {r.customer_unique_id: (r.customer_state, r.in_test) for r in audits.draw_test_groups(orders, raw["shop_customers"], **more).collect()}
+    first = draw(raw["shop_orders"])
+    assert first == draw(raw["shop_orders"].repartition(7)) != draw(raw["shop_orders"], seed=2)
+    for pct in (10, 33, 100):
+        states = {}
+        for state, chosen in draw(raw["shop_orders"], test_pct=pct).values():
+            states.setdefault(state, []).append(chosen)
+        assert all(sum(chosen) == -(-pct * len(chosen) // 100) for chosen in states.values())
