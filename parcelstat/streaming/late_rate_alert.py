@@ -13,8 +13,6 @@ the same input, so a restart from the checkpoint never counts an order twice.
 
 from __future__ import annotations
 
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +20,7 @@ from parcelstat.functions.columns import count_true, ratio
 from parcelstat.operators.model import order_timeline
 from parcelstat.session import checkpoint_dir, table_root
 from parcelstat.sources.raw import RAW_SCHEMAS, source_tag
+from parcelstat.sources.versions import read_if_written
 
 DEFAULT_THRESHOLD = 0.10
 VERSION_PREFIX = "version="
@@ -55,9 +54,8 @@ def latest_version(spark: SparkSession, table_dir: str, below: int | None = None
     Versions are `version=<batch>` folders, so partition discovery exposes
     them as a column and only committed files are read.
     """
-    try:
-        table = spark.read.parquet(table_dir)
-    except AnalysisException:
+    table = read_if_written(spark, table_dir)
+    if table is None:
         return None
     if below is not None:
         table = table.filter(F.col("version") < below)

@@ -1,5 +1,6 @@
 """The streaming alert equals the batch result, also across a stop and restart."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 
 from parcelstat.sources import RawTables
 from parcelstat.streaming.late_rate_alert import late_rate_alert_batch, run_late_rate_alert
+from parcelstat.streaming.overdue_alerts import EVENT_SCHEMA, run_overdue_alerts
 
 
 def _sorted(df):
@@ -42,3 +44,19 @@ def test_stream_reads_a_table_of_part_files(spark, sf001):
     assert len(expected) > 0
     for _ in range(2):  # the second run finds nothing new
         assert _sorted(run_late_rate_alert(spark, source, out_dir=out, state_dir=state)) == expected
+
+
+def test_overdue_orders_are_alerted_once(spark, tmp_path):
+    """Events made up for the test arrive in three runs; the second is repeated without new files."""
+    day = lambda n: dt.date(2018, 1, n)
+    runs = [[("late", "purchase", day(1), day(5)), ("good", "purchase", day(1), day(5)), ("never", "purchase", day(2), day(8)), ("odd", "purchase", day(4), day(2)),
+             ("early", "delivery", day(1), None), ("late", "handoff", day(3), None)],
+            [("good", "delivery", day(5), None), ("early", "purchase", day(6), day(9)), (None, "purchase", day(7), day(7))], [],
+            [("late", "delivery", day(10), None), ("late", "handoff", day(3), None)]]
+    found = []
+    for number, events in enumerate(runs):
+        if events:
+            spark.createDataFrame(events, EVENT_SCHEMA).write.parquet(str(tmp_path / "events" / str(number)))
+        found.append(sorted(tuple(r) for r in run_overdue_alerts(spark, str(tmp_path / "events"), str(tmp_path / "alerts")).collect()))
+    odd, late, never = ("odd", day(2), day(4), "seller"), ("late", day(5), day(6), "carrier"), ("never", day(8), day(9), "seller")
+    assert found == [[odd], [late, odd], [late, odd], [late, never, odd]]
