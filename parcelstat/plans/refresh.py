@@ -59,15 +59,15 @@ def replay_batches(spark: SparkSession, batches: DataFrame, folder: str) -> Data
     bounds = batches.agg(F.min("arrival_month"), F.max("arrival_month")).select(
         F.explode(F.sequence(*(F.to_date(F.concat(c, F.lit("-01"))) for c in ("min(arrival_month)", "max(arrival_month)")), F.expr("interval 1 month"))).alias("m"))
     months = [row[0] for row in bounds.select(month_label("m")).collect()]
-    path, report, known = next_version(spark, folder), [], (0, 0, 0)
+    version, report, known = next_version(spark, folder), [], (0, 0, 0)
     filled = {row[0] for row in batches.select("arrival_month").distinct().collect()}
     for month in months:
         new = updated = 0
         if month in filled:
-            new, updated = apply_changes(batches.where(F.col("arrival_month") == month).drop("arrival_month"), path, first=month == months[0])
-            known = spark.read.parquet(path).agg(F.count(F.lit(1)), count_true("is_delivered"), count_true("is_late")).first()
+            new, updated = apply_changes(batches.where(F.col("arrival_month") == month).drop("arrival_month"), version.path, first=month == months[0])
+            known = spark.read.parquet(version.path).agg(F.count(F.lit(1)), count_true("is_delivered"), count_true("is_late")).first()
         report.append((month, new, updated, *known))
     if months:
-        switch_version(spark, path)
+        switch_version(spark, version)
     found = spark.createDataFrame(report, REPORT_SCHEMA.rsplit(",", 1)[0])
     return found.withColumn("late_rate", ratio(F.col("late_orders"), F.col("delivered_orders")))

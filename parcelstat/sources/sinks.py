@@ -33,9 +33,9 @@ def write_observed(df: DataFrame, root: str, name: str, expected_rows: int | Non
     Reading it back cuts the lineage, so later stages start from the stored files. With
     `expected_rows`, another count stops the job before the table is replaced.
     """
-    path = next_version(df.sparkSession, f"{root.rstrip('/')}/{name}")
-    written = _write_counted(df, path, expected_rows, what or name)
-    switch_version(df.sparkSession, path)
+    new = next_version(df.sparkSession, f"{root.rstrip('/')}/{name}")
+    written = _write_counted(df, new.path, expected_rows, what or name)
+    switch_version(df.sparkSession, new)
     return written
 
 
@@ -54,10 +54,10 @@ def write_many(tables: list[tuple[str, DataFrame, int | DataFrame | None, str |
     finish, and the earlier set stays in use.
     """
     spark = tables[0][1].sparkSession
-    path = next_version(spark, root.rstrip("/"))
+    new = next_version(spark, root.rstrip("/"))
     with ThreadPoolExecutor(max_workers=min(WRITE_THREADS, len(tables))) as pool:
-        futures = {name: pool.submit(_write_counted, df, f"{path}/{name}", expected, what or name)
+        futures = {name: pool.submit(_write_counted, df, f"{new.path}/{name}", expected, what or name)
                    for name, df, expected, what in tables}
     written = {name: future.result() for name, future in futures.items()}
-    switch_version(spark, path)
+    switch_version(spark, new)
     return written

@@ -8,6 +8,8 @@ The log gets a row for each new version. One job at a time may write to a folder
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,16 +39,23 @@ def current_version(spark: SparkSession, folder: str) -> str | None:
     return version and f"{folder}/{version}"
 
 
-def next_version(spark: SparkSession, folder: str) -> str:
-    """Path to write the next version to. Overwrite what is there."""
-    return f"{folder}/{'b' if _latest(spark, folder)[1] == 'a' else 'a'}"
+class NewVersion(NamedTuple):
+    """A version that is being written to `path`. Overwrite what is there."""
+    number: int
+    path: str
+
+
+def next_version(spark: SparkSession, folder: str) -> NewVersion:
+    """The version to write next."""
+    number, version = _latest(spark, folder)
+    return NewVersion(number + 1, f"{folder}/{'b' if version == 'a' else 'a'}")
 
 
-def switch_version(spark: SparkSession, path: str) -> None:
-    """Make the complete version at `path` the current one."""
-    folder, version = path.rsplit("/", 1)
-    number = _latest(spark, folder)[0] + 1
-    spark.createDataFrame([(number, version)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/versions")
+def switch_version(spark: SparkSession, new: NewVersion) -> None:
+    """Make a complete version the current one."""
+    folder, version = new.path.rsplit("/", 1)
+    row = spark.range(1, numPartitions=1).select(F.lit(new.number).cast("bigint").alias("number"), F.lit(version).alias("version"))
+    row.write.mode("append").parquet(f"{folder}/versions")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
