@@ -36,9 +36,15 @@ def primary_key_test(df: DataFrame, table: str, key_cols) -> DataFrame:
                       .otherwise(F.lit("NOT UNIQUE")).alias("status"))
 
 
+def short_form(value: Column) -> Column:
+    """A text that is compared only: long ones become their digest, so that less is shuffled."""
+    return F.when(F.length(value) > 40, F.concat(F.lit("#"), F.md5(value))).otherwise(value)
+
+
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
     """Exact duplicates over all columns (nulls equal to nulls)."""
-    groups = df.groupBy(*df.columns).count()
+    compared = df.select(*(short_form(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in df.schema.fields))
+    groups = compared.groupBy(*(f"`{c}`" for c in df.columns)).count()
     out = groups.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("rows"),
                      F.count(F.lit(1)).alias("distinct_rows"),
                      F.count_if(F.col("count") > 1).alias("duplicated_groups"))
@@ -241,12 +247,13 @@ def column_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
         for c in cols:
             by_type.setdefault(type_name(df.schema[c].dataType), {}).setdefault(table, []).append(c)
     distinct_parts = []
-    for per_table in by_type.values():
+    for kind, per_table in by_type.items():
+        value = short_form if kind == "string" else lambda c: c
         pairs = []
         for table, cols in per_table.items():
             pairs.append(tables[table].select(F.explode(F.array(*[
                 F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                         F.col(f"`{c}`").alias("value")) for c in cols])).alias("p"))
+                         value(F.col(f"`{c}`")).alias("value")) for c in cols])).alias("p"))
                 .select("p.*").filter(F.col("value").isNotNull()))
         values = union_all(pairs)
         distinct_parts.append(
@@ -298,8 +305,7 @@ def column_contents(df: DataFrame, table_name: str) -> DataFrame:
     value = F.col("value")
     cells = df.select(F.explode(F.array(*(
         F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").cast("string").alias("value")) for i, c in enumerate(df.columns)))).alias("cell")).select("cell.*")
-    short = F.when(F.length(value) > 32, F.concat(F.lit("#"), F.md5(value))).otherwise(value)
-    values = cells.groupBy("position", short.alias("value")).agg(F.count("*").alias("rows"), F.sum(F.length(value)).alias("characters"))
+    values = cells.groupBy("position", short_form(value).alias("value")).agg(F.count("*").alias("rows"), F.sum(F.length(value)).alias("characters"))
     found = values.groupBy("position").agg(F.sum("rows").alias("rows"), F.sum(F.when(value.isNull(), F.col("rows"))).alias("missing"),
                                            F.count("value").alias("distinct_values"), F.sum("characters").alias("characters"))
     columns = df.sparkSession.createDataFrame([(i, c, c in text) for i, c in enumerate(df.columns)], "position int, column_name string, is_text boolean")
