@@ -47,17 +47,18 @@ def _joined(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> Dat
 
 
 def exact_quantiles(df: DataFrame, keys: list[str],
-                    measures: dict[str, tuple[Column | str, dict[str, float]]]) -> DataFrame:
+                    measures: dict[str, tuple[Column | str, dict[str, float]]], rows: str | None = None) -> DataFrame:
     """One row per group (`keys`) that has values, with a column for each wanted quantile.
 
-    `measures` maps a label to (expression, {output column: probability}).
+    `measures` maps a label to (expression, {output column: probability}). Where rows have been
+    counted before, the column `rows` says how many each stands for.
     """
-    values = df.select(*keys, F.explode(F.array(*(
+    values = df.select(*keys, (F.col(rows) if rows else F.lit(1)).alias("_times"), F.explode(F.array(*(
         F.struct(F.lit(number).alias("_measure"), (F.col(v) if isinstance(v, str) else v).cast("double").alias("_value"))
-        for number, (v, _) in enumerate(measures.values())))).alias("_m")).select(*keys, "_m.*")
+        for number, (v, _) in enumerate(measures.values())))).alias("_m")).select(*keys, "_times", "_m.*")
     group = [*keys, "_measure"]
     counts = (values.where(F.col("_value").isNotNull() & ~F.isnan("_value"))
-              .groupBy(*group, "_value").agg(F.count(F.lit(1)).alias("_rows")))
+              .groupBy(*group, "_value").agg(F.sum("_times").alias("_rows")))
 
     whole = Window.partitionBy(*group)
     running = lambda *by: Window.partitionBy(*group, *by[:-1]).orderBy(by[-1]).rowsBetween(Window.unboundedPreceding, 0)

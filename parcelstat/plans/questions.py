@@ -260,16 +260,17 @@ def late_rate_by_quintile(orders: DataFrame, lines: DataFrame,
                           measures=QUINTILE_MEASURES) -> DataFrame:
     """Late rate by quintile of each measure with its value range.
 
-    The measures are unpivoted into (measure, value) rows so one job computes
-    the edges of all measures and one aggregate answers them all.
+    The measures are unpivoted and orders are counted per measure and value. The edges of
+    all measures and the groups between them both come from these counts.
     """
     base = order_money(orders, lines)
-    stacked = base.select("order_id", "is_late", F.explode(F.array(*[
+    stacked = base.select("is_late", F.explode(F.array(*[
         F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value"))
-        for m in measures])).alias("_m")).select("order_id", "is_late", "_m.measure", "_m.value")
-    grouped = quantile_groups(stacked, "value", by="measure")
+        for m in measures])).alias("_m")).select("is_late", "_m.measure", "_m.value")
+    counted = stacked.groupBy("measure", "value").agg(*_late_measures())
+    grouped = quantile_groups(counted, "value", by="measure", rows="orders")
     out = grouped.groupBy("measure", "group").agg(
-        *_late_measures(), F.min("value").alias("from_value"), F.max("value").alias("to_value"))
+        F.sum("orders").alias("orders"), F.sum("late_orders").alias("late_orders"), F.min("value").alias("from_value"), F.max("value").alias("to_value"))
     out = out.withColumn("late_rate", ratio(F.col("late_orders"), F.col("orders")))
     return out.select("measure", "group", "orders", "from_value", "to_value", "late_rate",
                       (F.col("late_rate") * 100.0).alias("late_rate_pct"))
