@@ -7,6 +7,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from parcelstat.llm import search
 from parcelstat.llm.components import components
 from parcelstat.llm.language_id import fit_languages, predicted_languages
 from parcelstat.llm.mixing import mixed_documents, mixed_sources
@@ -117,6 +118,19 @@ def test_search_scores_every_word(spark):
     assert all(a[0] == pytest.approx(b[0], abs=1e-6) for q in asked for a, b in zip(found[q], expected[q]))
 
 
+def test_search_merges_small_indexes_without_shuffling_them(spark, monkeypatch):
+    """Many indexes and query blocks find what one of each finds; only queries and results are shuffled."""
+    texts = spark.createDataFrame([(i, " ".join(f"w{i * j % 37}" for j in range(1, 4 + i % 9))) for i in range(90)], "doc_id long, text string")
+    rows = lambda found: sorted(map(tuple, found.collect()))
+    whole = rows(top_documents(texts, texts, k=4))
+    for name, value in {"INDEXED_DOCS": 3, "ASKED_AT_ONCE": 20, "HASHED_AT_ONCE": 2, "MOST_PARTS": 2}.items():
+        monkeypatch.setattr(search, name, value)
+    found = top_documents(texts, texts, k=4)
+    assert rows(found) == whole and len(whole) > 300
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan parquet") == 2
+    assert found._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1].count("Exchange ") == 2
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (near_duplicates, mixed_sources, quality_verdicts):
