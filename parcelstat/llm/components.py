@@ -30,10 +30,10 @@ def components(links: DataFrame) -> DataFrame:
     longest chain. No component is gathered in one place.
     """
     now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
-    state = None
+    state, rows = None, links.count()
     while True:
-        now = stored(_point_to_smallest(_point_to_smallest(now, True), False), "links")
+        now = stored(_point_to_smallest(_point_to_smallest(now, True), False), "links", rows)
         found = now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if tuple(found) == state:
             return now.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        state = tuple(found)
+        state, rows = tuple(found), found[0]

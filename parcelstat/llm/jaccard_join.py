@@ -25,7 +25,7 @@ from parcelstat.llm import words
 from parcelstat.llm.bitmaps import members, membership_bitmap
 from parcelstat.llm.components import components
 from parcelstat.llm.near_dedup import confirmed_pairs, shingle_sets
-from parcelstat.llm.storage import stored
+from parcelstat.llm.storage import stored, used_once
 
 SLOTS = 1 << 22  # counters of the sketch
 CHUNK = 1 << 14  # counters in one row
@@ -39,6 +39,17 @@ def _slots(items: np.ndarray) -> np.ndarray:
     return (items >> np.uint64(64 - 22)).astype(np.int64)
 
 
+def packed_counts(counts: np.ndarray) -> bytes:
+    """The counters of a chunk (int32), compressed: byte by byte, as nearly all are small."""
+    return pa.compress(counts.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked_counts(packed: bytes) -> np.ndarray:
+    """The counters that `packed_counts` compressed."""
+    raw = pa.decompress(packed, 4 * CHUNK, "zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
+
+
 def _sets(batch: pa.RecordBatch, shingle: int):
     """The shingle sets of a batch, a few texts at a time."""
     for at in range(0, batch.num_rows, AT_ONCE):
@@ -60,7 +71,7 @@ def _hashed(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), none.cast(pa.int32()), none.cast(pa.binary())],
                 names=["id", "n_shingles", "set_key", "chunk", "counts"])
-        used = [(i, part.tobytes()) for i, part in enumerate(counts.reshape(-1, CHUNK)) if part.any()]
+        used = [(i, packed_counts(part)) for i, part in enumerate(counts.reshape(-1, CHUNK)) if part.any()]
         if used:
             none = pa.nulls(len(used))
             yield pa.RecordBatch.from_arrays(
@@ -77,13 +88,14 @@ def _frequencies(sketch: DataFrame) -> np.ndarray:
         total = {}
         for batch in batches:
             for chunk, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                own = np.frombuffer(counts.as_buffer(), dtype=np.int32).astype(np.int64)
+                own = unpacked_counts(counts.as_buffer()).astype(np.int64)
                 total[chunk] = total[chunk] + own if chunk in total else own
         yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), pa.array([c.tobytes() for c in total.values()], pa.binary())], names=["chunk", "counts"])
 
     counts = np.zeros((SLOTS // CHUNK, CHUNK), dtype=np.int64)
-    for chunk, own in sketch.repartition("chunk").mapInArrow(add, "chunk int, counts binary").collect():
-        counts[chunk] = np.frombuffer(own, dtype=np.int64)
+    with used_once(sketch.sparkSession):
+        for chunk, own in sketch.repartition("chunk").mapInArrow(add, "chunk int, counts binary").collect():
+            counts[chunk] = np.frombuffer(own, dtype=np.int64)
     usual = counts.mean()
     return np.rint(8 * np.log2(1 + np.maximum(0, counts.ravel() - usual - 3 * usual**0.5))).clip(0, 255).astype(np.uint8)
 
@@ -188,27 +200,28 @@ def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     hashed = _hashed(docs, shingle)
     made = hashed.where("chunk is null").select("id", "n_shingles", "set_key")
+    n_docs = made.count()
     sets = made.where("set_key is not null and id is not null")
-    first = stored(sets.groupBy("set_key").agg(F.min("id").alias("node")), "nodes")
-    copies = stored(sets.join(first, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b")), "copies")
+    first = stored(sets.groupBy("set_key").agg(F.min("id").alias("node")), "nodes", n_docs)
+    copies = stored(sets.join(first, "set_key").where("id != node").select(F.col("id").alias("a"), F.col("node").alias("b")), "copies", n_docs)
     frequencies = _frequencies(hashed.where("chunk is not null").select("chunk", "counts"))
 
     prefixes = stored(_prefixes(docs, copies, frequencies, shingle, percent), "prefixes")
     repeated = _repeated_members(prefixes)
     met = repeated.groupBy("item").agg(F.min("own").alias("least"), F.max("own.node").alias("last")).where("least.node < last")
-    lists = stored(repeated.join(met.select("item", "least"), "item"), "lists")
+    lists = stored(repeated.join(met.select("item", "least"), "item"), "lists", n_docs)
     to_least = lists.where((F.col("own.node") != F.col("least.node")) & _meeting("own", "least", percent))
-    tried = stored(_sharing_enough(to_least.select(F.col("own.node").alias("a"), F.col("least.node").alias("b")).distinct(), prefixes, percent), "pairs")
+    tried = stored(_sharing_enough(to_least.select(F.col("own.node").alias("a"), F.col("least.node").alias("b")).distinct(), prefixes, percent), "pairs", n_docs)
     links = confirmed_pairs(tried, docs, shingle, percent)
 
     grouped = components(links.union(copies)).withColumnRenamed("node", "grouped")
     rooted = lists.join(grouped, F.col("own.node") == F.col("grouped"), "left").select("item", "own", F.coalesce("root", "own.node").alias("root"))
     mixed = rooted.groupBy("item").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low != high").select("item")
-    left = stored(rooted.join(mixed, "item"), "lists")
+    left = stored(rooted.join(mixed, "item"), "lists", n_docs)
     other = left.select("item", F.col("own").alias("other"), F.col("root").alias("other_root"))
     across = (left.join(other, "item").where((F.col("own.node") > F.col("other.node")) & (F.col("root") != F.col("other_root")) & _meeting("own", "other", percent))
               .select(F.col("own.node").alias("a"), F.col("other.node").alias("b")).distinct().join(tried, ["a", "b"], "left_anti"))
-    rest = stored(_sharing_enough(across, prefixes, percent), "pairs")
+    rest = stored(_sharing_enough(across, prefixes, percent), "pairs", n_docs)
     grouped = components(links.union(confirmed_pairs(rest, docs, shingle, percent)).union(copies))
     return (made.join(grouped, made.id == grouped.node, "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id")))

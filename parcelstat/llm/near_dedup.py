@@ -151,14 +151,14 @@ def _full_sets(ids: DataFrame, docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def confirmed_pairs(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the similarity, as a stored table."""
+    """The pairs of the stored table `pairs` (a, b) whose full shingle sets reach the similarity, as a stored table."""
     sets = _full_sets(pairs.select("a").union(pairs.select("b")).toDF("id"), docs, shingle)
     side = lambda name: sets.select(F.col("id").alias(name), F.col("items").alias(f"items_{name}"))
     common = F.size(F.array_intersect("items_a", "items_b"))
     return stored(pairs.join(side("b"), "b").join(side("a"), "a")
                   .withColumn("common", common)
                   .where(100 * F.col("common") >= percent * (F.size("items_a") + F.size("items_b") - F.col("common")))
-                  .select("a", "b"), "links")
+                  .select("a", "b"), "links", pairs.count())
 
 
 def _by_group(rows: DataFrame, compare, schema: str) -> DataFrame:
