@@ -4,6 +4,7 @@ import itertools
 import math
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,6 +132,20 @@ def test_search_merges_small_indexes_without_shuffling_them(spark, monkeypatch):
     assert found._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1].count("Exchange ") == 2
 
 
+def test_search_compares_small_rows(spark):
+    """What a comparison is given holds each term of many queries once, and numbers in few bytes."""
+    terms = list(range(200))
+    asked = spark.createDataFrame([(i, terms, [0.5] * 200) for i in range(50)], "query long, terms array<long>, idf array<double>")
+    block = search.query_blocks(asked.coalesce(1)).toArrow().to_batches()[0]
+    assert sum(column.nbytes for column in block.columns) < 50 * 200 * 6
+    texts = spark.createDataFrame([(i, " ".join(f"w{j}" for j in terms)) for i in range(50)], "doc long, text string")
+    every = np.full(search.FILTER_BITS // 8, 255, np.uint8)
+    index = search.document_indexes(texts.coalesce(1), every).toArrow().to_batches()[0]
+    assert sum(column.nbytes for column in index.columns) < 50 * 200 * 5
+    often = search.document_indexes(texts.selectExpr("doc", "repeat('word ', 300) text").coalesce(1), every).toArrow().to_batches()[0]
+    assert search._arrays(search.INDEX, often, 0)[-1].tolist() == [300] * 50
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     for operator in (near_duplicates, mixed_sources, quality_verdicts):
