@@ -37,14 +37,30 @@ def primary_key_test(df: DataFrame, table: str, key_cols) -> DataFrame:
 
 
 def short_form(value: Column) -> Column:
-    """A text that is compared only: long ones become their digest, so that less is shuffled."""
-    return F.when(F.length(value) > 40, F.concat(F.lit("#"), F.md5(value))).otherwise(value)
+    """The bytes of a text that is compared only: 16 or more become a digest of 16, so that less is shuffled."""
+    return F.when(F.octet_length(value) > 15, F.unhex(F.md5(value))).otherwise(value.cast("binary"))
+
+
+def key_form(df: DataFrame, name: str) -> Column:
+    """A column as a key that is compared only."""
+    return short_form(F.col(name)) if df.schema[name].dataType == T.StringType() else F.col(name)
+
+
+def row_digest(df: DataFrame) -> Column:
+    """16 bytes that stand for all values of a row. Null differs from every text, and -0.0 equals 0.0."""
+    parts = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+            value = F.when(value == 0, F.lit(0).cast(field.dataType)).otherwise(value)
+        text = value.cast("string")
+        parts.append(F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("-")))
+    return F.unhex(F.md5(F.concat(*parts)))
 
 
 def duplicate_rows(df: DataFrame, table: str) -> DataFrame:
     """Exact duplicates over all columns (nulls equal to nulls)."""
-    compared = df.select(*(short_form(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else F.col(f"`{f.name}`") for f in df.schema.fields))
-    groups = compared.groupBy(*(f"`{c}`" for c in df.columns)).count()
+    groups = df.groupBy(row_digest(df).alias("row")).count()
     out = groups.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("rows"),
                      F.count(F.lit(1)).alias("distinct_rows"),
                      F.count_if(F.col("count") > 1).alias("duplicated_groups"))
@@ -116,9 +132,9 @@ def foreign_key_test(child: DataFrame, child_name: str, child_col: str,
 def relationship(child: DataFrame, child_name: str, child_col: str,
                  parent: DataFrame, parent_name: str, parent_col: str) -> DataFrame:
     """Measured cardinality and match percentage of one reference."""
-    child_keys = child.select(F.col(child_col).alias("k")).filter(F.col("k").isNotNull()) \
+    child_keys = child.select(key_form(child, child_col).alias("k")).filter(F.col("k").isNotNull()) \
         .groupBy("k").count()
-    parent_keys = parent.select(F.col(parent_col).alias("k")).groupBy("k").agg(
+    parent_keys = parent.select(key_form(parent, parent_col).alias("k")).groupBy("k").agg(
         F.count(F.lit(1)).alias("parent_count"))
     child_side = child_keys.join(parent_keys.select("k", F.lit(True).alias("_hit")), "k", "left").agg(
         F.coalesce(F.sum("count"), F.lit(0)).alias("child_rows"),

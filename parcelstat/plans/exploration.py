@@ -14,7 +14,7 @@ from parcelstat.functions.bands import LATENESS_BANDS, WEIGHT_BANDS, band_label
 from parcelstat.functions.columns import approx_quantile, count_true, days_between, pct, ratio
 from parcelstat.operators.frames import collapse_rows
 from parcelstat.operators.model import (BULK_DELIVERY_DAY, SUSPICIOUS_MIN_DAYS, delivered_orders,
-                                        latest_review, line_summary, single_seller_orders)
+                                        latest_review, line_summary, single_seller_orders, with_latest_review)
 from parcelstat.operators.quantiles import aggregate_with_medians, aggregate_with_quantiles
 from parcelstat.plans.questions import (delivered_with_lines, late_group_label, reviewed_delivered,
                                         with_state)
@@ -101,8 +101,9 @@ def workbook_pivots(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Each order is exploded into its three (dimension, value) pairs so all
     three summaries come out of one aggregate with one shuffle.
     """
-    d = delivered_orders(orders).join(customers.select("customer_id", "customer_state"),
-                                      "customer_id", "left")
+    d = delivered_orders(orders)
+    if "customer_state" not in d.columns:
+        d = d.join(customers.select("customer_id", "customer_state"), "customer_id", "left")
     pairs = F.array(
         F.struct(F.lit("month").alias("dimension"), F.col("purchase_month").alias("value")),
         F.struct(F.lit("state").alias("dimension"), F.col("customer_state").alias("value")),
@@ -148,7 +149,7 @@ def kpi_measures(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Dat
     single-seller handoff base, and lines of delivered orders) are folded into
     one row without a cross join.
     """
-    d = delivered_orders(orders).join(latest_review(reviews), "order_id", "left")
+    d = with_latest_review(delivered_orders(orders), reviews, "left")
     delivery = aggregate_with_medians(d, [], _delivery_kpis(), {
         "median_delivery_days": "total_delivery_time",
         "median_transit_days": "transit_time",
@@ -161,9 +162,11 @@ def kpi_measures(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> Dat
     sellers = single_seller_orders(orders, lines, delivered_only=False).agg(
         F.count(F.lit(1)).alias("handoff_orders"), count_true("seller_late").alias("late_handoffs"))
     sellers = sellers.withColumn("seller_late_pct", pct(F.col("late_handoffs"), F.col("handoff_orders")))
-    delivered_ids = delivered_orders(orders).select("order_id")
-    freight = lines.join(delivered_ids, "order_id", "left_semi").agg(
-        pct(F.sum("freight_value"), F.sum("price")).alias("freight_pct_weighted"))
+    if "order_value" in orders.columns:
+        freight = delivered_orders(orders).agg(pct(F.sum("freight_cost"), F.sum("order_value")).alias("freight_pct_weighted"))
+    else:
+        freight = lines.join(delivered_orders(orders).select("order_id"), "order_id", "left_semi").agg(
+            pct(F.sum("freight_value"), F.sum("price")).alias("freight_pct_weighted"))
     return collapse_rows([delivery, sellers, freight], KPI_COLUMNS)
 
 

@@ -12,6 +12,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelstat.operators import model as M
 from parcelstat.plans import check_jobs, exploration_jobs, model_jobs, profiling, question_jobs
 from parcelstat.plans import validation as V
 from parcelstat.session import table_root
@@ -44,11 +45,13 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     """Ingest, profile, clean, model, validate and answer; stop at the first failed stage.
 
     Sources in `data_dir` are Parquet or, with `fmt`, CSV. All later stages read the typed
-    copy, and each table is built once.
+    copy, and each table is built once. Checked orders are stored with their state, line
+    summary and latest score, so that no question joins them again.
     """
     typed = ""
     root = (out_dir or table_root(spark)).rstrip("/")
     model: dict[str, DataFrame] = {}
+    sources = None
     report: list[tuple] = []
 
     def record(stage: str, job: str, action) -> bool:
@@ -76,12 +79,15 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         return len(sizes)
 
     def validate() -> int:
+        nonlocal sources
         accepted = V.accepted_answers(model["fact_orders"], check_jobs.answers_path(spark, data_dir, root))
         checks = write_table(V.validation_suite(RawTables(spark, typed), model, accepted), root, "checks")
         blocking = checks.filter(F.col("check_group").isin(list(BLOCKING_GROUPS))
                                  & (F.col("result") != "PASS")).count()
         if blocking:
             raise StageFailed(f"{blocking} blocking checks failed")
+        orders = write_table(M.summarised_orders(model["fact_orders"], model["dim_customer"]), root, "summarised_orders")
+        sources = RawTables(spark, typed).replaced("shop_orders", orders)
         return checks.count()
 
     stages = [
@@ -100,7 +106,7 @@ def run_all_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
         for job in QUESTION_JOBS:
             name = job.__name__
             if not record("questions", name, lambda job=job, name=name: count_of(
-                    write_table(job(spark, typed), root + "/answers", name))):
+                    write_table(job(spark, sources), root + "/answers", name))):
                 break
     if raise_on_failure and any(r[3] != "OK" for r in report):
         raise StageFailed(next(r for r in report if r[3] != "OK")[3])

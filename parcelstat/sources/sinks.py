@@ -19,7 +19,7 @@ def _write_counted(df: DataFrame, path: str, expected_rows: int | DataFrame | No
     if isinstance(expected_rows, DataFrame):
         expected_rows = expected_rows.count()
     seen = Observation(f"rows of {what}")
-    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("compression", "zstd").parquet(path)
     rows = seen.get["rows"]
     if expected_rows is not None and rows != expected_rows:
         raise AssertionError(f"{what}: expected {expected_rows} rows, wrote {rows}; the earlier table is still in use")

@@ -182,3 +182,12 @@ def test_repeated_key_sample_and_filter_report(spark):
     assert got == [2, 3]
     rep = P.filter_report(rows, F.col("v") > 3, "v above 3").collect()[0]
     assert (rep["rows_before"], rep["rows_after"], rep["rows_removed"]) == (7, 4, 3)
+
+
+def test_duplicate_rows_are_counted_from_small_digests(spark):
+    """Only 16 bytes of a row are compared, and they tell null, empty and shifted texts apart."""
+    rows = [("a", "b", 0.0), ("a", "b", -0.0), ("ab", "", 0.0), (None, "ab", 0.0), ("ab", None, 0.0), ("", "ab", 0.0), ("-", None, None), (None, "-", None), (None, "-", None)]
+    df = spark.createDataFrame(rows, "x string, y string, z double")
+    found = P.duplicate_rows(df, "t").first()
+    assert (found["rows"], found["distinct_rows"], found["duplicate_rows"], found["duplicated_groups"]) == (9, 7, 2, 2)
+    assert {len(r[0]) for r in df.select(P.row_digest(df)).collect()} == {16}

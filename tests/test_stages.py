@@ -3,13 +3,15 @@
 import os
 import shutil
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from parcelstat import session
+from parcelstat.operators import model
 from parcelstat.operators import profile as P
 from parcelstat.plans import check_jobs, model_jobs, profiling, question_jobs, run_all
-from parcelstat.sources import RAW_SCHEMAS, RAW_TABLES, RawTables, current_version, read_table
+from parcelstat.sources import RAW_SCHEMAS, RAW_TABLES, RawTables, current_version, read_table, write_table
 
 
 @pytest.fixture
@@ -38,6 +40,22 @@ def test_csv_sources_go_through_every_stage(spark, sf0001, tmp_path):
     assert answer == pytest.approx(question_jobs.q1_baseline(spark, sf0001).first().asDict())
 
 
+def test_questions_read_summarised_orders_alone(spark, sf0001, tmp_path):
+    """Orders that carry their summaries give the same answers, without the tables they come from."""
+    raw = RawTables(spark, sf0001)
+    fact = model.build_fact_orders(*(raw[name] for name in ("shop_orders", "order_lines", "products", "category_names", "order_reviews")))
+    orders = write_table(model.summarised_orders(fact, raw["shop_customers"]), str(tmp_path), "orders")
+    sources = raw.replaced("shop_orders", orders)
+    for job in run_all.QUESTION_JOBS:
+        assert set(job(spark, sources).inputFiles()) <= set(orders.inputFiles()), job.__name__
+    for name in ("q2_by_lateness_group", "q5_seller_vs_carrier", "q7_by_weight", "q8_by_quintile", "q9_by_state", "kpi_measures", "workbook_pivots"):
+        job = next(job for job in run_all.QUESTION_JOBS if job.__name__ == name)
+        found, expected = (job(spark, source).toPandas() for source in (sources, sf0001))
+        keys = [c for c in expected if expected[c].dtype == object or c in ("measure", "group", "dimension", "value")]
+        ordered = lambda table: table.sort_values(keys).reset_index(drop=True) if keys else table
+        pd.testing.assert_frame_equal(ordered(found), ordered(expected))
+
+
 def test_a_date_that_does_not_parse_stops_the_run(spark, tmp_path):
     for name in RAW_TABLES:
         folder = tmp_path / f"{name}.csv"
