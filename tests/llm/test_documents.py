@@ -132,6 +132,23 @@ def test_search_merges_small_indexes_without_shuffling_them(spark, monkeypatch):
     assert found._jdf.queryExecution().executedPlan().toString().split("+- == Initial Plan ==")[-1].count("Exchange ") == 2
 
 
+def test_search_passes_python_one_index_at_a_time(spark, monkeypatch):
+    """Indexes and query blocks are large, so a batch of several would take much memory."""
+    def alone(names, batch, row, arrays=search._arrays):
+        assert "places" not in names or batch.num_rows == 1
+        return arrays(names, batch, row)
+
+    texts = spark.createDataFrame([(i, f"all w{i % 7}") for i in range(40)], "doc_id long, text string").coalesce(1)
+    for name, value in {"INDEXED_DOCS": 3, "ASKED_AT_ONCE": 20, "MOST_PARTS": 2, "_arrays": alone}.items():
+        monkeypatch.setattr(search, name, value)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1m")  # less than opening a file counts, so each is read by itself
+    try:
+        assert top_documents(texts, texts, k=4).count() == 160
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_search_compares_small_rows(spark):
     """What a comparison is given holds each term of many queries once, and numbers in few bytes."""
     terms = list(range(200))
